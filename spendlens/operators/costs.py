@@ -49,8 +49,14 @@ def exclude_record_types(items: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 
 
 def distinct_charges(items: DataFrame) -> DataFrame:
-    """One row per charge id; a re-delivered charge repeats its row exactly."""
-    return items.dropDuplicates(["line_item_id"])
+    """One row per charge: a re-delivered charge repeats its row exactly.
+
+    Callers project the few columns they need (charge id first) before this
+    step; because copies are identical, a keys-only ``distinct`` over that
+    projection is the same as keeping one row per id, and it runs as a hash
+    aggregation with map-side combining instead of a sort of every line item.
+    """
+    return items.distinct()
 
 
 def _daily_sum(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,7 +70,7 @@ def countable_items(items: DataFrame, config: ReportConfig = DEFAULT_CONFIG, ded
     one row per charge (the clean table written by the ingest job).
     """
     rows = exclude_record_types(items, config)
-    return rows if deduplicated else distinct_charges(rows)
+    return rows if deduplicated else rows.dropDuplicates(["line_item_id"])
 
 
 def daily_service_costs(items: DataFrame, config: ReportConfig = DEFAULT_CONFIG, deduplicated: bool = False) -> DataFrame:

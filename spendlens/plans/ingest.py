@@ -18,7 +18,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators.costs import LINE_ITEM_COLUMNS, distinct_charges
+from spendlens.operators.costs import LINE_ITEM_COLUMNS
 from spendlens.schemas import LINE_ITEMS
 from spendlens.session import scratch_path
 from spendlens.sources.store import dataset_exists, stage
@@ -44,7 +44,7 @@ def reject_reason(account_id: Column | None = None, currency: Column | None = No
 def split_line_items(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted rows (unchanged columns, one per charge) and rejected rows with ``reject_reason``."""
     classified = raw.withColumn("reject_reason", reject_reason())
-    accepted = distinct_charges(classified.where(F.col("reject_reason").isNull()).select(*LINE_ITEM_COLUMNS))
+    accepted = classified.where(F.col("reject_reason").isNull()).select(*LINE_ITEM_COLUMNS).dropDuplicates(["line_item_id"])
     rejected = classified.where(F.col("reject_reason").isNotNull())
     return accepted, rejected
 
@@ -71,7 +71,7 @@ def ingest(spark: SparkSession, raw: DataFrame, clean_root: str, quarantine_root
     """Merge one load of raw line items into the clean table and the quarantine."""
     accepted, rejected = split_line_items(raw)
     merge_into(spark, accepted, clean_root)
-    merge_into(spark, distinct_charges(rejected), quarantine_root)
+    merge_into(spark, rejected.dropDuplicates(["line_item_id"]), quarantine_root)
 
 
 def read_clean(spark: SparkSession, clean_root: str) -> DataFrame:
