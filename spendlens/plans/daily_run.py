@@ -67,9 +67,13 @@ class Warehouse:
         return read_dataset(self.spark, self.report_root(table), schema)
 
 
-def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A fresh warehouse under the shared checkpoint folder, its history seeded from ``data_dir``."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+    """The warehouse at ``warehouse_dir`` (a new folder under the shared checkpoint folder when not given).
+
+    A warehouse without a history store gets one seeded from the history
+    export in ``data_dir``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
     warehouse.seed_history(read_table(spark, data_dir, "cost_history"))
     return warehouse
 
@@ -190,9 +194,7 @@ def daily_cost_report(
     checkpoint folder and its history seeded from ``data_dir``.
     """
     day = resolve_report_date(report_date, config)
-    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else new_warehouse(spark, data_dir)
-    if warehouse_dir:
-        warehouse.seed_history(read_table(spark, data_dir, "cost_history"))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     run = ReportRun.from_line_items(
         read_table(spark, data_dir, "line_items"),
         read_table(spark, data_dir, "account_pages"),
@@ -215,9 +217,7 @@ def daily_cost_report_from_pages(
     from spendlens.operators.page_costs import daily_costs_from_pages
 
     day = resolve_report_date(report_date, config)
-    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else new_warehouse(spark, data_dir)
-    if warehouse_dir:
-        warehouse.seed_history(read_table(spark, data_dir, "cost_history"))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     costs = daily_costs_from_pages(read_table(spark, data_dir, "cost_pages"), read_table(spark, data_dir, "usage_pages"))
     first = day - dt.timedelta(days=config.lookback_days - 1)
     window = in_days(costs, first, day).select("date", "account_id", "service", "cost")
@@ -252,7 +252,7 @@ def upsert_history_job(
 ) -> DataFrame:
     """Upsert the history slice of T into the store; return the whole store after the write."""
     day = resolve_report_date(report_date, config)
-    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else new_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     items = read_table(spark, data_dir, "line_items")
     window = in_days(items, day, day, "usage_date")
     slice_rows = hist.history_rows(daily_costs(window, config), day, resolve_now(now, day), config)
@@ -269,7 +269,7 @@ def expire_history_job(
 ) -> DataFrame:
     """Remove expired items from the store and return the store as written back."""
     clock = resolve_now(now, resolve_report_date(report_date) if report_date is not None else None)
-    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else new_warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     expire_history(warehouse, clock)
     return warehouse.history.read()
 
@@ -292,9 +292,7 @@ def backfill_reports(
     in the range, computed in one plan over per-day window sums.
     """
     first_day, last_day = resolve_report_date(first), resolve_report_date(last)
-    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else new_warehouse(spark, data_dir)
-    if warehouse_dir:
-        warehouse.seed_history(read_table(spark, data_dir, "cost_history"))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     span_first = first_day - dt.timedelta(days=config.lookback_days - 1)
     items = in_days(read_table(spark, data_dir, "line_items"), span_first, last_day, "usage_date")
     costs = materialize(daily_costs(items, config), "backfill-costs")

@@ -49,7 +49,7 @@ def write_day(df: DataFrame, root: str, column: str, value: dt.date, files: int
 
 def read_dataset(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read a date-partitioned dataset with its declared schema (partition column typed)."""
-    return spark.read.schema(schema).option("basePath", root).parquet(root)
+    return spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.fieldNames())
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
@@ -60,13 +60,6 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_days(df: DataFrame, root: str, column: str, days: list[dt.date]) -> None:
-    """Replace the given day partitions with the rows of ``df`` (staged first)."""
-    staged = stage(df, "days")
-    for day in days:
-        write_day(staged, root, column, day, files=None)
-
-
 class HistoryStore:
     """The history store as a Parquet dataset partitioned by cost day."""
 
@@ -87,14 +80,22 @@ class HistoryStore:
         ).parquet(self.root)
 
     def replace_days(self, merged: DataFrame, days: DataFrame) -> None:
-        """Write merged items of the given days back, staged, one partition per day.
+        """Write the merged items of the touched days back in place of those day partitions.
 
-        ``days`` is a one-column frame of the touched days; the list of touched
-        days is bounded by the calendar, not by the data volume.
+        The merge is staged first (Spark cannot overwrite what it reads), then
+        written with one dynamic partition overwrite, which replaces exactly
+        the days present in the data. A touched day left with no items is
+        replaced by a typed, empty partition. ``days`` holds the touched days.
         """
-        staged = stage(merged, "history-merge")
-        for row in days.distinct().collect():
-            write_day(staged, self.root, HISTORY_PARTITION, row[0], files=None)
+        staged = stage(merged.select(*HISTORY.fieldNames()), "history-merge")
+        staged.repartition(HISTORY_PARTITION).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(HISTORY_PARTITION).parquet(self.root)
+        emptied = days.select(HISTORY_PARTITION).distinct().join(
+            staged.select(HISTORY_PARTITION).distinct(), HISTORY_PARTITION, "left_anti"
+        )
+        for row in emptied.collect():
+            write_day(staged, self.root, HISTORY_PARTITION, row[0])
 
 
 class RunLog:
