@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spendlens.config import BREAKDOWN_SERVICE
 from spendlens.functions.categories import usage_category
 from spendlens.functions.money import exact_sum
-from spendlens.sources.pages import distinct_pages, page_days, scan_cost_pages, scan_usage_pages
+from spendlens.sources.pages import page_days, scan_cost_pages, scan_usage_pages
 
 
 def fetch_times(cost_pages: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def splice_breakdown(cost_pages: DataFrame, usage_pages: DataFrame) -> DataFrame
 
 def newest_covering_fetch(cost_pages: DataFrame) -> DataFrame:
     """For each organization and day, the newest fetch listing that day (ties: larger fetch id)."""
-    days = page_days(distinct_pages(cost_pages)).select("fetch_id", "payer_account_id", "date").distinct()
+    days = page_days(cost_pages).select("fetch_id", "payer_account_id", "date").distinct()
     timed = days.join(fetch_times(cost_pages), "fetch_id")
     newest = F.max(F.struct("fetch_time", "fetch_id")).alias("newest")
     return timed.groupBy("payer_account_id", "date").agg(newest).select(

@@ -79,12 +79,19 @@ def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def write_report_tables(run: ReportRun, warehouse: Warehouse) -> DataFrame:
-    """Store every report dataset of the run's day; return rows stored per table, read back."""
+    """Store every report dataset of the run's day; return rows stored per table, read back.
+
+    Each dataset is derived from the run's stored daily costs, so a write
+    re-reads a small table rather than raw line items.
+    """
+    tables = run.report_tables()
+    for table, df in tables.items():
+        write_day(df, warehouse.report_root(table), "report_date", run.report_date)
     counts = []
-    for table, df in run.report_tables().items():
-        root = warehouse.report_root(table)
-        write_day(df, root, "report_date", run.report_date)
-        stored = read_dataset(run.spark, root, df.schema).where(F.col("report_date") == F.lit(run.report_date))
+    for table, df in tables.items():
+        stored = read_dataset(run.spark, warehouse.report_root(table), df.schema).where(
+            F.col("report_date") == F.lit(run.report_date)
+        )
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table"), F.lit(run.report_date).alias("report_date"), "row_count"
         ))
@@ -106,7 +113,7 @@ def upsert_history(warehouse: Warehouse, new: DataFrame, report_date: dt.date) -
             return
         store = warehouse.history.read().where(F.col("date") == F.lit(report_date))
         merged = hist.merge_history(store, new)
-        warehouse.history.replace_days(merged, new.select("date"))
+        warehouse.history.replace_days(merged, new.select("date"), may_empty=False)
     finally:
         new.unpersist()
 

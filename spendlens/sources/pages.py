@@ -70,11 +70,6 @@ def active_accounts(pages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pages(pages: DataFrame, id_column: str = "fetch_id") -> DataFrame:
-    """Pages with repeated saves removed (equal id and page number are copies)."""
-    return pages.dropDuplicates([id_column, "page_no"])
-
-
 def page_days(pages: DataFrame) -> DataFrame:
     """Every day each fetch lists, whether or not it has groups: ``fetch_id, payer_account_id, fetched_at, date``."""
     return pages.select(
@@ -88,25 +83,46 @@ def page_days(pages: DataFrame) -> DataFrame:
 
 
 def _flatten_groups(pages: DataFrame, second_key: str) -> DataFrame:
-    days = distinct_pages(pages).select(
-        "fetch_id", "payer_account_id", "fetched_at", F.explode("ResultsByTime").alias("day")
+    """One row per group occurrence, a fetch saved twice counted once.
+
+    Each group keeps its position (page, day index, group index) through the
+    flattening; a repeated save yields identical rows, which a hash ``distinct``
+    over the flat rows removes without sorting whole page rows. Two equal
+    groups inside one page differ in position and both stay.
+    """
+    days = pages.select(
+        "fetch_id", "payer_account_id", "page_no", "fetched_at", F.posexplode("ResultsByTime").alias("day_pos", "day")
     )
     groups = days.select(
         "fetch_id",
         "payer_account_id",
+        "page_no",
         "fetched_at",
-        F.to_date(F.col("day.TimePeriod.Start")).alias("date"),
-        F.explode("day.Groups").alias("grp"),
+        "day_pos",
+        F.col("day.TimePeriod.Start").alias("start"),
+        F.posexplode("day.Groups").alias("group_pos", "grp"),
     )
     amount = F.col("grp.Metrics").getItem(COST_METRIC).getField("Amount")
-    return groups.select(
+    flat = groups.select(
         "fetch_id",
         "payer_account_id",
+        "page_no",
         "fetched_at",
-        "date",
+        "day_pos",
+        "group_pos",
+        "start",
         F.col("grp.Keys").getItem(0).alias("account_id"),
         F.col("grp.Keys").getItem(1).alias(second_key),
-        amount.try_cast(MONEY).alias("cost"),
+        amount.alias("amount"),
+    ).distinct()
+    return flat.select(
+        "fetch_id",
+        "payer_account_id",
+        "fetched_at",
+        F.to_date("start").alias("date"),
+        "account_id",
+        second_key,
+        F.col("amount").try_cast(MONEY).alias("cost"),
     )
 
 

@@ -79,18 +79,21 @@ class HistoryStore:
             HISTORY_PARTITION
         ).parquet(self.root)
 
-    def replace_days(self, merged: DataFrame, days: DataFrame) -> None:
+    def replace_days(self, merged: DataFrame, days: DataFrame, may_empty: bool = True) -> None:
         """Write the merged items of the touched days back in place of those day partitions.
 
         The merge is staged first (Spark cannot overwrite what it reads), then
         written with one dynamic partition overwrite, which replaces exactly
         the days present in the data. A touched day left with no items is
-        replaced by a typed, empty partition. ``days`` holds the touched days.
+        replaced by a typed, empty partition (``may_empty=False`` skips that
+        check for merges that never remove items). ``days`` holds the touched days.
         """
         staged = stage(merged.select(*HISTORY.fieldNames()), "history-merge")
         staged.repartition(HISTORY_PARTITION).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(HISTORY_PARTITION).parquet(self.root)
+        if not may_empty:
+            return
         emptied = days.select(HISTORY_PARTITION).distinct().join(
             staged.select(HISTORY_PARTITION).distinct(), HISTORY_PARTITION, "left_anti"
         )
