@@ -29,6 +29,7 @@ from spendlens.operators.costs import daily_costs, in_days
 from spendlens.operators.insights import insight_count_by_account, insight_feed
 from spendlens.operators.summary import account_rank_column
 from spendlens.operators.windows import backfill_summaries
+from spendlens.plans.ingest import read_clean
 from spendlens.plans.report import ReportRun, materialize
 from spendlens.session import scratch_path
 from spendlens.sources.pages import active_accounts
@@ -194,20 +195,29 @@ def daily_cost_report(
     now: dt.datetime | str | None = None,
     warehouse_dir: str | None = None,
     config: ReportConfig = DEFAULT_CONFIG,
+    clean_line_items: str | None = None,
 ) -> DataFrame:
     """The whole daily run from line items and account listings.
 
     Without ``warehouse_dir`` a new warehouse is made under the shared
-    checkpoint folder and its history seeded from ``data_dir``.
+    checkpoint folder and its history seeded from ``data_dir``. With
+    ``clean_line_items`` (the day-partitioned table the ingest job writes) the
+    run reads only its lookback days from that table and skips the
+    de-duplication shuffle; otherwise it reads raw line items from ``data_dir``.
     """
     day = resolve_report_date(report_date, config)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    if clean_line_items:
+        items, deduplicated = read_clean(spark, clean_line_items), True
+    else:
+        items, deduplicated = read_table(spark, data_dir, "line_items"), False
     run = ReportRun.from_line_items(
-        read_table(spark, data_dir, "line_items"),
+        items,
         read_table(spark, data_dir, "account_pages"),
         day,
         resolve_now(now, day),
         config,
+        deduplicated=deduplicated,
     ).materialized()
     return run_report_day(run, warehouse)
 

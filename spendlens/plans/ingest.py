@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendlens.operators.costs import LINE_ITEM_COLUMNS
 from spendlens.schemas import LINE_ITEMS
@@ -79,6 +80,14 @@ def read_clean(spark: SparkSession, clean_root: str) -> DataFrame:
     return spark.read.schema(LINE_ITEMS).parquet(clean_root).select(*LINE_ITEMS.fieldNames())
 
 
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """Rejected line items with their ``reject_reason`` (typed even when nothing was rejected)."""
+    schema = StructType(LINE_ITEMS.fields + [StructField("reject_reason", StringType(), True)])
+    if not dataset_exists(spark, quarantine_root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(quarantine_root).select(*schema.fieldNames())
+
+
 def ingest_line_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingest the line items of ``data_dir`` into ``warehouse_dir`` and return the clean table."""
     root = warehouse_dir or scratch_path(spark, "ingest")

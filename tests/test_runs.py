@@ -91,3 +91,19 @@ def test_expiry_rewrites_the_store_without_expired_items(spark, sf0001, tmp_path
     cutoff = int(dt.datetime.fromisoformat(now).timestamp())
     rows = store.collect()
     assert all(r["expires_at"] is None or r["expires_at"] > cutoff for r in rows)
+
+
+def test_report_from_the_clean_table_equals_the_raw_path(spark, sf0001, tmp_path):
+    from spendlens.plans.ingest import ingest_line_items, read_quarantine
+
+    root = str(tmp_path / "ingest")
+    first = ingest_line_items(spark, sf0001, warehouse_dir=root).count()
+    again = ingest_line_items(spark, sf0001, warehouse_dir=root)
+    assert first == again.count() == again.select("line_item_id").distinct().count()
+    quarantined = read_quarantine(spark, root + "/quarantine")
+    assert quarantined.where("reject_reason IS NULL").count() == 0
+    raw = daily_run.daily_cost_report(spark, sf0001, DAY, NOW, warehouse_dir=str(tmp_path / "a"))
+    from_clean = daily_run.daily_cost_report(
+        spark, sf0001, DAY, NOW, warehouse_dir=str(tmp_path / "b"), clean_line_items=root + "/line_items"
+    )
+    assert _rows(raw) == _rows(from_clean)
