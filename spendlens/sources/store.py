@@ -89,16 +89,20 @@ class HistoryStore:
         check for merges that never remove items). ``days`` holds the touched days.
         """
         staged = stage(merged.select(*HISTORY.fieldNames()), "history-merge")
+        emptied = []
+        if may_empty:
+            # Decided before the overwrite: ``days`` may be derived from the files it replaces.
+            emptied = [
+                row[0]
+                for row in days.select(HISTORY_PARTITION).distinct().join(
+                    staged.select(HISTORY_PARTITION).distinct(), HISTORY_PARTITION, "left_anti"
+                ).collect()
+            ]
         staged.repartition(HISTORY_PARTITION).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(HISTORY_PARTITION).parquet(self.root)
-        if not may_empty:
-            return
-        emptied = days.select(HISTORY_PARTITION).distinct().join(
-            staged.select(HISTORY_PARTITION).distinct(), HISTORY_PARTITION, "left_anti"
-        )
-        for row in emptied.collect():
-            write_day(staged, self.root, HISTORY_PARTITION, row[0])
+        for day in emptied:
+            write_day(staged, self.root, HISTORY_PARTITION, day)
 
 
 class RunLog:
