@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.config import DEFAULT_CONFIG, ReportConfig
 from spendlens.functions.money import exact_sum, money
 from spendlens.operators.costs import daily_costs
+from spendlens.operators.summary import report_days
 
 
 def inactive_account_costs(costs: DataFrame, status: DataFrame, report_date: dt.date) -> DataFrame:
@@ -34,11 +35,6 @@ def inactive_account_costs(costs: DataFrame, status: DataFrame, report_date: dt.
     )
 
 
-def report_days(spark, first: dt.date, last: dt.date) -> DataFrame:
-    """One row per day ``first..last`` (``report_date``), generated on the executors."""
-    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"))
-
-
 def resume_missing_report_days(run_log: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Report days in ``first..last`` without a successful run, with attempts and the latest status."""
     days = report_days(run_log.sparkSession, first, last)

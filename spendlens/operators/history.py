@@ -35,10 +35,16 @@ def stored_cost(cost: Column) -> Column:
     return F.bround(cost, 6).cast(STORED_MONEY)
 
 
-def history_rows(costs: DataFrame, report_date: dt.date, now: dt.datetime, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The history slice of T: every daily cost row of T (all accounts, lump services in)."""
+def history_rows(
+    costs: DataFrame,
+    report_date: dt.date,
+    now: dt.datetime,
+    config: ReportConfig = DEFAULT_CONFIG,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """The history slice of T (or of every day ``T..last``): all daily cost rows of the day, lump services in."""
     expires = epoch_seconds(now) + config.history_retention_days * SECONDS_PER_DAY
-    return costs.where(F.col("date") == F.lit(report_date)).select(
+    return costs.where(F.col("date").between(F.lit(report_date), F.lit(last or report_date))).select(
         "account_id",
         history_key(F.col("date"), F.col("service")).alias("history_key"),
         "date",

@@ -186,13 +186,27 @@ def account_totals(kept: DataFrame) -> DataFrame:
     )
 
 
-def account_summary(kept: DataFrame, active: DataFrame, report_date: dt.date) -> DataFrame:
-    """One named row per active account with its totals for T; zeros when it has no kept cost."""
-    totals = account_totals(kept).drop("report_date")
+def report_days(spark, first: dt.date, last: dt.date | None = None) -> DataFrame:
+    """One row per report day ``first..last`` (``report_date``), generated on the executors."""
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last or first))).alias("report_date")
+    )
+
+
+def account_summary(kept: DataFrame, active: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
+    """One named row per active account and report day with its totals; zeros when it has no kept cost.
+
+    Each account row is expanded to the report days with a generator (no join
+    of accounts against days), then matched with its totals.
+    """
+    totals = account_totals(kept)
     zero = money(F.lit(0))
-    joined = active.select("account_id", "account_name").join(totals, "account_id", "left")
+    accounts = active.select(
+        "account_id", "account_name", F.explode(F.sequence(F.lit(first), F.lit(last or first))).alias("report_date")
+    )
+    joined = accounts.join(totals, ["report_date", "account_id"], "left")
     return joined.select(
-        F.lit(report_date).alias("report_date"),
+        "report_date",
         "account_id",
         "account_name",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("day_cost", "prev_cost", "sum_30d", "sum_90d")],
@@ -226,34 +240,32 @@ def rank_accounts(summaries: DataFrame) -> DataFrame:
     )
 
 
-def org_totals(summaries: DataFrame, report_date: dt.date) -> DataFrame:
-    """Organization totals for T over all active accounts; always exactly one row.
+def org_totals(summaries: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
+    """Organization totals over all active accounts; exactly one row per report day ``first..last``.
 
-    A global aggregate yields one row even for empty input, so no zero row has
-    to be added.
+    Days without any active account still get their row, with zeros.
     """
-    day = summaries.where(F.col("report_date") == F.lit(report_date))
-    agg = day.agg(
-        exact_sum("day_cost").alias("day_cost"),
-        exact_sum("prev_cost").alias("prev_cost"),
-        exact_sum("sum_30d").alias("sum_30d"),
-        exact_sum("sum_90d").alias("sum_90d"),
+    agg = summaries.groupBy("report_date").agg(
+        F.sum("day_cost").alias("day_cost"),
+        F.sum("prev_cost").alias("prev_cost"),
+        F.sum("sum_30d").alias("sum_30d"),
+        F.sum("sum_90d").alias("sum_90d"),
         F.count(F.lit(1)).alias("account_count"),
     )
-    return agg.select(
-        F.lit(report_date).alias("report_date"),
-        "day_cost",
-        "prev_cost",
-        "sum_30d",
-        "sum_90d",
-        per_day(F.col("sum_30d"), 30).alias("avg_30d"),
-        per_day(F.col("sum_90d"), 90).alias("avg_90d"),
-        "account_count",
+    days = report_days(summaries.sparkSession, first, last)
+    joined = days.join(agg, "report_date", "left")
+    zero = F.lit(0)
+    return joined.select(
+        "report_date",
+        *[money(F.coalesce(F.col(c), zero)).alias(c) for c in ("day_cost", "prev_cost", "sum_30d", "sum_90d")],
+        per_day(F.coalesce(F.col("sum_30d"), zero), 30).alias("avg_30d"),
+        per_day(F.coalesce(F.col("sum_90d"), zero), 90).alias("avg_90d"),
+        F.coalesce(F.col("account_count"), zero).cast("bigint").alias("account_count"),
     )
 
 
-def account_rollup(summaries: DataFrame, report_date: dt.date) -> DataFrame:
-    """Summary table rows: each active account, then one TOTAL row, each with its DoD change."""
+def account_rollup(summaries: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
+    """Summary table rows: each active account, then one TOTAL row per report day, each with its DoD change."""
     accounts = summaries.select(
         "report_date",
         F.lit(False).alias("is_total"),
@@ -264,7 +276,7 @@ def account_rollup(summaries: DataFrame, report_date: dt.date) -> DataFrame:
         "avg_30d",
         "avg_90d",
     )
-    total = org_totals(summaries, report_date).select(
+    total = org_totals(summaries, first, last).select(
         "report_date",
         F.lit(True).alias("is_total"),
         F.lit(None).cast("string").alias("account_id"),

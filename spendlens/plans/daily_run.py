@@ -27,13 +27,13 @@ from spendlens.operators import history as hist
 from spendlens.operators.audit import resume_missing_report_days
 from spendlens.operators.costs import daily_costs, in_days
 from spendlens.operators.insights import insight_count_by_account, insight_feed
-from spendlens.operators.summary import account_rank_column
+from spendlens.operators.summary import account_rank_column, report_days
 from spendlens.operators.windows import backfill_summaries
 from spendlens.plans.ingest import read_clean
 from spendlens.plans.report import ReportRun, materialize
 from spendlens.session import scratch_path
 from spendlens.sources.pages import active_accounts
-from spendlens.sources.store import HistoryStore, RunLog, read_dataset, write_day
+from spendlens.sources.store import HistoryStore, RunLog, read_dataset, write_day, write_days
 from spendlens.sources.tables import read_table
 
 REPORT_TABLES = (
@@ -80,21 +80,27 @@ def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def write_report_tables(run: ReportRun, warehouse: Warehouse) -> DataFrame:
-    """Store every report dataset of the run's day; return rows stored per table, read back.
+    """Store every report dataset of the run's days; return rows stored per table and day, read back.
 
     Each dataset is derived from the run's stored daily costs, so a write
-    re-reads a small table rather than raw line items.
+    re-reads a small table rather than raw line items. A range of days is
+    written with one job per dataset.
     """
     tables = run.report_tables()
     for table, df in tables.items():
-        write_day(df, warehouse.report_root(table), "report_date", run.report_date)
+        if run.single_day:
+            write_day(df, warehouse.report_root(table), "report_date", run.report_date)
+        else:
+            write_days(df, warehouse.report_root(table), "report_date", run.days())
+    days = report_days(run.spark, run.report_date, run.last_date)
     counts = []
     for table, df in tables.items():
         stored = read_dataset(run.spark, warehouse.report_root(table), df.schema).where(
-            F.col("report_date") == F.lit(run.report_date)
+            F.col("report_date").between(F.lit(run.report_date), F.lit(run.last_date))
         )
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table"), F.lit(run.report_date).alias("report_date"), "row_count"
+        per_day = stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("row_count"))
+        counts.append(days.join(per_day, "report_date", "left").select(
+            F.lit(table).alias("table"), "report_date", F.coalesce("row_count", F.lit(0)).alias("row_count")
         ))
     result = counts[0]
     for df in counts[1:]:
@@ -102,17 +108,19 @@ def write_report_tables(run: ReportRun, warehouse: Warehouse) -> DataFrame:
     return result
 
 
-def upsert_history(warehouse: Warehouse, new: DataFrame, report_date: dt.date) -> None:
-    """Merge a history slice of one day into the store; an empty slice writes nothing.
+def upsert_history(warehouse: Warehouse, new: DataFrame) -> None:
+    """Merge history slices into the store; an empty slice writes nothing.
 
-    Slice keys all lie in the day's partition, so only that partition is read,
-    merged and rewritten.
+    A slice's keys all lie in its day's partition, so only the partitions of
+    the slice days are read (pruned by a semi-join on the partition column),
+    merged and rewritten. Slices of different days share no key, so merging
+    several days at once equals upserting them one after another.
     """
     new = new.cache()
     try:
         if new.isEmpty():
             return
-        store = warehouse.history.read().where(F.col("date") == F.lit(report_date))
+        store = warehouse.history.read().join(new.select("date").distinct(), "date", "left_semi")
         merged = hist.merge_history(store, new)
         warehouse.history.replace_days(merged, new.select("date"), may_empty=False)
     finally:
@@ -128,9 +136,9 @@ def expire_history(warehouse: Warehouse, now: dt.datetime) -> None:
 
 
 def _rollup_with_ranks(warehouse: Warehouse, run: ReportRun) -> DataFrame:
-    t = F.lit(run.report_date)
-    rollup = warehouse.read_report("account_rollup", run.account_rollup.schema).where(F.col("report_date") == t)
-    feed = warehouse.read_report("insight_feed", run.insight_feed.schema).where(F.col("report_date") == t)
+    in_run = F.col("report_date").between(F.lit(run.report_date), F.lit(run.last_date))
+    rollup = warehouse.read_report("account_rollup", run.account_rollup.schema).where(in_run)
+    feed = warehouse.read_report("insight_feed", run.insight_feed.schema).where(in_run)
     counts = insight_count_by_account(feed)
     accounts = rollup.where(~F.col("is_total")).join(counts, ["report_date", "account_id"], "left").select(
         "report_date",
@@ -167,23 +175,23 @@ def _rollup_with_ranks(warehouse: Warehouse, run: ReportRun) -> DataFrame:
 
 
 def run_report_day(run: ReportRun, warehouse: Warehouse, trigger: str = "manual", run_id: int | None = None) -> DataFrame:
-    """One daily run: store the report of T, upsert its history slice, log the run.
+    """One run over the run's report days: store their reports, upsert their history slices, log them.
 
-    Returns the stored summary table rows of T with account ranks and insight counts.
+    Returns the stored summary table rows with account ranks and insight counts.
     """
     started = dt.datetime.now(dt.timezone.utc)
     run_id = run_id if run_id is not None else time.time_ns()
     try:
         write_report_tables(run, warehouse)
-        upsert_history(warehouse, run.history_rows, run.report_date)
+        upsert_history(warehouse, run.history_rows)
     except Exception:
-        warehouse.run_log.append(
-            [(run_id, run.report_date, trigger, "error", started, dt.datetime.now(dt.timezone.utc), None, traceback.format_exc())]
-        )
+        error = traceback.format_exc()
+        finished = dt.datetime.now(dt.timezone.utc)
+        warehouse.run_log.append([(run_id, day, trigger, "error", started, finished, None, error) for day in run.days()])
         raise
-    url = f"reports/{run.report_date.isoformat()}/"
+    finished = dt.datetime.now(dt.timezone.utc)
     warehouse.run_log.append(
-        [(run_id, run.report_date, trigger, "success", started, dt.datetime.now(dt.timezone.utc), url, None)]
+        [(run_id, day, trigger, "success", started, finished, f"reports/{day.isoformat()}/", None) for day in run.days()]
     )
     return _rollup_with_ranks(warehouse, run)
 
@@ -273,7 +281,7 @@ def upsert_history_job(
     items = read_table(spark, data_dir, "line_items")
     window = in_days(items, day, day, "usage_date")
     slice_rows = hist.history_rows(daily_costs(window, config), day, resolve_now(now, day), config)
-    upsert_history(warehouse, slice_rows, day)
+    upsert_history(warehouse, slice_rows)
     return warehouse.history.read()
 
 
@@ -291,6 +299,19 @@ def expire_history_job(
     return warehouse.history.read()
 
 
+def contiguous_chunks(days: list[dt.date], size: int) -> list[tuple[dt.date, dt.date]]:
+    """Ordered days grouped into runs of consecutive days, each at most ``size`` days long."""
+    chunks: list[tuple[dt.date, dt.date]] = []
+    for day in sorted(days):
+        if chunks:
+            start, end = chunks[-1]
+            if day == end + dt.timedelta(days=1) and (day - start).days < size:
+                chunks[-1] = (start, day)
+                continue
+        chunks.append((day, day))
+    return chunks
+
+
 def backfill_reports(
     spark: SparkSession,
     data_dir: str,
@@ -299,14 +320,17 @@ def backfill_reports(
     now: dt.datetime | str | None = None,
     warehouse_dir: str | None = None,
     config: ReportConfig = DEFAULT_CONFIG,
+    chunk_days: int = 31,
 ) -> DataFrame:
     """Run the daily report for every day ``first..last`` that lacks a successful run.
 
     Daily costs of the whole range (plus the 94 days before ``first``) are
-    built once and stored; every missing day then runs in date order over that
-    stored table, so its history slice is upserted in order and a restart
-    resumes at the first unfinished day. Returns the insight feed of all days
-    in the range, computed in one plan over per-day window sums.
+    built once and stored. The missing days are then processed in date order,
+    in chunks of up to ``chunk_days`` consecutive days; each chunk computes
+    every report output for all its days in one plan per output, writes them
+    with one job per dataset, merges the chunk's history slices and logs each
+    day. A restart resumes at the first day without a logged success. Returns
+    the insight feed of all days in the range.
     """
     first_day, last_day = resolve_report_date(first), resolve_report_date(last)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
@@ -315,10 +339,10 @@ def backfill_reports(
     costs = materialize(daily_costs(items, config), "backfill-costs")
     active = materialize(active_accounts(read_table(spark, data_dir, "account_pages")), "active-accounts")
     missing = resume_missing_report_days(warehouse.run_log.read(), first_day, last_day)
+    days = [row[0] for row in missing.orderBy("report_date").select("report_date").collect()]
     clock = resolve_now(now) if now is not None else None
-    for row in missing.orderBy("report_date").select("report_date").collect():
-        day = row[0]
-        run = ReportRun(costs, active, day, clock, config)
+    for chunk_first, chunk_last in contiguous_chunks(days, chunk_days):
+        run = ReportRun(costs, active, chunk_first, clock, config, last_date=chunk_last)
         run_report_day(run, warehouse, trigger="backfill")
     summaries = backfill_summaries(costs, active, first_day, last_day, config)
     return insight_feed(summaries, config)

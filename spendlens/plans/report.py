@@ -21,6 +21,7 @@ from spendlens.operators import outputs as out
 from spendlens.operators import summary as summ
 from spendlens.operators import trends
 from spendlens.operators.costs import daily_costs, in_days, lookback_window
+from spendlens.operators.windows import backfill_summaries
 from spendlens.session import scratch_path
 from spendlens.sources.pages import active_accounts
 
@@ -38,11 +39,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 class ReportRun:
-    """All outputs of report day ``report_date`` over one daily-cost table.
+    """All outputs of report day ``report_date`` (or of every day up to ``last_date``) over one daily-cost table.
 
     ``costs`` is the daily fact table of all accounts (lump services included)
-    covering at least the lookback ending on T; ``active`` lists the active
-    accounts (``account_id, account_name``).
+    covering at least the lookback ending on each report day; ``active`` lists
+    the active accounts (``account_id, account_name``). Every output carries
+    ``report_date``; a range of days is computed in one plan per output, not
+    one plan per day.
     """
 
     def __init__(
@@ -52,13 +55,24 @@ class ReportRun:
         report_date: dt.date,
         now: dt.datetime | None = None,
         config: ReportConfig = DEFAULT_CONFIG,
+        last_date: dt.date | None = None,
     ):
         self.costs = costs
         self.active = active
         self.report_date = report_date
+        self.last_date = last_date or report_date
         self.now = resolve_now(now, report_date)
         self.config = config
 
+    @property
+    def single_day(self) -> bool:
+        return self.last_date == self.report_date
+
+    def days(self) -> list[dt.date]:
+        """The report days of the run, in order."""
+        count = (self.last_date - self.report_date).days + 1
+        return [self.report_date + dt.timedelta(days=i) for i in range(count)]
+
     @classmethod
     def from_line_items(
         cls,
@@ -77,9 +91,9 @@ class ReportRun:
     def materialized(self) -> "ReportRun":
         """The same run over stored copies of the daily costs and account list."""
         first = self.report_date - dt.timedelta(days=self.config.lookback_days - 1)
-        costs = materialize(in_days(self.costs, first, self.report_date), "daily-costs")
+        costs = materialize(in_days(self.costs, first, self.last_date), "daily-costs")
         active = materialize(self.active, "active-accounts")
-        return ReportRun(costs, active, self.report_date, self.now, self.config)
+        return ReportRun(costs, active, self.report_date, self.now, self.config, self.last_date)
 
     @property
     def spark(self) -> SparkSession:
@@ -91,23 +105,28 @@ class ReportRun:
 
     @cached_property
     def service_summary(self) -> DataFrame:
+        """All measured services of one report day, idle ones included (single-day runs)."""
+        if not self.single_day:
+            raise ValueError("the unfiltered service summary is defined for one report day")
         return summ.service_summary(self.report_costs, self.report_date)
 
     @cached_property
     def kept(self) -> DataFrame:
-        return summ.drop_idle_services(self.service_summary)
+        if self.single_day:
+            return summ.drop_idle_services(self.service_summary)
+        return backfill_summaries(self.costs, self.active, self.report_date, self.last_date, self.config)
 
     @cached_property
     def account_summary(self) -> DataFrame:
-        return summ.account_summary(self.kept, self.active, self.report_date)
+        return summ.account_summary(self.kept, self.active, self.report_date, self.last_date)
 
     @cached_property
     def org_totals(self) -> DataFrame:
-        return summ.org_totals(self.account_summary, self.report_date)
+        return summ.org_totals(self.account_summary, self.report_date, self.last_date)
 
     @cached_property
     def account_rollup(self) -> DataFrame:
-        return summ.account_rollup(self.account_summary, self.report_date)
+        return summ.account_rollup(self.account_summary, self.report_date, self.last_date)
 
     @cached_property
     def ranked_accounts(self) -> DataFrame:
@@ -119,11 +138,11 @@ class ReportRun:
 
     @cached_property
     def org_daily_trend(self) -> DataFrame:
-        return trends.org_daily_trend(self.costs, self.report_date, self.config)
+        return trends.org_daily_trend(self.costs, self.report_date, self.config, self.last_date)
 
     @cached_property
     def account_daily_trend(self) -> DataFrame:
-        return trends.account_daily_trend(self.report_costs, self.report_date, self.config)
+        return trends.account_daily_trend(self.report_costs, self.report_date, self.config, self.last_date)
 
     @cached_property
     def account_digest(self) -> DataFrame:
@@ -135,7 +154,7 @@ class ReportRun:
 
     @cached_property
     def history_rows(self) -> DataFrame:
-        return hist.history_rows(self.costs, self.report_date, self.now, self.config)
+        return hist.history_rows(self.costs, self.report_date, self.now, self.config, self.last_date)
 
     def report_tables(self) -> dict[str, DataFrame]:
         """The datasets stored for one report day, by table name."""

@@ -47,6 +47,22 @@ def write_day(df: DataFrame, root: str, column: str, value: dt.date, files: int
     rows.write.mode("overwrite").parquet(partition_path(root, column, value))
 
 
+def write_days(df: DataFrame, root: str, column: str, days: list[dt.date]) -> None:
+    """Replace partitions ``column=d`` for every report day ``d`` in ``days`` with the rows of ``df``.
+
+    One dynamic partition overwrite writes every day that has rows; a day
+    without rows gets a typed, empty partition, so an earlier run's rows for
+    it do not survive. Only the days' names are collected, never rows.
+    """
+    present = {row[0] for row in df.select(column).distinct().collect()}
+    df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        column
+    ).parquet(root)
+    for day in days:
+        if day not in present:
+            write_day(df, root, column, day)
+
+
 def read_dataset(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read a date-partitioned dataset with its declared schema (partition column typed)."""
     return spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.fieldNames())

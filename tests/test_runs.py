@@ -107,3 +107,29 @@ def test_report_from_the_clean_table_equals_the_raw_path(spark, sf0001, tmp_path
         spark, sf0001, DAY, NOW, warehouse_dir=str(tmp_path / "b"), clean_line_items=root + "/line_items"
     )
     assert _rows(raw) == _rows(from_clean)
+
+
+def test_range_run_equals_one_day_runs(spark, sf001):
+    base = report_run(spark, sf001, DAY)
+    first, last = dt.date(2026, 3, 30), dt.date(2026, 4, 1)
+    many = ReportRun(base.costs, base.active, first, base.now, last_date=last)
+    for table, df in many.report_tables().items():
+        singles = None
+        for i in range(3):
+            one = ReportRun(base.costs, base.active, first + dt.timedelta(days=i), base.now).report_tables()[table]
+            singles = one if singles is None else singles.unionByName(one)
+        assert _rows(df) == _rows(singles), table
+    assert _rows(many.history_rows) == _rows(
+        base.history_rows.unionByName(ReportRun(base.costs, base.active, first, base.now).history_rows)
+        .unionByName(ReportRun(base.costs, base.active, dt.date(2026, 3, 31), base.now).history_rows)
+    )
+
+
+def test_contiguous_chunks():
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3, 5, 6, 9)]
+    assert daily_run.contiguous_chunks(days, 2) == [
+        (dt.date(2026, 1, 1), dt.date(2026, 1, 2)),
+        (dt.date(2026, 1, 3), dt.date(2026, 1, 3)),
+        (dt.date(2026, 1, 5), dt.date(2026, 1, 6)),
+        (dt.date(2026, 1, 9), dt.date(2026, 1, 9)),
+    ]
