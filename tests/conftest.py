@@ -1,12 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from spendlens.session import build_session  # noqa: E402
+from spendlens.session import build_session
 
 
 @pytest.fixture(scope="session")
