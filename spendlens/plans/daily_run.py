@@ -29,7 +29,7 @@ from spendlens.operators.costs import daily_costs, in_days
 from spendlens.operators.insights import insight_count_by_account, insight_feed
 from spendlens.operators.summary import account_rank_column, report_days
 from spendlens.operators.windows import backfill_summaries
-from spendlens.plans.ingest import read_clean
+from spendlens.plans.ingest import ingest, read_clean
 from spendlens.plans.report import ReportRun, materialize
 from spendlens.session import scratch_path
 from spendlens.sources.pages import active_accounts
@@ -230,6 +230,29 @@ def daily_cost_report(
     return run_report_day(run, warehouse)
 
 
+def daily_cost_report_from_clean_table(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: dt.date | str | None = None,
+    now: dt.datetime | str | None = None,
+    warehouse_dir: str | None = None,
+    config: ReportConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Load the line items of ``data_dir`` into the warehouse's clean table, then run the day from it.
+
+    The load merges new charges into the day-partitioned clean table (unusable
+    rows go to the quarantine), so charges are de-duplicated once per load
+    instead of once per report. The report then prunes the clean table to its
+    lookback days and aggregates without a de-duplication shuffle.
+    """
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    clean_root = os.path.join(warehouse.root, "line_items")
+    ingest(spark, read_table(spark, data_dir, "line_items"), clean_root, os.path.join(warehouse.root, "quarantine"))
+    return daily_cost_report(
+        spark, data_dir, report_date, now, warehouse.root, config, clean_line_items=clean_root
+    )
+
+
 def daily_cost_report_from_pages(
     spark: SparkSession,
     data_dir: str,

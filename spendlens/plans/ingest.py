@@ -63,7 +63,7 @@ def merge_into(spark: SparkSession, rows: DataFrame, root: str, key: str = "line
     else:
         merged = rows
     staged = stage(merged, "ingest")
-    staged.repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    staged.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         PARTITION
     ).parquet(root)
 

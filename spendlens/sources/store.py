@@ -39,28 +39,45 @@ def dataset_exists(spark: SparkSession, root: str) -> bool:
     return fs.exists(path)
 
 
-def write_day(df: DataFrame, root: str, column: str, value: dt.date, files: int | None = 1) -> None:
-    """Replace partition ``column=value`` of the dataset at ``root`` with ``df`` (rows of that day)."""
+def write_day(df: DataFrame, root: str, column: str, value: dt.date) -> None:
+    """Replace partition ``column=value`` of the dataset at ``root`` with ``df`` (rows of that day).
+
+    The rows come out of an adaptively coalesced shuffle (report outputs end in
+    an aggregate or window), so the write keeps that stage's parallelism and a
+    small day still becomes few files.
+    """
     rows = df.where(F.col(column) == F.lit(value)).drop(column)
-    if files:
-        rows = rows.coalesce(files)
     rows.write.mode("overwrite").parquet(partition_path(root, column, value))
 
 
 def write_days(df: DataFrame, root: str, column: str, days: list[dt.date]) -> None:
     """Replace partitions ``column=d`` for every report day ``d`` in ``days`` with the rows of ``df``.
 
-    One dynamic partition overwrite writes every day that has rows; a day
-    without rows gets a typed, empty partition, so an earlier run's rows for
-    it do not survive. Only the days' names are collected, never rows.
+    One dynamic partition overwrite writes every day that has rows, rebalanced
+    by day so a large day is split over several tasks. A day without rows
+    leaves its folder untouched, so a folder whose file names did not change
+    (listed before and after, metadata only) is replaced by a typed, empty
+    partition; an earlier run's rows for it do not survive. ``df`` is
+    computed once.
     """
-    present = {row[0] for row in df.select(column).distinct().collect()}
-    df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    before = {day: partition_files(df.sparkSession, root, column, day) for day in days}
+    df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         column
     ).parquet(root)
     for day in days:
-        if day not in present:
-            write_day(df, root, column, day)
+        files = partition_files(df.sparkSession, root, column, day)
+        if files is None or files == before[day]:
+            write_day(df.sparkSession.createDataFrame([], df.schema), root, column, day)
+
+
+def partition_files(spark: SparkSession, root: str, column: str, value: dt.date) -> frozenset[str] | None:
+    """Names of the files in one date partition folder, or None when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(partition_path(root, column, value))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    return frozenset(status.getPath().getName() for status in fs.listStatus(path))
 
 
 def read_dataset(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -91,7 +108,7 @@ class HistoryStore:
 
     def seed(self, items: DataFrame) -> None:
         """Create the store from an export of items (one write, partitioned by day)."""
-        items.select(*HISTORY.fieldNames()).repartition(HISTORY_PARTITION).write.mode("errorifexists").partitionBy(
+        items.select(*HISTORY.fieldNames()).hint("rebalance", HISTORY_PARTITION).write.mode("errorifexists").partitionBy(
             HISTORY_PARTITION
         ).parquet(self.root)
 
@@ -114,7 +131,7 @@ class HistoryStore:
                     staged.select(HISTORY_PARTITION).distinct(), HISTORY_PARTITION, "left_anti"
                 ).collect()
             ]
-        staged.repartition(HISTORY_PARTITION).write.mode("overwrite").option(
+        staged.hint("rebalance", HISTORY_PARTITION).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(HISTORY_PARTITION).parquet(self.root)
         for day in emptied:

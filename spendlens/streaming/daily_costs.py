@@ -54,7 +54,7 @@ def upsert_costs(spark: SparkSession, updates: DataFrame, fact_root: str) -> Non
     else:
         merged = updates
     staged = stage(merged, "daily-costs-merge")
-    staged.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    staged.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "date"
     ).parquet(fact_root)
 

@@ -133,3 +133,13 @@ def test_contiguous_chunks():
         (dt.date(2026, 1, 5), dt.date(2026, 1, 6)),
         (dt.date(2026, 1, 9), dt.date(2026, 1, 9)),
     ]
+
+
+def test_clean_table_run_loads_then_reports_like_the_raw_path(spark, sf0001, tmp_path):
+    raw = daily_run.daily_cost_report(spark, sf0001, DAY, NOW, warehouse_dir=str(tmp_path / "raw"))
+    root = str(tmp_path / "clean")
+    first = _rows(daily_run.daily_cost_report_from_clean_table(spark, sf0001, DAY, NOW, warehouse_dir=root))
+    again = _rows(daily_run.daily_cost_report_from_clean_table(spark, sf0001, DAY, NOW, warehouse_dir=root))
+    assert first == again == _rows(raw)
+    clean = spark.read.parquet(root + "/line_items")
+    assert clean.count() == clean.select("line_item_id").distinct().count()
