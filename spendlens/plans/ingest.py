@@ -50,15 +50,30 @@ def split_line_items(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def merge_into(spark: SparkSession, rows: DataFrame, root: str, key: str = "line_item_id") -> None:
+def load_days(raw: DataFrame, rejected: bool) -> DataFrame:
+    """Usage days of the accepted (or rejected) rows of a load.
+
+    Copies of a charge share their day, so the days are read from the rows
+    before de-duplication: a distinct over one column, combined on every
+    task, instead of a second shuffle of every charge id.
+    """
+    reason = reject_reason()
+    rows = raw.where(reason.isNotNull() if rejected else reason.isNull())
+    return rows.select(PARTITION).distinct()
+
+
+def merge_into(
+    spark: SparkSession, rows: DataFrame, root: str, key: str = "line_item_id", days: DataFrame | None = None
+) -> None:
     """Merge rows into a day-partitioned table: only touched days are rewritten, each key once.
 
-    Existing rows of the touched days are found with a semi-join on the
-    partition column, which the planner turns into partition pruning.
+    Existing rows of the touched days (``days``, by default those of ``rows``)
+    are found with a semi-join on the partition column, which the planner
+    turns into partition pruning.
     """
     if dataset_exists(spark, root):
         existing = spark.read.schema(rows.schema).parquet(root)
-        touched = rows.select(PARTITION).distinct()
+        touched = days if days is not None else rows.select(PARTITION).distinct()
         merged = existing.join(touched, PARTITION, "left_semi").unionByName(rows).dropDuplicates([key])
     else:
         merged = rows
@@ -71,8 +86,8 @@ def merge_into(spark: SparkSession, rows: DataFrame, root: str, key: str = "line
 def ingest(spark: SparkSession, raw: DataFrame, clean_root: str, quarantine_root: str) -> None:
     """Merge one load of raw line items into the clean table and the quarantine."""
     accepted, rejected = split_line_items(raw)
-    merge_into(spark, accepted, clean_root)
-    merge_into(spark, rejected.dropDuplicates(["line_item_id"]), quarantine_root)
+    merge_into(spark, accepted, clean_root, days=load_days(raw, rejected=False))
+    merge_into(spark, rejected.dropDuplicates(["line_item_id"]), quarantine_root, days=load_days(raw, rejected=True))
 
 
 def read_clean(spark: SparkSession, clean_root: str) -> DataFrame:
