@@ -45,8 +45,16 @@ def daily_cost_updates(stream: DataFrame, dedupe_horizon: str, config: ReportCon
 
 
 def upsert_costs(spark: SparkSession, updates: DataFrame, fact_root: str) -> None:
-    """Replace the updated keys in the day-partitioned fact table; other rows stay."""
-    updates = updates.select(*DAILY_COSTS.fieldNames())
+    """Replace the updated keys in the day-partitioned fact table; other rows stay.
+
+    The batch's totals are staged once before the merge: the merge refers to
+    them three times, and each reference would otherwise re-run the batch's
+    stateful de-duplication and aggregation. A batch with no updates (one that
+    only advances the watermark) leaves the table as it is.
+    """
+    updates = stage(updates.select(*DAILY_COSTS.fieldNames()), "daily-costs-updates")
+    if updates.isEmpty():
+        return
     if dataset_exists(spark, fact_root):
         existing = spark.read.schema(DAILY_COSTS).parquet(fact_root)
         touched = existing.join(updates.select("date").distinct(), "date", "left_semi")
