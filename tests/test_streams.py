@@ -48,6 +48,18 @@ def test_daily_cost_stream_survives_a_restart_and_counts_each_charge_once(spark,
     assert_same_rows(got.columns, got.collect(), expected.columns, expected.collect(), "stream")
 
 
+def test_daily_cost_stream_runs_its_state_once_per_batch(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    query = start_daily_cost_stream(
+        spark, sf0001, os.path.join(root, "fact"), os.path.join(root, "ckpt"), file_pattern="line_items.parquet"
+    )
+    query.awaitTermination()
+    keys = read_fact_table(spark, os.path.join(root, "fact")).count()
+    for progress in query.recentProgress:
+        totals = {op["operatorName"]: op["numRowsTotal"] for op in progress["stateOperators"]}
+        assert totals["stateStoreSave"] == keys
+
+
 def test_history_stream_equals_the_batch_merge(spark, sf001, tmp_path):
     staging, source = tmp_path / "staging", tmp_path / "source"
     staging.mkdir()
