@@ -45,6 +45,8 @@ REPORT_TABLES = (
     "account_digest",
     "account_documents",
 )
+# The kept service summary, stored first; other outputs are built from its stored rows.
+SUMMARY_TABLE = "drop_idle_services"
 
 
 class Warehouse:
@@ -83,21 +85,29 @@ def write_report_tables(run: ReportRun, warehouse: Warehouse) -> DataFrame:
     """Store every report dataset of the run's days; return rows stored per table and day, read back.
 
     Each dataset is derived from the run's stored daily costs, so a write
-    re-reads a small table rather than raw line items. A range of days is
-    written with one job per dataset.
+    re-reads a small table rather than raw line items. The kept service
+    summary is written first; the outputs built on it then read its stored
+    rows of the run's days rather than aggregating the lookback window again.
+    A range of days is written with one job per dataset.
     """
-    tables = run.report_tables()
-    for table, df in tables.items():
+    in_run = F.col("report_date").between(F.lit(run.report_date), F.lit(run.last_date))
+
+    def write(table: str, df: DataFrame) -> None:
         if run.single_day:
             write_day(df, warehouse.report_root(table), "report_date", run.report_date)
         else:
             write_days(df, warehouse.report_root(table), "report_date", run.days())
+
+    write(SUMMARY_TABLE, run.kept)
+    stored_summary = read_dataset(run.spark, warehouse.report_root(SUMMARY_TABLE), run.kept.schema).where(in_run)
+    tables = run.with_summary(stored_summary).report_tables()
+    for table, df in tables.items():
+        if table != SUMMARY_TABLE:
+            write(table, df)
     days = report_days(run.spark, run.report_date, run.last_date)
     counts = []
     for table, df in tables.items():
-        stored = read_dataset(run.spark, warehouse.report_root(table), df.schema).where(
-            F.col("report_date").between(F.lit(run.report_date), F.lit(run.last_date))
-        )
+        stored = read_dataset(run.spark, warehouse.report_root(table), df.schema).where(in_run)
         per_day = stored.groupBy("report_date").agg(F.count(F.lit(1)).alias("row_count"))
         counts.append(days.join(per_day, "report_date", "left").select(
             F.lit(table).alias("table"), "report_date", F.coalesce("row_count", F.lit(0)).alias("row_count")

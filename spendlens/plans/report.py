@@ -56,6 +56,7 @@ class ReportRun:
         now: dt.datetime | None = None,
         config: ReportConfig = DEFAULT_CONFIG,
         last_date: dt.date | None = None,
+        summary: DataFrame | None = None,
     ):
         self.costs = costs
         self.active = active
@@ -63,6 +64,7 @@ class ReportRun:
         self.last_date = last_date or report_date
         self.now = resolve_now(now, report_date)
         self.config = config
+        self._summary = summary
 
     @property
     def single_day(self) -> bool:
@@ -110,8 +112,18 @@ class ReportRun:
             raise ValueError("the unfiltered service summary is defined for one report day")
         return summ.service_summary(self.report_costs, self.report_date)
 
+    def with_summary(self, summary: DataFrame) -> "ReportRun":
+        """The same run with its kept service summary taken from ``summary``, e.g. the stored table.
+
+        The outputs derived from the summary then read the report days' rows
+        instead of re-aggregating the whole lookback window each.
+        """
+        return ReportRun(self.costs, self.active, self.report_date, self.now, self.config, self.last_date, summary)
+
     @cached_property
     def kept(self) -> DataFrame:
+        if self._summary is not None:
+            return self._summary
         if self.single_day:
             return summ.drop_idle_services(self.service_summary)
         return backfill_summaries(self.costs, self.active, self.report_date, self.last_date, self.config)
