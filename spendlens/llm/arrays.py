@@ -103,3 +103,22 @@ def run_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
 
 def signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
+
+
+def hashes_at(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """``run_hashes`` at the given starts only."""
+    total = tokens[starts]
+    for offset in range(1, length):
+        total = total * STEP + tokens[starts + offset]
+    return mix(total)
+
+
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """A text column cut like ``slices``."""
+    for part in slices(pa.record_batch([column], ["text"]), limit=limit):
+        yield part.column(0)
+
+
+def joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    """One array of all parts, also of none."""
+    return pa.concat_arrays([part.cast(kind) for part in parts]) if parts else pa.array([], kind)

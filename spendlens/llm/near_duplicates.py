@@ -8,7 +8,7 @@ similarity, and the full sets confirm it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -115,27 +115,37 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's shingle hashes, and their first 16 bits."""
     for batch in batches:
         for part in slices(batch):
-            sets = pa.array([values.tobytes() for values in shingle_sets(part)], pa.binary())
-            yield pa.record_batch([part.column("doc_id").cast(pa.int64()), sets], ["doc_id", "shingles"])
+            full, rough = [], []
+            for values in shingle_sets(part):
+                full.append(values.tobytes())
+                rough.append((values >> np.uint64(48)).astype(np.uint16).tobytes())
+            columns = [part.column("doc_id").cast(pa.int64()), pa.array(full, pa.binary()), pa.array(rough, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "full", "rough"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        good = []
-        for left, right in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
-            left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            merged = np.sort(np.concatenate([left, right]))
-            shared = int((merged[1:] == merged[:-1]).sum())
-            good.append(100 * shared >= SIMILARITY_PERCENT * (len(merged) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+def _similar(kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps pairs whose sets are similar enough. Shortened hashes can only raise the similarity found."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for left, right in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
+                merged = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in (left, right)]))
+                shared = int((merged[1:] == merged[:-1]).sum())
+                good.append(100 * shared >= SIMILARITY_PERCENT * (len(merged) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    return keep
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+
+def _confirm(pairs: DataFrame, sets: DataFrame, column: str, kind: type) -> DataFrame:
+    """The pairs whose shingle sets in ``column`` are similar enough."""
+    sets = sets.select("doc_id", column)
     joined = pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b")
-    return joined.select("a", "b", "left_set", "right_set").mapInArrow(_confirmed, "a long, b long")
+    return joined.select("a", "b", "left_set", "right_set").mapInArrow(_similar(kind), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -156,30 +166,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signatures = checkpointed(documents.mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, sketch binary"))
     filled = signatures.where("n_shingles > 0")
     classes = checkpointed(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")))
-    postings = checkpointed(
-        classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
-        .mapInArrow(_postings, "value long, ring binary, doc_id long, n_shingles long")
-    )
+    listed = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
+    postings = listed.mapInArrow(_postings, "value long, ring binary, doc_id long, n_shingles long")
     ordered = postings.repartitionByRange("value", "ring", "doc_id").sortWithinPartitions("value", "ring", "doc_id")
     pairs = ordered.mapInArrow(_neighbours, "a long, b long, estimate double")
     pairs = checkpointed(pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate")).where("a < b"))
 
     members = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = documents.join(small_side(members, members.count()), "doc_id", "left_semi")
-    sets = checkpointed(sets.mapInArrow(_full_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]))
+    sets = checkpointed(sets.mapInArrow(_full_sets, "doc_id long, full binary, rough binary").dropDuplicates(["doc_id"]))
 
     # Each document's likeliest partner first; then only pairs that could still join two components.
     ends = pairs.select("a", "b", "estimate").union(pairs.select("b", "a", "estimate")).toDF("node", "partner", "estimate")
     best = ends.groupBy("node").agg(F.max(F.struct("estimate", "partner"))["partner"].alias("partner"))
     first = best.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
-    first = checkpointed(_confirm(first, sets))
+    first = checkpointed(_confirm(first, sets, "full", np.uint64))
     reached = connected_components(first)
     open_pairs = (
         pairs.select("a", "b")
         .join(reached.toDF("a", "left"), "a", "left").join(reached.toDF("b", "right"), "b", "left")
         .where(F.coalesce("left", "a") != F.coalesce("right", "b")).select("a", "b")
     )
-    reached = connected_components(first.union(_confirm(open_pairs, sets)))
+    likely = checkpointed(_confirm(open_pairs, sets, "rough", np.uint16))
+    reached = connected_components(first.union(_confirm(likely, sets, "full", np.uint64)))
 
     named = classes.drop("sketch").join(reached.toDF("first_id", "component"), "first_id", "left")
     named = named.select("set_id", "n_shingles", F.coalesce("component", "first_id").alias("component"))
