@@ -127,12 +127,12 @@ def _fill(rows: DataFrame, state: DataFrame, sources: int) -> DataFrame:
 
 
 def _closest(rows: DataFrame, state: DataFrame, sources: int) -> DataFrame:
-    """Add the smallest document left over in a source if its target is closer with it than without."""
+    """Add the document left over in a source that brings it closest to its target, if any does."""
     left = rows.join(small_side(state, sources), "place").where(~_one_more_copy() & (F.col("size") < 2 * F.col("room")))
-    smallest = left.groupBy("place").agg(F.min(F.struct("size", "turn")).alias("one"))
+    nearest = left.groupBy("place").agg(F.min(F.struct(F.abs(F.col("size") - F.col("room")).alias("off"), "size", "turn")).alias("one"))
     fill = F.struct((F.col("one.turn") - 1e-15).alias("after"), F.col("one.turn").alias("until"), F.col("one.size").cast("double").alias("room"))
     fills = F.when(F.col("one").isNull(), F.col("fills")).otherwise(F.concat("fills", F.array(fill)))
-    return checkpointed(state.join(smallest, "place", "left").select("place", fills.alias("fills")))
+    return checkpointed(state.join(nearest, "place", "left").select("place", fills.alias("fills")))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
@@ -142,7 +142,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_
     how often the mix repeats it, 0 to MAX_COPIES, and ``taken`` the words that
     gives. A null source is a source of its own. The copies depend only on ids
     and sizes, so reruns agree; rows of the same id get the same turn. A
-    source misses its target by less than its smallest document left out.
+    source misses its target by no more than its smallest document left out.
     """
     sizes = checkpointed(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sources = checkpointed(source_targets(sizes, weights, total_share))
