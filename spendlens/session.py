@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep results exact and plans adaptive. Session time is UTC so
 # that dates printed from timestamps are UTC calendar days.
@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Checkpoints are deleted once the frames that read them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -47,7 +49,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is used as is.
-    Only when it is unset (local runs and tests) is a private folder made.
+    Only local sessions may leave it unset; they get a private folder. On a
+    cluster each executor would write such a folder to its own disk, so an
+    unset folder is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -58,6 +62,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         spark.conf.set("spark.checkpoint.dir", current)
         return current
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="spendlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -68,3 +74,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The frame computed once and kept in the shared checkpoint folder, with its lineage cut.
+
+    Spark deletes the files itself when ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()
