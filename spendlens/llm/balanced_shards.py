@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import checkpointed, read_table, small_side
+from spendlens.llm.tables import read_table, small_side
+from spendlens.session import checkpointed
 
 SHARDS = 16
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from spendlens.llm.arrays import (
     ALPHANUMERIC, LOWER, hashes_at, joined, run_hashes, span_hashes, text_bytes, text_slices, words,
 )
-from spendlens.llm.tables import checkpointed, read_table
+from spendlens.llm.tables import read_table
+from spendlens.session import checkpointed
 
 SPAN = 13
 GRAM = 7

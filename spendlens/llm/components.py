@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import checkpointed
+from spendlens.session import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:

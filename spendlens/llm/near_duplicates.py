@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import LOWER, NOT_SPACE, mix, run_hashes, signed, slices, span_hashes, text_bytes, words
 from spendlens.llm.components import connected_components
-from spendlens.llm.tables import checkpointed, read_table, small_side
+from spendlens.llm.tables import read_table, small_side
+from spendlens.session import checkpointed
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75

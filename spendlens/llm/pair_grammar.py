@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 
 ROUNDS = 16
-PAIRS = 1024  # looked at in a round
+PAIRS = 4096  # looked at in a round
 MIN_COUNT = 32
-MIN_GAIN = 0.01  # of the sequence, for a round to be worth another
+MIN_GAIN = 0.02  # of the sequence, for a round to be worth another
 BUCKET_BITS = 18
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import LOWER, NOT_SPACE, joined, mix, signed, slices, span_hashes, text_bytes, text_slices
-from spendlens.llm.tables import checkpointed, read_table
+from spendlens.llm.tables import read_table
+from spendlens.session import checkpointed
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3

@@ -14,7 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import checkpointed, read_table, small_side
+from spendlens.llm.tables import read_table, small_side
+from spendlens.session import checkpointed
 
 WEIGHTS = (5, 2, 1)  # by place in the sorted list of sources, repeating
 TOTAL_SHARE = 1.5  # words of the mix for each word of the documents

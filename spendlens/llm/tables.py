@@ -1,12 +1,10 @@
-"""Readers of the text tables, and checkpoints in the shared folder."""
+"""Readers of the text tables, and joins with small sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.session import ensure_checkpoint_dir
-
 # A side of a join may be broadcast up to this many rows of a few numbers each.
 BROADCAST_ROWS = 1_000_000
 
@@ -15,12 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """The frame computed once and kept in the shared checkpoint folder, with its lineage cut."""
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def small_side(frame: DataFrame, rows: int) -> DataFrame:
     """The frame with a broadcast hint if its counted rows are few enough, else as it is."""
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame

@@ -6,10 +6,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from spendlens.llm.arrays import SPACES, text_bytes
+from spendlens.llm.arrays import SPACES, signed, span_hashes, text_bytes
 
-CACHE_WORDS = 800_000
-CACHE_BYTES = 48 << 20
+CACHE_WORDS = 1_000_000  # about 50 MB
 JOINED_WORDS = 500  # encoded in one call
 
 # With the usual word pattern of byte-level tokenizers, no token reaches from a visible character into the white space
@@ -36,7 +35,7 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, marks: np.ndarray = MARK)
 
 
 class WordEncoder:
-    """Remembers the ids of words; the memory is emptied when it is full."""
+    """Remembers the ids of words by a 64-bit hash; the memory is emptied when it is full."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
@@ -50,32 +49,35 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.bytes = 0
-        self.pool = np.zeros(0, np.uint32)
-        self.starts = self.lengths = np.zeros(0, np.int64)
+        self.known = np.zeros(0, np.uint64)  # sorted; the ids of word i are pool[starts[i] : starts[i] + lengths[i]]
+        self.starts, self.lengths, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _codes(self, words: list[bytes]) -> np.ndarray:
-        if len(self.known) > CACHE_WORDS or self.bytes > CACHE_BYTES:
+    def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode new words. Those that start with a blank and end visibly are cut apart again after encoding many in one go."""
+        if len(self.known) > CACHE_WORDS:
             self._clear()
-        new = [word for word in words if word not in self.known]
-        if new:
-            # Words that start with a blank and end visibly are cut apart again after encoding them in one go.
-            whole = [word for word in new if word[0] == 32 and (VISIBLE[word[-1]] or (len(word) > 2 and LETTER_LEAD[word[-2]]))]
-            joined = set(whole)
-            rest = [word for word in new if word not in joined]
-            texts = [b"".join(whole[x : x + JOINED_WORDS]) for x in range(0, len(whole), JOINED_WORDS)] + rest
-            ids = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-            ids = np.concatenate([np.array(x.ids, np.uint32) for x in ids])
-            new = whole + rest
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(word) for word in new])) + 1
-            lengths = np.diff(ends, prepend=0)
-            self.starts = np.concatenate([self.starts, len(self.pool) + ends - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.pool = np.concatenate([self.pool, ids])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.bytes += sum(map(len, new))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        visible = VISIBLE[data[ends - 1]] | ((ends - starts > 2) & LETTER_LEAD[data[ends - 2]])
+        order = np.argsort(~((data[starts] == 32) & visible), kind="stable")
+        joined = int(((data[starts] == 32) & visible).sum())
+        hashes, starts, ends, raw = hashes[order], starts[order], ends[order], data.tobytes()
+        words = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+        texts = [b"".join(words[x : min(joined, x + JOINED_WORDS)]) for x in range(0, joined, JOINED_WORDS)] + words[joined:]
+        encoded = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in encoded])
+        last = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(ends - starts)) + 1
+        lengths = np.diff(last, prepend=0)
+        order = np.argsort(hashes, kind="stable")
+        places = np.searchsorted(self.known, hashes[order])
+        self.starts = np.insert(self.starts, places, (len(self.pool) + last - lengths)[order])
+        self.lengths = np.insert(self.lengths, places, lengths[order])
+        self.known = np.insert(self.known, places, hashes[order])
+        self.pool = np.concatenate([self.pool, ids])
+
+    def _missing(self, hashes: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.known, hashes)
+        inside = places < len(self.known)
+        inside[inside] = self.known[places[inside]] == hashes[inside]
+        return np.flatnonzero(~inside)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's bounds in them; null counts as empty."""
@@ -83,10 +85,17 @@ class WordEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         cuts = word_bounds(data, bounds, self.marks)
-        buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        codes = self._codes(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        lengths = self.lengths[codes]
+        distinct = pa.array(signed(span_hashes(data, cuts[:-1], cuts[1:]))).dictionary_encode()
+        hashes = distinct.dictionary.to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        hashes, words = hashes[order], rank[distinct.indices.to_numpy()]
+        example = np.zeros(len(hashes), np.int64)
+        example[words] = np.arange(len(words))
+        while len(new := self._missing(hashes)):  # once more if the memory was emptied
+            self._learn(data, hashes[new], cuts[example[new]], cuts[example[new] + 1])
+        places = np.searchsorted(self.known, hashes)
+        starts, lengths = self.starts[places][words], self.lengths[places][words]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(self.starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])
-        return self.pool[places], ends[np.searchsorted(cuts, bounds)]
+        return self.pool[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])], ends[np.searchsorted(cuts, bounds)]

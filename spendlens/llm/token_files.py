@@ -25,8 +25,9 @@ from spendlens.llm.token_encoder import WordEncoder
 from spendlens.session import scratch_path
 
 VOCABULARY = "byte_bpe_50k.json"
+SLICE_BYTES = 1 << 20  # of text encoded at once
 END = 0  # id written after each document
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 SYMBOLS = 1 << 16  # ids and rules of a block, unless the vocabulary is larger
 
 # part and block number the blocks in document order; ends are the documents' bounds in the compressed sequence.
@@ -65,7 +66,7 @@ def _write_blocks(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         encoder, part = WordEncoder(path), TaskContext.get().partitionId()
         doc_ids, pieces, size, number = [], [], 0, 0
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, limit=SLICE_BYTES):
                 ids, bounds = encoder.encode(rows.column("text"))
                 ends = bounds[1:] + np.arange(1, len(bounds))
                 plain = np.zeros(len(ids) + len(ends), np.uint32)
