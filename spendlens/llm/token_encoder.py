@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -99,3 +101,9 @@ class WordEncoder:
         starts, lengths = self.starts[places][words], self.lengths[places][words]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return self.pool[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])], ends[np.searchsorted(cuts, bounds)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder, so that a worker keeps its words from task to task."""
+    return WordEncoder(path)

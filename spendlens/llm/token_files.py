@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.arrays import slices
 from spendlens.llm.pair_grammar import compress, expand, rule_lengths
 from spendlens.llm.tables import read_table, small_side
-from spendlens.llm.token_encoder import WordEncoder
+from spendlens.llm.token_encoder import word_encoder
 from spendlens.session import scratch_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -63,7 +63,7 @@ def _block(part: int, number: int, doc_ids: list, pieces: list[np.ndarray], voca
 def _write_blocks(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
-        encoder, part = WordEncoder(path), TaskContext.get().partitionId()
+        encoder, part = word_encoder(path), TaskContext.get().partitionId()
         doc_ids, pieces, size, number = [], [], 0, 0
         for batch in batches:
             for rows in slices(batch, limit=SLICE_BYTES):
