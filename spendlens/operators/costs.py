@@ -63,16 +63,6 @@ def _daily_sum(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(exact_sum("amount").alias("cost"))
 
 
-def countable_items(items: DataFrame, config: ReportConfig = DEFAULT_CONFIG, deduplicated: bool = False) -> DataFrame:
-    """Line items that count toward cost, each charge once.
-
-    ``deduplicated`` skips the de-duplication shuffle for input that is already
-    one row per charge (the clean table written by the ingest job).
-    """
-    rows = exclude_record_types(items, config)
-    return rows if deduplicated else rows.dropDuplicates(["line_item_id"])
-
-
 def daily_service_costs(items: DataFrame, config: ReportConfig = DEFAULT_CONFIG, deduplicated: bool = False) -> DataFrame:
     """Daily cost per account and service as billed, without relabelling."""
     rows = exclude_record_types(items, config).select(
@@ -176,7 +166,6 @@ __all__ = [
     "LINE_ITEM_COLUMNS",
     "categorize_usage",
     "conform_costs",
-    "countable_items",
     "daily_costs",
     "daily_service_costs",
     "daily_usage_costs",

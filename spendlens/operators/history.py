@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.config import DEFAULT_CONFIG, ReportConfig
+from spendlens.config import DEFAULT_CONFIG, ReportConfig, scheduled_run_time
 from spendlens.schemas import HISTORY, STORED_MONEY
 
 HISTORY_COLUMNS = tuple(field.name for field in HISTORY.fields)
@@ -38,27 +38,34 @@ def stored_cost(cost: Column) -> Column:
 def history_rows(
     costs: DataFrame,
     report_date: dt.date,
-    now: dt.datetime,
+    now: dt.datetime | None,
     config: ReportConfig = DEFAULT_CONFIG,
     last: dt.date | None = None,
 ) -> DataFrame:
-    """The history slice of T (or of every day ``T..last``): all daily cost rows of the day, lump services in."""
-    expires = epoch_seconds(now) + config.history_retention_days * SECONDS_PER_DAY
+    """The history slice of T (or of every day ``T..last``): all daily cost rows of the day, lump services in.
+
+    Without ``now``, each day's rows carry the time of that day's scheduled run.
+    """
+    if now is None:
+        lag = epoch_seconds(scheduled_run_time(dt.date(1970, 1, 1), config))
+        written = F.unix_date("date") * F.lit(SECONDS_PER_DAY).cast("bigint") + F.lit(lag)
+    else:
+        written = F.lit(epoch_seconds(now)).cast("bigint")
     return costs.where(F.col("date").between(F.lit(report_date), F.lit(last or report_date))).select(
         "account_id",
         history_key(F.col("date"), F.col("service")).alias("history_key"),
         "date",
         "service",
         stored_cost(F.col("cost")).alias("cost"),
-        F.lit(now).cast("timestamp").alias("ingested_at"),
-        F.lit(expires).cast("bigint").alias("expires_at"),
+        (F.timestamp_seconds(written) if now is None else F.lit(now).cast("timestamp")).alias("ingested_at"),
+        (written + F.lit(config.history_retention_days * SECONDS_PER_DAY)).alias("expires_at"),
     )
 
 
 def merge_history(store: DataFrame, new: DataFrame) -> DataFrame:
     """The store after writing ``new``: items with a key in ``new`` are replaced, all others kept."""
     kept = store.join(new.select(*HISTORY_KEY), list(HISTORY_KEY), "left_anti")
-    return kept.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
+    return kept.unionByName(new.select(*HISTORY_COLUMNS), allowMissingColumns=True)
 
 
 def live_history(history: DataFrame, now: dt.datetime) -> DataFrame:

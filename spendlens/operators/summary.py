@@ -216,28 +216,31 @@ def account_summary(kept: DataFrame, active: DataFrame, first: dt.date, last: dt
     )
 
 
-def account_rank_column() -> F.Column:
-    """Rank of an account on its report day: cost on T descending, then account id.
+def with_account_rank(accounts: DataFrame) -> DataFrame:
+    """Accounts with ``account_rank`` on their report day: cost on T descending, then account id.
 
-    The window spans one report day's accounts, a dimension-sized set (one row
-    per account), never fact rows.
+    Costs are cut into narrow ranges by their logarithm, and accounts without
+    cost by the start of their id. An account's rank is its place in its range
+    after all accounts of higher ranges, so no task sorts a whole day. Only the
+    ranges' counts are summed per day. ``accounts`` is read twice.
     """
-    order = Window.partitionBy("report_date").orderBy(F.col("day_cost").desc(), F.col("account_id").asc())
-    return F.row_number().over(order)
+    cost = F.col("day_cost").cast("double")
+    steps = F.floor(8 * F.log2(F.abs(cost))).cast("int")
+    above = F.when(cost > 0, F.lit(1000) - steps).when(cost < 0, F.lit(3000) + steps).otherwise(F.lit(2000))
+    keys = ["report_date", "_range", "_start"]
+    ranged = accounts.withColumn("_range", above).withColumn("_start", F.when(cost == 0, F.substring("account_id", 1, 4)).otherwise(""))
+    earlier = Window.partitionBy("report_date").orderBy("_range", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_count"))
+    counts = counts.select(*keys, F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before"))
+    order = Window.partitionBy(*keys).orderBy(F.col("day_cost").desc(), F.col("account_id").asc())
+    ranked = ranged.join(counts, keys).withColumn("account_rank", (F.col("_before") + F.row_number().over(order)).cast("int"))
+    return ranked.drop("_range", "_start", "_before")
 
 
 def rank_accounts(summaries: DataFrame) -> DataFrame:
     """Active accounts with ``account_rank`` by cost on T."""
-    return summaries.select(
-        "report_date",
-        "account_id",
-        "account_name",
-        "day_cost",
-        "prev_cost",
-        "avg_30d",
-        "avg_90d",
-        account_rank_column().alias("account_rank"),
-    )
+    columns = ["report_date", "account_id", "account_name", "day_cost", "prev_cost", "avg_30d", "avg_90d"]
+    return with_account_rank(summaries.select(*columns)).select(*columns, "account_rank")
 
 
 def org_totals(summaries: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:

@@ -19,22 +19,22 @@ import os
 import time
 import traceback
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT_CONFIG, ReportConfig, resolve_now, resolve_report_date
+from spendlens.functions.money import exact_sum
 from spendlens.operators import history as hist
 from spendlens.operators.audit import resume_missing_report_days
-from spendlens.operators.costs import daily_costs, in_days
-from spendlens.operators.insights import insight_count_by_account, insight_feed
-from spendlens.operators.summary import account_rank_column, report_days
-from spendlens.operators.windows import backfill_summaries
-from spendlens.plans.ingest import ingest, read_clean
-from spendlens.plans.report import ReportRun, materialize
+from spendlens.operators.costs import daily_costs, empty_costs, in_days
+from spendlens.operators.insights import insight_count_by_account
+from spendlens.operators.summary import report_days, with_account_rank
+from spendlens.plans.ingest import clean_table, ingest_new_files, read_clean
+from spendlens.plans.report import ReportRun
 from spendlens.session import scratch_path
 from spendlens.sources.pages import active_accounts
-from spendlens.sources.store import HistoryStore, RunLog, read_dataset, write_day, write_days
-from spendlens.sources.tables import read_table
+from spendlens.sources.store import HistoryStore, RunLog, days_of, read_dataset, staged, write_day, write_days
+from spendlens.sources.tables import read_table, table_path
 
 REPORT_TABLES = (
     "drop_idle_services",
@@ -88,7 +88,7 @@ def write_report_tables(run: ReportRun, warehouse: Warehouse) -> DataFrame:
     re-reads a small table rather than raw line items. The kept service
     summary is written first; the outputs built on it then read its stored
     rows of the run's days rather than aggregating the lookback window again.
-    A range of days is written with one job per dataset.
+    The report header ``org_headline`` is stored with them but not counted. A range of days is written with one job per dataset.
     """
     in_run = F.col("report_date").between(F.lit(run.report_date), F.lit(run.last_date))
 
@@ -104,6 +104,7 @@ def write_report_tables(run: ReportRun, warehouse: Warehouse) -> DataFrame:
     for table, df in tables.items():
         if table != SUMMARY_TABLE:
             write(table, df)
+    write("org_headline", run.with_summary(stored_summary).org_headline)
     days = report_days(run.spark, run.report_date, run.last_date)
     counts = []
     for table, df in tables.items():
@@ -122,66 +123,36 @@ def upsert_history(warehouse: Warehouse, new: DataFrame) -> None:
     """Merge history slices into the store; an empty slice writes nothing.
 
     A slice's keys all lie in its day's partition, so only the partitions of
-    the slice days are read (pruned by a semi-join on the partition column),
-    merged and rewritten. Slices of different days share no key, so merging
-    several days at once equals upserting them one after another.
+    the slice days are read, merged and rewritten. Slices of different days
+    share no key, so merging several days at once equals upserting them one
+    after another.
     """
-    new = new.cache()
-    try:
-        if new.isEmpty():
-            return
-        store = warehouse.history.read().join(new.select("date").distinct(), "date", "left_semi")
-        merged = hist.merge_history(store, new)
-        warehouse.history.replace_days(merged, new.select("date"), may_empty=False)
-    finally:
-        new.unpersist()
+    with staged(new, "history-slice") as items:
+        days = days_of(items, "date")
+        if days:
+            warehouse.history.replace_days(hist.merge_history(warehouse.history.read_days(days), items), days)
 
 
 def expire_history(warehouse: Warehouse, now: dt.datetime) -> None:
     """Rewrite the partitions that hold expired items, without them."""
-    store = warehouse.history.read()
-    expired_days = hist.expired_items(store, now).select("date").distinct()
-    touched = store.join(expired_days, "date", "left_semi")
-    warehouse.history.replace_days(hist.live_history(touched, now), expired_days)
+    days = days_of(hist.expired_items(warehouse.history.read(), now), "date")
+    if days:
+        warehouse.history.replace_days(hist.live_history(warehouse.history.read_days(days), now), days)
 
 
 def _rollup_with_ranks(warehouse: Warehouse, run: ReportRun) -> DataFrame:
+    """The stored rollup with account ranks and insight counts; it reads only stored reports."""
     in_run = F.col("report_date").between(F.lit(run.report_date), F.lit(run.last_date))
     rollup = warehouse.read_report("account_rollup", run.account_rollup.schema).where(in_run)
     feed = warehouse.read_report("insight_feed", run.insight_feed.schema).where(in_run)
-    counts = insight_count_by_account(feed)
-    accounts = rollup.where(~F.col("is_total")).join(counts, ["report_date", "account_id"], "left").select(
-        "report_date",
-        "is_total",
-        "account_id",
-        "account_name",
-        account_rank_column().alias("account_rank"),
-        "day_cost",
-        "prev_cost",
-        "avg_30d",
-        "avg_90d",
-        "dod_pct",
-        F.coalesce(F.col("insight_count"), F.lit(0)).cast("int").alias("insight_count"),
-    )
-    total = rollup.where(F.col("is_total")).select(
-        "report_date",
-        "is_total",
-        "account_id",
-        "account_name",
-        F.lit(None).cast("int").alias("account_rank"),
-        "day_cost",
-        "prev_cost",
-        "avg_30d",
-        "avg_90d",
-        "dod_pct",
-        F.lit(None).cast("int").alias("insight_count"),
-    )
-    rows = accounts.unionByName(total)
-    all_insights = F.sum(F.when(~F.col("is_total"), F.col("insight_count"))).over(Window.partitionBy("report_date"))
-    return rows.withColumn(
-        "insight_count",
-        F.when(F.col("is_total"), F.coalesce(all_insights, F.lit(0))).otherwise(F.col("insight_count")).cast("int"),
-    )
+    measures = ["report_date", "is_total", "account_id", "account_name", "account_rank", "day_cost", "prev_cost", "avg_30d", "avg_90d", "dod_pct"]
+    insights = F.coalesce(F.col("insight_count"), F.lit(0)).cast("int").alias("insight_count")
+    accounts = with_account_rank(rollup.where(~F.col("is_total")))
+    accounts = accounts.join(insight_count_by_account(feed), ["report_date", "account_id"], "left").select(*measures, insights)
+    # Only listed accounts have insights, so the day's total is that of its feed.
+    per_day = feed.groupBy("report_date").agg(F.count(F.lit(1)).alias("insight_count"))
+    total = rollup.where(F.col("is_total")).withColumn("account_rank", F.lit(None).cast("int"))
+    return accounts.unionByName(total.join(per_day, "report_date", "left").select(*measures, insights))
 
 
 def run_report_day(run: ReportRun, warehouse: Warehouse, trigger: str = "manual", run_id: int | None = None) -> DataFrame:
@@ -236,8 +207,9 @@ def daily_cost_report(
         resolve_now(now, day),
         config,
         deduplicated=deduplicated,
-    ).materialized()
-    return run_report_day(run, warehouse)
+    )
+    with run.stored() as stored:
+        return run_report_day(stored, warehouse)
 
 
 def daily_cost_report_from_clean_table(
@@ -248,18 +220,17 @@ def daily_cost_report_from_clean_table(
     warehouse_dir: str | None = None,
     config: ReportConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Load the line items of ``data_dir`` into the warehouse's clean table, then run the day from it.
+    """Load the new line-item files of ``data_dir`` into the warehouse's clean table, then run the day from it.
 
-    The load merges new charges into the day-partitioned clean table (unusable
+    The load appends new charges into the day-partitioned clean table (unusable
     rows go to the quarantine), so charges are de-duplicated once per load
     instead of once per report. The report then prunes the clean table to its
     lookback days and aggregates without a de-duplication shuffle.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    clean_root = os.path.join(warehouse.root, "line_items")
-    ingest(spark, read_table(spark, data_dir, "line_items"), clean_root, os.path.join(warehouse.root, "quarantine"))
+    ingest_new_files(spark, table_path(data_dir, "line_items"), warehouse.root)
     return daily_cost_report(
-        spark, data_dir, report_date, now, warehouse.root, config, clean_line_items=clean_root
+        spark, data_dir, report_date, now, warehouse.root, config, clean_line_items=clean_table(warehouse.root)
     )
 
 
@@ -278,10 +249,11 @@ def daily_cost_report_from_pages(
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     costs = daily_costs_from_pages(read_table(spark, data_dir, "cost_pages"), read_table(spark, data_dir, "usage_pages"))
     first = day - dt.timedelta(days=config.lookback_days - 1)
-    window = in_days(costs, first, day).select("date", "account_id", "service", "cost")
+    # An account can be billed by several organizations on one day.
+    window = in_days(costs, first, day).groupBy("date", "account_id", "service").agg(exact_sum("cost").alias("cost"))
     active = active_accounts(read_table(spark, data_dir, "account_pages"))
-    run = ReportRun(window, active, day, resolve_now(now, day), config).materialized()
-    return run_report_day(run, warehouse)
+    with ReportRun(window, active, day, resolve_now(now, day), config).stored() as run:
+        return run_report_day(run, warehouse)
 
 
 def write_report_tables_job(
@@ -296,8 +268,9 @@ def write_report_tables_job(
     warehouse = Warehouse(spark, output_dir or scratch_path(spark, "reports"))
     run = ReportRun.from_line_items(
         read_table(spark, data_dir, "line_items"), read_table(spark, data_dir, "account_pages"), day, None, config
-    ).materialized()
-    return materialize(write_report_tables(run, warehouse), "report-counts")
+    )
+    with run.stored() as stored:
+        return write_report_tables(stored, warehouse)
 
 
 def upsert_history_job(
@@ -353,30 +326,34 @@ def backfill_reports(
     now: dt.datetime | str | None = None,
     warehouse_dir: str | None = None,
     config: ReportConfig = DEFAULT_CONFIG,
-    chunk_days: int = 31,
+    chunk_days: int = 7,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Run the daily report for every day ``first..last`` that lacks a successful run.
 
-    Daily costs of the whole range (plus the 94 days before ``first``) are
-    built once and stored. The missing days are then processed in date order,
-    in chunks of up to ``chunk_days`` consecutive days; each chunk computes
-    every report output for all its days in one plan per output, writes them
-    with one job per dataset, merges the chunk's history slices and logs each
-    day. A restart resumes at the first day without a logged success. Returns
-    the insight feed of all days in the range.
+    ``days`` names other days of the range by their ``report_date``, such as
+    those that ``resume_missing_report_days`` lists; by default the warehouse's
+    own log decides. They are processed in date order, in chunks of up to
+    ``chunk_days`` consecutive days. A chunk computes every report output for
+    all its days in one plan per output, writes them with one job per dataset,
+    merges its history slices and logs its days. A restart resumes after the
+    last finished chunk. Without ``now``, each day's history is written as at
+    its scheduled run. Returns the stored insight feed of all days in the range.
     """
     first_day, last_day = resolve_report_date(first), resolve_report_date(last)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    span_first = first_day - dt.timedelta(days=config.lookback_days - 1)
-    items = in_days(read_table(spark, data_dir, "line_items"), span_first, last_day, "usage_date")
-    costs = materialize(daily_costs(items, config), "backfill-costs")
-    active = materialize(active_accounts(read_table(spark, data_dir, "account_pages")), "active-accounts")
-    missing = resume_missing_report_days(warehouse.run_log.read(), first_day, last_day)
-    days = [row[0] for row in missing.orderBy("report_date").select("report_date").collect()]
-    clock = resolve_now(now) if now is not None else None
-    for chunk_first, chunk_last in contiguous_chunks(days, chunk_days):
-        run = ReportRun(costs, active, chunk_first, clock, config, last_date=chunk_last)
-        run_report_day(run, warehouse, trigger="backfill")
-    summaries = backfill_summaries(costs, active, first_day, last_day, config)
-    return insight_feed(summaries, config)
-
+    if days is None:
+        days = resume_missing_report_days(warehouse.run_log.read(), first_day, last_day)
+    wanted = days_of(days.where(F.col("report_date").between(F.lit(first_day), F.lit(last_day))), "report_date")
+    active = active_accounts(read_table(spark, data_dir, "account_pages"))
+    if wanted:
+        items = in_days(
+            read_table(spark, data_dir, "line_items"), wanted[0] - dt.timedelta(days=config.lookback_days - 1), wanted[-1], "usage_date"
+        )
+        clock = resolve_now(now) if now is not None else None
+        with ReportRun(daily_costs(items, config), active, wanted[0], clock, config, wanted[-1]).stored() as whole:
+            for chunk_first, chunk_last in contiguous_chunks(wanted, chunk_days):
+                run = ReportRun(whole.costs, whole.active, chunk_first, clock, config, chunk_last)
+                run_report_day(run, warehouse, trigger="backfill")
+    schema = ReportRun(empty_costs(spark), active, first_day).insight_feed.schema
+    return warehouse.read_report("insight_feed", schema).where(F.col("report_date").between(F.lit(first_day), F.lit(last_day)))

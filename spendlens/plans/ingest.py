@@ -2,8 +2,8 @@
 
 Rows whose account id is not exactly 12 ASCII digits or whose currency is not
 exactly ``USD`` are quarantined with a reason; all others are kept unchanged,
-one row per charge id. Loading is a merge into the touched day partitions, so
-loading the same files again adds no rows. Amount, usage type and record type
+one row per charge id. A load appends only charges that the table lacks, so
+loading the same files again writes nothing. Amount, usage type and record type
 may be null and are kept.
 
 Downstream reports can read the clean table with ``deduplicated=True`` and
@@ -22,11 +22,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spendlens.operators.costs import LINE_ITEM_COLUMNS
 from spendlens.schemas import LINE_ITEMS
 from spendlens.session import scratch_path
-from spendlens.sources.store import dataset_exists, stage
-from spendlens.sources.tables import read_table
+from spendlens.sources.store import append_new, dataset_exists
+from spendlens.sources.tables import table_path
 
 # Account ids are exactly twelve ASCII digits; leading zeros are significant.
-ACCOUNT_ID_PATTERN = "^[0-9]{12}$"
+ACCOUNT_ID_PATTERN = r"\A[0-9]{12}\z"
 ACCEPTED_CURRENCY = "USD"
 PARTITION = "usage_date"
 
@@ -43,55 +43,46 @@ def reject_reason(account_id: Column | None = None, currency: Column | None = No
 
 
 def split_line_items(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows (unchanged columns, one per charge) and rejected rows with ``reject_reason``."""
+    """Accepted rows with unchanged columns, and rejected rows with ``reject_reason``."""
     classified = raw.withColumn("reject_reason", reject_reason())
-    accepted = classified.where(F.col("reject_reason").isNull()).select(*LINE_ITEM_COLUMNS).dropDuplicates(["line_item_id"])
-    rejected = classified.where(F.col("reject_reason").isNotNull())
-    return accepted, rejected
+    accepted = classified.where(F.col("reject_reason").isNull()).select(*LINE_ITEM_COLUMNS)
+    return accepted, classified.where(F.col("reject_reason").isNotNull())
 
 
-def load_days(raw: DataFrame, rejected: bool) -> DataFrame:
-    """Usage days of the accepted (or rejected) rows of a load.
-
-    Copies of a charge share their day, so the days are read from the rows
-    before de-duplication: a distinct over one column, combined on every
-    task, instead of a second shuffle of every charge id.
-    """
-    reason = reject_reason()
-    rows = raw.where(reason.isNotNull() if rejected else reason.isNull())
-    return rows.select(PARTITION).distinct()
+def ingest(spark: SparkSession, raw: DataFrame, clean_root: str, quarantine_root: str) -> None:
+    """Add one load of raw line items to the clean table and the quarantine."""
+    accepted, rejected = split_line_items(raw)
+    append_new(spark, accepted, clean_root, PARTITION)
+    append_new(spark, rejected, quarantine_root, PARTITION)
 
 
-def merge_into(
-    spark: SparkSession, rows: DataFrame, root: str, key: str = "line_item_id", days: DataFrame | None = None
-) -> None:
-    """Merge rows into a day-partitioned table: only touched days are rewritten, each key once.
+def ingest_new_files(spark: SparkSession, source: str, root: str) -> None:
+    """Load the line-item files of ``source`` that ``root`` has not loaded yet.
 
-    Existing rows of the touched days (``days``, by default those of ``rows``)
-    are found with a semi-join on the partition column, which the planner
-    turns into partition pruning.
+    Loaded files are listed in ``root/loaded_files``. Files count by path and are
+    expected not to change once delivered. A load that fails before its end is
+    repeated as a whole the next time and adds only what is missing.
     """
-    if dataset_exists(spark, root):
-        existing = spark.read.schema(rows.schema).parquet(root)
-        touched = days if days is not None else rows.select(PARTITION).distinct()
-        merged = existing.join(touched, PARTITION, "left_semi").unionByName(rows).dropDuplicates([key])
-    else:
-        merged = rows
-    staged = stage(merged, "ingest")
-    staged.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        PARTITION
-    ).parquet(root)
+    log = os.path.join(root, "loaded_files")
+    files = set(spark.read.schema(LINE_ITEMS).parquet(source).inputFiles())
+    if dataset_exists(spark, log):
+        files -= {row[0] for row in spark.read.schema("file string").parquet(log).collect()}
+    if not files and dataset_exists(spark, clean_table(root)):
+        return
+    raw = spark.read.schema(LINE_ITEMS).parquet(*(sorted(files) or [source]))
+    ingest(spark, raw, clean_table(root), os.path.join(root, "quarantine"))
+    spark.createDataFrame([(file,) for file in sorted(files)], "file string").coalesce(1).write.mode("append").parquet(log)
 
 
-def ingest(spark: SparkSession, raw: DataFrame, clean_root: str, quarantine_root: str) -> None:
-    """Merge one load of raw line items into the clean table and the quarantine."""
-    accepted, rejected = split_line_items(raw)
-    merge_into(spark, accepted, clean_root, days=load_days(raw, rejected=False))
-    merge_into(spark, rejected.dropDuplicates(["line_item_id"]), quarantine_root, days=load_days(raw, rejected=True))
+def clean_table(root: str) -> str:
+    """Where a warehouse keeps its clean line items."""
+    return os.path.join(root, "line_items")
 
 
 def read_clean(spark: SparkSession, clean_root: str) -> DataFrame:
-    """The clean line-item table with its declared schema."""
+    """The clean line-item table with its declared schema (typed even when nothing was accepted)."""
+    if not dataset_exists(spark, clean_root):
+        return spark.createDataFrame([], LINE_ITEMS)
     return spark.read.schema(LINE_ITEMS).parquet(clean_root).select(*LINE_ITEMS.fieldNames())
 
 
@@ -104,9 +95,7 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
 
 
 def ingest_line_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Ingest the line items of ``data_dir`` into ``warehouse_dir`` and return the clean table."""
+    """Ingest the new line-item files of ``data_dir`` into ``warehouse_dir`` and return the clean table."""
     root = warehouse_dir or scratch_path(spark, "ingest")
-    clean_root = os.path.join(root, "line_items")
-    quarantine_root = os.path.join(root, "quarantine")
-    ingest(spark, read_table(spark, data_dir, "line_items"), clean_root, quarantine_root)
-    return read_clean(spark, clean_root)
+    ingest_new_files(spark, table_path(data_dir, "line_items"), root)
+    return read_clean(spark, clean_table(root))

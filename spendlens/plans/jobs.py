@@ -231,7 +231,7 @@ def account_digest(spark: SparkSession, data_dir: str, report_date: DateLike = N
 
 def account_documents(spark: SparkSession, data_dir: str, report_date: DateLike = None) -> DataFrame:
     """One chart document per active account."""
-    return report_run(spark, data_dir, report_date).account_documents
+    return report_run(spark, data_dir, report_date).computed_once().account_documents
 
 
 def insight_candidates(spark: SparkSession, data_dir: str, report_date: DateLike = None) -> DataFrame:
@@ -296,12 +296,6 @@ def history_rows(spark: SparkSession, data_dir: str, report_date: DateLike = Non
     return report_run(spark, data_dir, report_date, now).history_rows
 
 
-def expire_history(spark: SparkSession, data_dir: str, now: TimeLike = None, report_date: DateLike = None) -> DataFrame:
-    """The history store without expired items (clock: ``now``, else the scheduled run of the report day)."""
-    clock = resolve_now(now, resolve_report_date(report_date)) if now is not None or report_date is not None else resolve_now(None)
-    return hist.expire_history(read_table(spark, data_dir, "cost_history"), clock)
-
-
 def history_account_trend(spark: SparkSession, data_dir: str, now: TimeLike = None, report_date: DateLike = None) -> DataFrame:
     """Daily cost per account from the live history store."""
     clock = resolve_now(now, resolve_report_date(report_date)) if now is not None or report_date is not None else resolve_now(None)

@@ -2,19 +2,21 @@
 
 ``ReportRun`` wires the operators together lazily. Each output is a
 DataFrame over the same daily-cost input; nothing runs until an output is
-written or collected. For a full run that writes many outputs, ``materialize``
-stores the small daily-cost window once in the shared checkpoint folder so
-that each output re-reads a few columns instead of re-reading raw line items.
+written or collected. A full run that writes many outputs stores the small
+daily-cost window first (``stored``), so that each output re-reads a few columns
+instead of raw line items.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.config import DEFAULT_CONFIG, ReportConfig, resolve_now
+from spendlens.config import DEFAULT_CONFIG, ReportConfig
 from spendlens.operators import history as hist
 from spendlens.operators import insights as ins
 from spendlens.operators import outputs as out
@@ -22,20 +24,9 @@ from spendlens.operators import summary as summ
 from spendlens.operators import trends
 from spendlens.operators.costs import daily_costs, in_days, lookback_window
 from spendlens.operators.windows import backfill_summaries
-from spendlens.session import scratch_path
+from spendlens.session import checkpointed
 from spendlens.sources.pages import active_accounts
-
-
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor re-reads the stored files instead of
-    recomputing from raw input.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from spendlens.sources.store import staged
 
 
 class ReportRun:
@@ -62,7 +53,7 @@ class ReportRun:
         self.active = active
         self.report_date = report_date
         self.last_date = last_date or report_date
-        self.now = resolve_now(now, report_date)
+        self.now = now  # None: each day's history is written at its scheduled run
         self.config = config
         self._summary = summary
 
@@ -90,12 +81,17 @@ class ReportRun:
         costs = daily_costs(window, config, deduplicated=deduplicated)
         return cls(costs, active_accounts(account_pages), report_date, now, config)
 
-    def materialized(self) -> "ReportRun":
-        """The same run over stored copies of the daily costs and account list."""
+    @contextmanager
+    def stored(self) -> Iterator["ReportRun"]:
+        """The same run over stored copies of the daily costs and account list, deleted when the block ends."""
         first = self.report_date - dt.timedelta(days=self.config.lookback_days - 1)
-        costs = materialize(in_days(self.costs, first, self.last_date), "daily-costs")
-        active = materialize(self.active, "active-accounts")
-        return ReportRun(costs, active, self.report_date, self.now, self.config, self.last_date)
+        with staged(in_days(self.costs, first, self.last_date), "daily-costs") as costs:
+            with staged(self.active, "active-accounts") as active:
+                yield ReportRun(costs, active, self.report_date, self.now, self.config, self.last_date)
+
+    def computed_once(self) -> "ReportRun":
+        """The same run over checkpointed daily costs, for an output that uses them more than once."""
+        return ReportRun(checkpointed(self.costs), self.active, self.report_date, self.now, self.config, self.last_date)
 
     @property
     def spark(self) -> SparkSession:
@@ -136,13 +132,17 @@ class ReportRun:
     def org_totals(self) -> DataFrame:
         return summ.org_totals(self.account_summary, self.report_date, self.last_date)
 
+    @cached_property
+    def org_headline(self) -> DataFrame:
+        return summ.org_headline(self.org_totals)
+
     @cached_property
     def account_rollup(self) -> DataFrame:
         return summ.account_rollup(self.account_summary, self.report_date, self.last_date)
 
     @cached_property
     def ranked_accounts(self) -> DataFrame:
-        return summ.rank_accounts(self.account_summary)
+        return summ.rank_accounts(checkpointed(self.account_summary))
 
     @cached_property
     def insight_feed(self) -> DataFrame:

@@ -7,23 +7,28 @@ no rows is still written (as a typed, empty file), which both replaces an
 earlier run of that day and keeps the dataset readable.
 
 Merges that read and rewrite the same partition (history upserts) are first
-staged in a new folder under the shared checkpoint folder and then copied
-into place, because Spark cannot overwrite a path it is reading.
+staged in a new folder under the shared checkpoint folder, because Spark cannot
+overwrite a path it is reading. They name the touched days as literals, so only
+those partitions are read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spendlens.schemas import HISTORY, RUN_LOG
 from spendlens.session import scratch_path
 
 HISTORY_PARTITION = "date"
+# Files keep the run that delivered an item, to settle ties with later slices of the same write time.
+STORED_HISTORY = StructType([*HISTORY.fields, StructField("run_id", LongType())])
 
 
 def partition_path(root: str, column: str, value: dt.date) -> str:
@@ -31,14 +36,28 @@ def partition_path(root: str, column: str, value: dt.date) -> str:
     return os.path.join(root, f"{column}={value.isoformat()}")
 
 
+def _file_system(spark: SparkSession, root: str):
+    """The Hadoop path of a folder and the file system it lies on."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def dataset_exists(spark: SparkSession, root: str) -> bool:
     """Whether a dataset folder exists (on any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _file_system(spark, root)
     return fs.exists(path)
 
 
+def days_of(df: DataFrame, column: str) -> list[dt.date]:
+    """The distinct days of a date column, in order: one value per calendar day, however many rows."""
+    return sorted(row[0] for row in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+
+
+def in_partitions(df: DataFrame, column: str, days: list[dt.date]) -> DataFrame:
+    """Rows of the given date partitions. The days are literals, so other partitions are never listed for reading."""
+    return df.where(F.col(column).isin(days) if days else F.lit(False))
+
+
 def write_day(df: DataFrame, root: str, column: str, value: dt.date) -> None:
     """Replace partition ``column=value`` of the dataset at ``root`` with ``df`` (rows of that day).
 
@@ -72,9 +91,7 @@ def write_days(df: DataFrame, root: str, column: str, days: list[dt.date]) -> No
 
 def partition_files(spark: SparkSession, root: str, column: str, value: dt.date) -> frozenset[str] | None:
     """Names of the files in one date partition folder, or None when it does not exist."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(partition_path(root, column, value))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _file_system(spark, partition_path(root, column, value))
     if not fs.exists(path):
         return None
     return frozenset(status.getPath().getName() for status in fs.listStatus(path))
@@ -85,12 +102,41 @@ def read_dataset(spark: SparkSession, root: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.fieldNames())
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new staging folder and read it back, detaching it from its sources."""
+@contextmanager
+def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` written to a new folder under the shared checkpoint folder and read back, for the length of a block.
+
+    This cuts the lineage: a lost executor re-reads the stored files instead of
+    recomputing from raw input, and a dataset can be overwritten with rows
+    derived from it. The folder is deleted when the block ends.
+    """
     spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_path(spark, purpose)
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path, fs = _file_system(spark, folder)
+        fs.delete(path, True)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, root: str, partition: str, key: str = "line_item_id") -> list[dt.date]:
+    """Add the rows whose key the day-partitioned dataset does not hold yet; return the days of all ``rows``.
+
+    Only the files of those days are read, and only their keys. Files already
+    stored stay as they are, and a load that brings nothing new writes none.
+    Copies of a row within the load are added once. A repeated load after a
+    failure adds what is missing.
+    """
+    days = days_of(rows, partition)
+    new = rows.distinct()
+    if dataset_exists(spark, root):
+        known = in_partitions(spark.read.schema(rows.schema).parquet(root), partition, days).select(partition, key)
+        new = new.join(known, [partition, key], "left_anti").select(*rows.columns)
+    with staged(new, "new-rows") as fresh:
+        if not fresh.isEmpty():
+            fresh.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(root)
+    return days
 
 
 class HistoryStore:
@@ -104,7 +150,12 @@ class HistoryStore:
         return dataset_exists(self.spark, self.root)
 
     def read(self) -> DataFrame:
-        return read_dataset(self.spark, self.root, HISTORY).select(*HISTORY.fieldNames())
+        return self.read_days(None).select(*HISTORY.fieldNames())
+
+    def read_days(self, days: list[dt.date] | None) -> DataFrame:
+        """Items of the given cost days (all days for None) with ``run_id``, null unless a slice stream wrote them."""
+        stored = read_dataset(self.spark, self.root, STORED_HISTORY)
+        return stored if days is None else in_partitions(stored, HISTORY_PARTITION, days)
 
     def seed(self, items: DataFrame) -> None:
         """Create the store from an export of items (one write, partitioned by day)."""
@@ -112,30 +163,21 @@ class HistoryStore:
             HISTORY_PARTITION
         ).parquet(self.root)
 
-    def replace_days(self, merged: DataFrame, days: DataFrame, may_empty: bool = True) -> None:
+    def replace_days(self, merged: DataFrame, days: list[dt.date]) -> None:
         """Write the merged items of the touched days back in place of those day partitions.
 
         The merge is staged first (Spark cannot overwrite what it reads), then
         written with one dynamic partition overwrite, which replaces exactly
         the days present in the data. A touched day left with no items is
-        replaced by a typed, empty partition (``may_empty=False`` skips that
-        check for merges that never remove items). ``days`` holds the touched days.
+        replaced by a typed, empty partition.
         """
-        staged = stage(merged.select(*HISTORY.fieldNames()), "history-merge")
-        emptied = []
-        if may_empty:
-            # Decided before the overwrite: ``days`` may be derived from the files it replaces.
-            emptied = [
-                row[0]
-                for row in days.select(HISTORY_PARTITION).distinct().join(
-                    staged.select(HISTORY_PARTITION).distinct(), HISTORY_PARTITION, "left_anti"
-                ).collect()
-            ]
-        staged.hint("rebalance", HISTORY_PARTITION).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(HISTORY_PARTITION).parquet(self.root)
-        for day in emptied:
-            write_day(staged, self.root, HISTORY_PARTITION, day)
+        with staged(merged, "history-merge") as items:
+            filled = set(days_of(items, HISTORY_PARTITION))
+            items.hint("rebalance", HISTORY_PARTITION).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(HISTORY_PARTITION).parquet(self.root)
+            for day in sorted(set(days) - filled):
+                write_day(items, self.root, HISTORY_PARTITION, day)
 
 
 class RunLog:

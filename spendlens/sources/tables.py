@@ -19,14 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-class BillingTables:
-    """Lazy handles on the input tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in INPUT_TABLES:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+def stream_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` for a stream, which takes a pattern where the table is one file, not a folder of files."""
+    return table_path(data_dir, name) + "*"

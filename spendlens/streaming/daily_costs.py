@@ -1,14 +1,11 @@
 """Keep the daily fact table current from billing rows read as a stream.
 
-Rows are read in arrival order. Re-delivered charges repeat their row exactly
-(same ``loaded_at``), so de-duplication by charge id runs in Spark's state store
-with a watermark on ``loaded_at``; ids leave the state once the watermark has
-passed them. The sum per (day, account, service) is a streaming aggregation in
-update mode: each micro-batch emits the full new total of every key it
-touched, and the sink replaces those keys in the stored fact table. Replaying a
-batch after a failure writes the same totals again, so restarts never double
-count. Late rows (any usage day) update their day; nothing is dropped by
-usage day.
+Each batch appends the charges that the stored charge table does not hold yet,
+then the batch's usage days are summed again from all their stored charges and
+replace those days of the fact table. Charges are recognised by id in the
+stored days themselves, not in the stream's memory, so a charge counts once
+however late it arrives or is delivered again. Both steps give the same tables
+when a batch is repeated after a failure.
 """
 
 from __future__ import annotations
@@ -25,80 +22,61 @@ from spendlens.functions.money import exact_sum
 from spendlens.operators.costs import exclude_record_types
 from spendlens.schemas import DAILY_COSTS, LINE_ITEMS
 from spendlens.session import scratch_path
-from spendlens.sources.store import dataset_exists, stage
+from spendlens.sources.store import append_new, dataset_exists, in_partitions, staged
+from spendlens.sources.tables import stream_path
 
 KEYS = ["date", "account_id", "service"]
 
 
-def daily_cost_updates(stream: DataFrame, dedupe_horizon: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming totals per (day, account, service), each charge counted once."""
-    rows = exclude_record_types(stream, config).select(
-        "line_item_id",
-        F.col("usage_date").alias("date"),
-        "account_id",
-        relabelled_service().alias("service"),
-        "amount",
-        "loaded_at",
+def countable_charges(items: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The columns of line items that daily costs depend on."""
+    return exclude_record_types(items, config).select(
+        F.col("usage_date").alias("date"), "line_item_id", "account_id", relabelled_service().alias("service"), "amount"
     )
-    once = rows.withWatermark("loaded_at", dedupe_horizon).dropDuplicatesWithinWatermark(["line_item_id"])
-    return once.groupBy(*KEYS).agg(exact_sum("amount").alias("cost"))
 
 
-def upsert_costs(spark: SparkSession, updates: DataFrame, fact_root: str) -> None:
-    """Replace the updated keys in the day-partitioned fact table; other rows stay.
-
-    The batch's totals are staged once before the merge: the merge refers to
-    them three times, and each reference would otherwise re-run the batch's
-    stateful de-duplication and aggregation. A batch with no updates (one that
-    only advances the watermark) leaves the table as it is.
-    """
-    updates = stage(updates.select(*DAILY_COSTS.fieldNames()), "daily-costs-updates")
-    if updates.isEmpty():
-        return
-    if dataset_exists(spark, fact_root):
-        existing = spark.read.schema(DAILY_COSTS).parquet(fact_root)
-        touched = existing.join(updates.select("date").distinct(), "date", "left_semi")
-        merged = touched.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    staged = stage(merged, "daily-costs-merge")
-    staged.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "date"
-    ).parquet(fact_root)
+def add_charges(spark: SparkSession, items: DataFrame, charge_root: str, fact_root: str, config: ReportConfig = DEFAULT_CONFIG) -> None:
+    """Add one batch of line items to the stored charges and bring its days of the fact table up to date."""
+    with staged(countable_charges(items, config), "stream-batch") as charges:
+        days = append_new(spark, charges, charge_root, "date")
+        if days:
+            stored = in_partitions(spark.read.schema(charges.schema).parquet(charge_root), "date", days)
+            costs = stored.groupBy(*KEYS).agg(exact_sum("amount").alias("cost"))
+            costs.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "date"
+            ).parquet(fact_root)
 
 
 def start_daily_cost_stream(
     spark: SparkSession,
     source: str,
-    fact_root: str,
-    checkpoint: str,
-    dedupe_horizon: str = "45 days",
+    warehouse_dir: str,
     files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
     available_now: bool = True,
     config: ReportConfig = DEFAULT_CONFIG,
 ) -> StreamingQuery:
-    """Start the stream from a folder of line-item Parquet files into the fact table.
+    """Start the stream from a folder of line-item Parquet files into ``warehouse_dir``.
 
-    ``file_pattern`` limits the folder to matching file names; new files are
-    picked up in order of arrival.
+    The warehouse holds the fact table ``daily_costs``, the ``charges`` it is
+    summed from and the stream's checkpoint. New files are picked up in order
+    of arrival.
     """
     reader = spark.readStream.schema(LINE_ITEMS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    updates = daily_cost_updates(reader.parquet(source), dedupe_horizon, config)
+    charge_root, fact_root = os.path.join(warehouse_dir, "charges"), os.path.join(warehouse_dir, "daily_costs")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_costs(batch.sparkSession, batch, fact_root)
+        add_charges(batch.sparkSession, batch, charge_root, fact_root, config)
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    writer = reader.parquet(source).writeStream.option("checkpointLocation", os.path.join(warehouse_dir, "_checkpoint"))
+    writer = writer.foreachBatch(sink)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_fact_table(spark: SparkSession, fact_root: str) -> DataFrame:
+def read_fact_table(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The daily costs that a stream keeps in ``warehouse_dir``."""
+    fact_root = os.path.join(warehouse_dir, "daily_costs")
     if not dataset_exists(spark, fact_root):
         return spark.createDataFrame([], DAILY_COSTS)
     return spark.read.schema(DAILY_COSTS).parquet(fact_root).select(*DAILY_COSTS.fieldNames())
@@ -107,9 +85,5 @@ def read_fact_table(spark: SparkSession, fact_root: str) -> DataFrame:
 def stream_daily_costs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the line items of ``data_dir`` into a fact table and return it when caught up."""
     root = warehouse_dir or scratch_path(spark, "stream-daily-costs")
-    fact_root = os.path.join(root, "daily_costs")
-    query = start_daily_cost_stream(
-        spark, data_dir, fact_root, os.path.join(root, "_checkpoint"), file_pattern="line_items.parquet"
-    )
-    query.awaitTermination()
-    return read_fact_table(spark, fact_root)
+    start_daily_cost_stream(spark, stream_path(data_dir, "line_items"), root).awaitTermination()
+    return read_fact_table(spark, root)

@@ -4,7 +4,8 @@ import datetime as dt
 
 from builders import T, line_item, line_items_frame
 
-from spendlens.plans.ingest import ingest, read_clean, read_quarantine
+from spendlens.plans.ingest import clean_table, ingest, ingest_line_items, read_clean, read_quarantine
+from spendlens.sources.tables import read_table
 
 
 def test_quarantine_and_repeat_loads(spark, tmp_path):
@@ -18,6 +19,7 @@ def test_quarantine_and_repeat_loads(spark, tmp_path):
         line_item(5, T, "000000000003", "Compute", 1, currency="usd"),
         line_item(6, T, "000000000003", "Compute", 1, currency=None),
         line_item(7, T, "000000000003 ", "Compute", 1),
+        line_item(8, T, "000000000003\n", "Compute", 1),
     ]
     clean_root, quarantine_root = str(tmp_path / "clean"), str(tmp_path / "quarantine")
     for _ in range(2):
@@ -31,9 +33,32 @@ def test_quarantine_and_repeat_loads(spark, tmp_path):
         5: "currency is not USD",
         6: "currency is not USD",
         7: "account_id is not 12 digits",
+        8: "account_id is not 12 digits",
     }
 
 
+def _files(root):
+    return {str(path): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+
+
+def test_second_load_of_the_same_files_writes_nothing(spark, sf0001, tmp_path):
+    ingest_line_items(spark, sf0001, str(tmp_path))
+    before = _files(tmp_path)
+    ingest_line_items(spark, sf0001, str(tmp_path))
+    ingest(spark, read_table(spark, sf0001, "line_items"), clean_table(str(tmp_path)), str(tmp_path / "quarantine"))
+    assert _files(tmp_path) == before
+
+
+def test_one_day_load_leaves_other_files_unchanged(spark, tmp_path):
+    roots = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    days = [T - dt.timedelta(days=x) for x in range(3)]
+    ingest(spark, line_items_frame(spark, [line_item(x, day, "000000000001", "A", 1) for x, day in enumerate(days)]), *roots)
+    before = _files(tmp_path)
+    ingest(spark, line_items_frame(spark, [line_item(9, days[1], "000000000001", "A", 1)]), *roots)
+    after = _files(tmp_path)
+    assert before.items() <= after.items() and all(str(days[1]) in path for path in after.keys() - before.keys())
+
+
 def test_later_load_merges_into_touched_days_only(spark, tmp_path):
     clean_root, quarantine_root = str(tmp_path / "clean"), str(tmp_path / "quarantine")
     ingest(spark, line_items_frame(spark, [line_item(1, T, "000000000001", "A", 1)]), clean_root, quarantine_root)

@@ -1,14 +1,17 @@
 """Daily runs with writes: idempotent re-runs, untouched other days, backfills and restarts."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators.windows import backfill_summaries
 from spendlens.plans import daily_run
-from spendlens.plans.jobs import report_run
+from spendlens.plans.jobs import daily_costs_from_pages, org_headline, report_run, resume_missing_report_days
 from spendlens.plans.report import ReportRun
+from spendlens.session import ensure_checkpoint_dir
+from spendlens.sources.tables import read_table
 
 DAY = "2026-04-01"
 NOW = "2026-04-03T03:30:00+00:00"
@@ -79,10 +82,55 @@ def test_backfill_restarts_at_the_first_unfinished_day(spark, sf0001, tmp_path):
     assert _rows(full.where(F.col("report_date") == F.lit(dt.date(2026, 4, 1)))) == _rows(one_day)
 
 
-def test_page_run_reports_the_same_accounts(spark, sf001, tmp_path):
+def test_page_run_reports_the_amounts_of_its_pages(spark, sf001, tmp_path):
     pages = daily_run.daily_cost_report_from_pages(spark, sf001, DAY, NOW, warehouse_dir=str(tmp_path / "p"))
-    lines = daily_run.daily_cost_report(spark, sf001, DAY, NOW, warehouse_dir=str(tmp_path / "l"))
-    assert sorted(r["account_id"] or "" for r in pages.collect()) == sorted(r["account_id"] or "" for r in lines.collect())
+    costs = daily_costs_from_pages(spark, sf001).select("date", "account_id", "service", "cost")
+    expected = ReportRun(costs, report_run(spark, sf001, DAY).active, dt.date(2026, 4, 1)).account_rollup
+    measures = ["account_id", "day_cost", "prev_cost", "avg_30d", "avg_90d"]
+    key = lambda row: row[0] or ""
+    assert sorted(map(tuple, pages.select(*measures).collect()), key=key) == sorted(map(tuple, expected.select(*measures).collect()), key=key)
+
+
+def test_account_of_two_organizations_has_one_history_row(spark, sf0001, tmp_path):
+    # Each saved page is made to appear under a second organization too, so every cost is billed twice.
+    for table in ("account_pages", "cost_history"):
+        read_table(spark, sf0001, table).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for table in ("cost_pages", "usage_pages"):
+        pages = read_table(spark, sf0001, table)
+        other = pages.withColumn("payer_account_id", F.concat(F.lit("x"), "payer_account_id")).withColumn("fetch_id", F.col("fetch_id") + 1_000_000)
+        pages.unionByName(other).write.parquet(str(tmp_path / f"{table}.parquet"))
+    one = daily_run.daily_cost_report_from_pages(spark, sf0001, DAY, NOW, warehouse_dir=str(tmp_path / "one"))
+    two = daily_run.daily_cost_report_from_pages(spark, str(tmp_path), DAY, NOW, warehouse_dir=str(tmp_path / "two"))
+    assert {row.account_id: row.day_cost for row in two.collect()} == {row.account_id: 2 * row.day_cost for row in one.collect()}
+    keys = daily_run.Warehouse(spark, str(tmp_path / "two")).history.read().groupBy("account_id", "history_key").count()
+    assert keys.where("count > 1").count() == 0
+
+
+def test_stored_headline_equals_the_job(spark, sf0001, tmp_path):
+    expected = org_headline(spark, sf0001, DAY)
+    for _ in range(2):
+        daily_run.daily_cost_report(spark, sf0001, DAY, NOW, warehouse_dir=str(tmp_path))
+        assert _rows(daily_run.Warehouse(spark, str(tmp_path)).read_report("org_headline", expected.schema)) == _rows(expected)
+
+
+def test_backfill_of_listed_days_is_the_same_for_any_chunk(spark, sf0001, tmp_path):
+    listed = resume_missing_report_days(spark, sf0001, "2026-02-14", "2026-02-17")
+    assert listed.count() == 3
+    stores = []
+    for chunk in (1, 3):
+        root = str(tmp_path / str(chunk))
+        daily_run.backfill_reports(spark, sf0001, "2026-02-14", "2026-02-17", warehouse_dir=root, chunk_days=chunk, days=listed)
+        warehouse = daily_run.Warehouse(spark, root)
+        stores.append(sorted(map(str, warehouse.history.read().collect())))
+        assert sorted(row.report_date for row in warehouse.run_log.read().collect()) == sorted(row.report_date for row in listed.collect())
+    assert stores[0] == stores[1]
+
+
+def test_runs_leave_no_scratch_data(spark, sf0001, tmp_path):
+    scratch = ensure_checkpoint_dir(spark)
+    before = set(os.listdir(scratch))
+    daily_run.daily_cost_report(spark, sf0001, DAY, NOW, warehouse_dir=str(tmp_path / "wh"))
+    assert set(os.listdir(scratch)) == before
 
 
 @pytest.mark.parametrize("now", ["2026-04-03T03:30:00+00:00", "2027-06-01T00:00:00+00:00"])
