@@ -8,6 +8,7 @@ nothing (a negative total still passes).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -265,3 +266,36 @@ def insight_digest(ranked_accounts: DataFrame, feed: DataFrame, n: int = DEFAULT
             F.transform("hits", lambda h: h["message"]).alias("messages"),
         )
     )
+
+
+# Each alert threshold: the setting it stands for and the condition it takes part in.
+THRESHOLDS = {
+    "dod_pct": ("dod_min_pct", dod_condition),
+    "dod_usd": ("dod_min_usd", dod_condition),
+    "anomaly_ratio": ("anomaly_multiplier", anomaly_condition),
+    "anomaly_usd": ("anomaly_min_usd", anomaly_condition),
+    "appeared_usd": ("appeared_min_usd", appeared_condition),
+    "disappeared_usd": ("disappeared_min_daily_usd", disappeared_condition),
+}
+
+
+def threshold_hits(kept: DataFrame, factors: tuple[str, ...], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many insights each threshold would raise at its value times each factor, the others unchanged.
+
+    One pass over the summary tests every setting. Accounts are counted once
+    per setting over all report days.
+    """
+    settings, met = [], []
+    for name, (field, condition) in THRESHOLDS.items():
+        for factor in factors:
+            value = getattr(config, field) * Decimal(factor)
+            met.append(F.when(condition(replace(config, **{field: value})), F.lit(len(settings))))
+            settings.append((len(settings), name, value))
+    hits = insight_candidates(kept).select("account_id", F.explode(F.array_compact(F.array(*met))).alias("setting"))
+    per_account = hits.groupBy("setting", "account_id").agg(F.count(F.lit(1)).alias("hits"))
+    counts = per_account.groupBy("setting").agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("accounts"))
+    every = kept.sparkSession.createDataFrame(settings, "setting int, threshold string, value decimal(12,4)")
+    zero = F.lit(0).cast("bigint")
+    return every.join(counts, "setting", "left").select(
+        "threshold", "value", F.coalesce("hits", zero).alias("hits"), F.coalesce("accounts", zero).alias("accounts")
+    )

@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from spendlens.config import DEFAULT_CONFIG, ReportConfig, resolve_now, resolve_report_date
 from spendlens.functions.money import exact_sum
 from spendlens.operators import history as hist
-from spendlens.operators.audit import resume_missing_report_days
+from spendlens.operators.audit import resume_missing_report_days, stale_report_costs
 from spendlens.operators.costs import daily_costs, empty_costs, in_days
 from spendlens.operators.insights import insight_count_by_account
 from spendlens.operators.summary import report_days, with_account_rank
 from spendlens.plans.ingest import clean_table, ingest_new_files, read_clean
 from spendlens.plans.report import ReportRun
-from spendlens.session import scratch_path
+from spendlens.session import checkpointed, scratch_path
 from spendlens.sources.pages import active_accounts
 from spendlens.sources.store import HistoryStore, RunLog, days_of, read_dataset, staged, write_day, write_days
 from spendlens.sources.tables import read_table, table_path
@@ -357,3 +357,24 @@ def backfill_reports(
                 run_report_day(run, warehouse, trigger="backfill")
     schema = ReportRun(empty_costs(spark), active, first_day).insight_feed.schema
     return warehouse.read_report("insight_feed", schema).where(F.col("report_date").between(F.lit(first_day), F.lit(last_day)))
+
+
+def correct_stale_reports(
+    spark: SparkSession,
+    data_dir: str,
+    now: dt.datetime | str | None = None,
+    warehouse_dir: str | None = None,
+    config: ReportConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Run the report days again whose costs changed through charges loaded after their report; return the changes.
+
+    Runs count from the log in ``data_dir`` and from the warehouse's own, so a
+    second call without new charges finds nothing.
+    """
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    log = read_table(spark, data_dir, "run_log").unionByName(warehouse.run_log.read())
+    changes = checkpointed(stale_report_costs(read_table(spark, data_dir, "line_items"), log, config))
+    days = days_of(changes, "report_date")
+    if days:
+        backfill_reports(spark, data_dir, days[0], days[-1], now, warehouse.root, config, chunk_days=31, days=changes)
+    return changes

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.config import DEFAULT_CONFIG, ReportConfig, resolve_now, resolve_report_date
+from spendlens.operators import audit
 from spendlens.operators import costs as cst
 from spendlens.operators import history as hist
 from spendlens.operators import insights as ins
@@ -359,3 +360,25 @@ def backfill_summaries(spark: SparkSession, data_dir: str, first: DateLike, last
     items = cst.in_days(read_table(spark, data_dir, "line_items"), span_first, last_day, "usage_date")
     active = pg.active_accounts(read_table(spark, data_dir, "account_pages"))
     return summaries(cst.daily_costs(items), active, first_day, last_day)
+
+
+def tune_insight_thresholds(
+    spark: SparkSession, data_dir: str, first: DateLike, last: DateLike, factors: tuple[str, ...] = ("0.5", "1", "2", "4")
+) -> DataFrame:
+    """Insights that each alert threshold would have raised over ``first..last`` at other settings."""
+    return ins.threshold_hits(backfill_summaries(spark, data_dir, first, last), factors)
+
+
+def run_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the daily runs with durations and each report day's latest status."""
+    return audit.run_log_report(read_table(spark, data_dir, "run_log"))
+
+
+def monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly bill by kind of charge."""
+    return audit.monthly_statement(read_table(spark, data_dir, "line_items"))
+
+
+def check_saved_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of the saved fetches and agreement of their usage breakdowns."""
+    return audit.check_saved_fetches(read_table(spark, data_dir, "cost_pages"), read_table(spark, data_dir, "usage_pages"))

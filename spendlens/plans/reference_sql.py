@@ -524,7 +524,48 @@ SELECT account_id, history_key, date, service, cost, ingested_at, expires_at FRO
 QUALIFY row_number() OVER (PARTITION BY account_id, history_key
                            ORDER BY ingested_at DESC, precedence DESC, run_id DESC NULLS LAST) = 1"""
 
+RUN_LOG_REPORT_SQL = """SELECT run_id, report_date, trigger, status, started_at, finished_at,
+       (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS duration_s,
+       first_value(status) OVER (PARTITION BY report_date ORDER BY started_at DESC, run_id DESC) AS latest_status,
+       report_url, error
+FROM run_log"""
+
+MONTHLY_STATEMENT_SQL = f"""WITH charges AS (
+  SELECT *, CASE WHEN record_type IN ('Tax', 'Refund', 'Credit') THEN lower(record_type)
+                 WHEN service IN {_LUMPS} THEN 'lump' ELSE 'everyday' END AS kind
+  FROM (SELECT DISTINCT * FROM line_items)),
+sums AS (
+  SELECT CAST(date_trunc('month', usage_date) AS DATE) AS month, payer_account_id, account_id, currency, kind, sum(amount) AS amount
+  FROM charges GROUP BY ALL)
+SELECT month, payer_account_id, account_id, currency,
+       {", ".join(f"CAST(coalesce(sum(amount) FILTER (WHERE kind = '{kind}'), 0) AS DECIMAL(24,10)) AS {name}" for kind, name in (
+           ("everyday", "everyday_cost"), ("lump", "lump_cost"), ("tax", "tax"), ("refund", "refund"), ("credit", "credit")))},
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(24,10)) AS total
+FROM sums GROUP BY ALL"""
+
+CHECK_SAVED_FETCHES_SQL = _with(
+    COST_ROWS_CTE + ", " + USAGE_ROWS_CTE + "," + ",".join(f"""
+{side}_state AS (
+  SELECT fetch_id, list(page_no ORDER BY page_no) = range(1, count(*) + 1) AND list(page_no) FILTER (WHERE ends) = [max(page_no)] AS complete
+  FROM (SELECT DISTINCT fetch_id, page_no, NextPageToken IS NULL AS ends FROM {side}_pages) GROUP BY fetch_id)""" for side in ("cost", "usage")) + """,
+fetch_days AS (
+  SELECT fetch_id, count(DISTINCT d.TimePeriod."Start") AS days
+  FROM (SELECT fetch_id, unnest(ResultsByTime) AS d FROM cost_pages) GROUP BY fetch_id),
+other AS (SELECT fetch_id, coalesce(sum(cost), 0) AS cost FROM cost_rows WHERE service = 'EC2 - Other' GROUP BY fetch_id),
+breakdown AS (SELECT fetch_id, CAST(coalesce(sum(cost), 0) AS DECIMAL(24,10)) AS cost FROM usage_rows GROUP BY fetch_id),
+fetches AS (SELECT fetch_id FROM cost_pages UNION SELECT fetch_id FROM usage_pages)""",
+    """SELECT fetch_id, coalesce(c.complete, false) AS cost_complete, coalesce(u.complete, false) AS usage_complete,
+       coalesce(days, 0) AS days, coalesce(c.complete AND u.complete AND days = 95, false) AS usable,
+       CAST(coalesce(o.cost, 0) AS DECIMAL(24,10)) AS ec2_other_cost, b.cost AS breakdown_cost,
+       CAST(b.cost - coalesce(o.cost, 0) AS DECIMAL(24,10)) AS gap
+FROM fetches LEFT JOIN cost_state c USING (fetch_id) LEFT JOIN usage_state u USING (fetch_id)
+LEFT JOIN fetch_days USING (fetch_id) LEFT JOIN other o USING (fetch_id) LEFT JOIN breakdown b USING (fetch_id)""",
+)
+
 _SQL_BY_QUERY = {
+    "run_log_report": RUN_LOG_REPORT_SQL,
+    "monthly_statement": MONTHLY_STATEMENT_SQL,
+    "check_saved_fetches": CHECK_SAVED_FETCHES_SQL,
     "daily_costs": DAILY_COSTS_SQL,
     "daily_service_costs": DAILY_SERVICE_COSTS_SQL,
     "daily_usage_costs": DAILY_USAGE_COSTS_SQL,

@@ -16,6 +16,9 @@ FIRST, LAST = "2026-03-26", "2026-04-01"
 RESUME_FIRST, RESUME_LAST = "2026-02-01", "2026-04-01"
 
 JOBS = {
+    "run_log_report": jobs.run_log_report,
+    "monthly_statement": jobs.monthly_statement,
+    "check_saved_fetches": jobs.check_saved_fetches,
     "daily_costs": jobs.daily_costs,
     "daily_service_costs": jobs.daily_service_costs,
     "daily_usage_costs": jobs.daily_usage_costs,

@@ -2,13 +2,24 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.config import ReportConfig
+from spendlens.operators.costs import daily_costs
+from spendlens.operators.insights import insight_feed
 from spendlens.operators.windows import backfill_summaries
 from spendlens.plans import daily_run
-from spendlens.plans.jobs import daily_costs_from_pages, org_headline, report_run, resume_missing_report_days
+from spendlens.plans.jobs import backfill_summaries as backfill_summaries_job
+from spendlens.plans.jobs import (
+    daily_costs_from_pages,
+    org_headline,
+    report_run,
+    resume_missing_report_days,
+    tune_insight_thresholds,
+)
 from spendlens.plans.report import ReportRun
 from spendlens.session import ensure_checkpoint_dir
 from spendlens.sources.tables import read_table
@@ -191,3 +202,33 @@ def test_clean_table_run_loads_then_reports_like_the_raw_path(spark, sf0001, tmp
     assert first == again == _rows(raw)
     clean = spark.read.parquet(root + "/line_items")
     assert clean.count() == clean.select("line_item_id").distinct().count()
+
+
+def test_stale_days_run_again_once(spark, sf0001, tmp_path):
+    now = "2026-06-01T00:00:00+00:00"
+    changes = daily_run.correct_stale_reports(spark, sf0001, now, str(tmp_path)).collect()
+    assert changes and all(row["diff"] == row.current_cost - row.reported_cost != 0 for row in changes)
+    # Recomputed for one day from the charges that its run could see.
+    day = changes[0].report_date
+    run = max((r for r in read_table(spark, sf0001, "run_log").collect() if r.report_date == day and r.status == "success"), key=lambda r: (r.started_at, r.run_id))
+    items = read_table(spark, sf0001, "line_items").where(F.col("usage_date") == F.lit(day))
+    seen = {(r.account_id, r.service): r.cost for r in daily_costs(items.where(F.col("loaded_at") <= F.lit(run.started_at))).collect()}
+    current = {(r.account_id, r.service): r.cost for r in daily_costs(items).collect()}
+    assert {(r.account_id, r.service): (r.reported_cost, r.current_cost) for r in changes if r.report_date == day} == {
+        key: (seen.get(key, 0), cost) for key, cost in current.items() if seen.get(key, 0) != cost
+    }
+    logged = {row.report_date for row in daily_run.Warehouse(spark, str(tmp_path)).run_log.read().collect()}
+    assert logged == {row.report_date for row in changes}
+    assert daily_run.correct_stale_reports(spark, sf0001, now, str(tmp_path)).count() == 0
+
+
+def test_thresholds_count_the_insights_of_each_setting(spark, sf0001):
+    rows = {(row.threshold, float(row.value)): row for row in tune_insight_thresholds(spark, sf0001, "2026-03-25", DAY).collect()}
+    kept = backfill_summaries_job(spark, sf0001, "2026-03-25", DAY)
+    assert len(rows) == 24
+    for name, value, rules, config in (
+        ("dod_usd", 5.0, ("dod_up", "dod_down"), ReportConfig()), ("anomaly_ratio", 4.0, ("anomaly",), ReportConfig(anomaly_multiplier=Decimal(4))),
+        ("disappeared_usd", 0.5, ("disappeared",), ReportConfig(disappeared_min_daily_usd=Decimal("0.5"))),
+    ):
+        hits = [row.account_id for row in insight_feed(kept, config).where(F.col("rule").isin(*rules)).collect()]
+        assert (rows[name, value].hits, rows[name, value].accounts) == (len(hits), len(set(hits)))
