@@ -19,7 +19,7 @@ from spendlens.llm.samples import labelled_sample
 from spendlens.llm.tables import read_table
 
 PROFILE = 300  # n-grams in a list; one that a language lacks counts as so many places
-SAMPLE_ROWS = 1_500  # of each language, to learn from
+SAMPLE_ROWS = 1_500  # of each language, about so many, to learn from
 UNDETERMINED = "und"
 BITS = 21  # of a character code, so that three fit into 64 bits
 
@@ -105,7 +105,7 @@ def is_held_out() -> Column:
 
 
 def fit_languages(documents: DataFrame) -> LanguageProfiles:
-    """Learn from up to SAMPLE_ROWS documents of each ``lang`` that are not held out."""
+    """Learn from about SAMPLE_ROWS documents of each ``lang`` that are not held out."""
     known = documents.where(~is_held_out()).select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(documents, known, SAMPLE_ROWS)
     return LanguageProfiles.fit(sample.column("text").to_pylist(), sample.column("label").to_pylist())

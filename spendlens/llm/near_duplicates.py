@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import LOWER, NOT_SPACE, mix, run_hashes, signed, slices, span_hashes, text_bytes, words
@@ -25,6 +25,7 @@ SIMILARITY_PERCENT = 75
 SKETCH = 32  # retained values
 LISTS = 12  # retained values that have an inverted list; 0.25**12 of similar pairs share none
 NEIGHBOURS = 16  # partners that a document is compared with on either side in each list
+CENTRES = 8  # of each component, met by documents outside it
 ESTIMATE = 0.4  # 4.5 standard deviations of the sketch estimate below the similarity asked for
 NO_VALUE = np.uint32(0xFFFFFFFF)
 
@@ -183,11 +184,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = best.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
     first = checkpointed(_confirm(first, sets, "full", np.uint64))
     reached = connected_components(first)
-    open_pairs = (
-        pairs.select("a", "b")
-        .join(reached.toDF("a", "left"), "a", "left").join(reached.toDF("b", "right"), "b", "left")
-        .where(F.coalesce("left", "a") != F.coalesce("right", "b")).select("a", "b")
-    )
+    found = pairs.select("a", "b").join(reached.toDF("a", "left"), "a", "left").join(reached.toDF("b", "right"), "b", "left")
+    found = checkpointed(found.where(F.coalesce("left", "a") != F.coalesce("right", "b")))
+    # A document outside a component also meets the members that most others are likest to.
+    order = Window.partitionBy("component").orderBy(F.desc("count"), "node")
+    centres = best.groupBy(F.col("partner").alias("node")).count().join(reached, "node").withColumn("place", F.row_number().over(order))
+    centres = centres.where(F.col("place") <= CENTRES).select("component", F.col("node").alias("centre"))
+    outside = found.select("a", F.col("right").alias("component")).union(found.select("b", "left")).distinct().join(centres, "component")
+    open_pairs = found.select("a", "b").union(outside.select(F.least("a", "centre"), F.greatest("a", "centre"))).distinct()
     likely = checkpointed(_confirm(open_pairs, sets, "rough", np.uint16))
     reached = connected_components(first.union(_confirm(likely, sets, "full", np.uint64)))
 

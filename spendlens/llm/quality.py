@@ -19,7 +19,7 @@ from spendlens.llm.tables import read_table
 
 BUCKET_BITS = 18
 DIMENSIONS = 8
-SAMPLE_ROWS = 3_000  # of each class, to learn from
+SAMPLE_ROWS = 3_000  # of each class, about so many, to learn from
 EPOCHS = 6
 RATE = 2.0
 THRESHOLD = 0.3
@@ -108,7 +108,7 @@ def is_held_out() -> Column:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> SubwordClassifier:
-    """Learn ``labels(doc_id, quality)`` from up to SAMPLE_ROWS documents of each class that are not held out."""
+    """Learn ``labels(doc_id, quality)`` from about SAMPLE_ROWS documents of each class that are not held out."""
     known = labels.where(~is_held_out() & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
     sample = labelled_sample(documents, known, SAMPLE_ROWS).combine_chunks()
     texts = sample.column("text")
