@@ -13,25 +13,35 @@ from spendlens.llm.arrays import SPACES, signed, span_hashes, text_bytes
 CACHE_WORDS = 1_000_000  # about 50 MB
 JOINED_WORDS = 500  # encoded in one call
 
-# With the usual word pattern of byte-level tokenizers, no token reaches from a visible character into the white space
-# after it, or from a letter into the punctuation after it. Texts may be cut there.
-VISIBLE = np.zeros(256, bool)
-VISIBLE[0x21:0x7F] = True
-LETTER = np.zeros(256, bool)
-LETTER[65:91] = LETTER[97:123] = True
-MARK = VISIBLE & ~LETTER
-MARK[48:58] = False
-LETTER_LEAD = np.zeros(256, bool)  # first bytes of two-byte characters, none of which is white space
-LETTER_LEAD[0xC3:0xE0] = True
-
-
-def word_bounds(data: np.ndarray, bounds: np.ndarray, marks: np.ndarray = MARK) -> np.ndarray:
+# Byte classes. With the usual word pattern of byte-level tokenizers, no token reaches from a visible character into the
+# white space after it, or from a letter into the punctuation after it. Texts may be cut there.
+SPACE, VISIBLE, LETTER, MARK = 1, 2, 4, 8
+LEAD, HIGH = 16, 32  # first bytes of two-byte characters, none of which is white space, and all bytes outside ASCII
+
+
+def byte_classes(whole: list[bytes]) -> np.ndarray:
+    """Each byte's classes; punctuation that follows a letter in a string of ``whole`` is no place to cut."""
+    classes = np.where(SPACES, SPACE, 0).astype(np.uint8)
+    classes[0x21:0x7F] |= VISIBLE | MARK
+    for first, last in ((48, 58), (65, 91), (97, 123)):
+        classes[first:last] &= ~np.uint8(MARK)
+    classes[65:91] |= LETTER
+    classes[97:123] |= LETTER
+    classes[0x80:] |= HIGH
+    classes[0xC3:0xE0] |= LEAD
+    for text in whole:
+        letters = np.frombuffer(text, np.uint8)
+        classes[letters[1:][(classes[letters[:-1]] & LETTER) > 0]] &= ~np.uint8(MARK)
+    return classes
+
+
+def word_bounds(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Where texts can be cut into pieces that are encoded alone, the texts' own bounds among them."""
-    before = np.zeros(len(data), bool)
-    before[1:] = VISIBLE[data[:-1]]
-    before[2:] |= (data[1:-1] >= 0x80) & LETTER_LEAD[data[:-2]]
-    cut = before & SPACES[data]
-    cut[1:] |= LETTER[data[:-1]] & marks[data[1:]]
+    classes = table[data]
+    before, own = classes[:-1], classes[1:]
+    cut = np.zeros(len(data), bool)
+    cut[1:] = ((own & SPACE) * (before & VISIBLE) | (own & MARK) * (before & LETTER)) > 0
+    cut[2:] |= ((own[1:] & SPACE) & ((before[1:] & HIGH) >> 5) & ((classes[:-2] & LEAD) >> 4)) > 0
     cut[bounds[:-1][bounds[:-1] < len(data)]] = True
     return np.append(np.flatnonzero(cut), len(data))
 
@@ -44,10 +54,7 @@ class WordEncoder:
         # A token of a byte-level vocabulary is written with one character for each byte.
         self.sizes = np.array([len(self.tokenizer.id_to_token(x) or "") for x in range(self.tokenizer.get_vocab_size())])
         # Special tokens stay whole.
-        self.marks = MARK.copy()
-        for token in self.tokenizer.get_added_tokens_decoder().values():
-            letters = np.frombuffer(token.content.encode(), np.uint8)
-            self.marks[letters[1:][LETTER[letters[:-1]]]] = False
+        self.classes = byte_classes([token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()])
         self._clear()
 
     def _clear(self) -> None:
@@ -58,9 +65,9 @@ class WordEncoder:
         """Encode new words. Those that start with a blank and end visibly are cut apart again after encoding many in one go."""
         if len(self.known) > CACHE_WORDS:
             self._clear()
-        visible = VISIBLE[data[ends - 1]] | ((ends - starts > 2) & LETTER_LEAD[data[ends - 2]])
-        order = np.argsort(~((data[starts] == 32) & visible), kind="stable")
-        joined = int(((data[starts] == 32) & visible).sum())
+        last, second = self.classes[data[ends - 1]], self.classes[data[ends - 2]]
+        whole = (data[starts] == 32) & (((last & VISIBLE) > 0) | ((ends - starts > 2) & ((second & LEAD) > 0)))
+        order, joined = np.argsort(~whole, kind="stable"), int(whole.sum())
         hashes, starts, ends, raw = hashes[order], starts[order], ends[order], data.tobytes()
         words = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
         texts = [b"".join(words[x : min(joined, x + JOINED_WORDS)]) for x in range(0, joined, JOINED_WORDS)] + words[joined:]
@@ -86,7 +93,7 @@ class WordEncoder:
         data, bounds = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        cuts = word_bounds(data, bounds, self.marks)
+        cuts = word_bounds(data, bounds, self.classes)
         distinct = pa.array(signed(span_hashes(data, cuts[:-1], cuts[1:]))).dictionary_encode()
         hashes = distinct.dictionary.to_numpy().view(np.uint64)
         order = np.argsort(hashes)
