@@ -184,13 +184,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = best.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
     first = checkpointed(_confirm(first, sets, "full", np.uint64))
     reached = connected_components(first)
-    found = pairs.select("a", "b").join(reached.toDF("a", "left"), "a", "left").join(reached.toDF("b", "right"), "b", "left")
+    found = pairs.join(reached.toDF("a", "left"), "a", "left").join(reached.toDF("b", "right"), "b", "left")
     found = checkpointed(found.where(F.coalesce("left", "a") != F.coalesce("right", "b")))
-    # A document outside a component also meets the members that most others are likest to.
+    # A document also meets the central members, likest to most others, of the component that it nearly belongs to.
     order = Window.partitionBy("component").orderBy(F.desc("count"), "node")
     centres = best.groupBy(F.col("partner").alias("node")).count().join(reached, "node").withColumn("place", F.row_number().over(order))
     centres = centres.where(F.col("place") <= CENTRES).select("component", F.col("node").alias("centre"))
-    outside = found.select("a", F.col("right").alias("component")).union(found.select("b", "left")).distinct().join(centres, "component")
+    outside = found.select("a", "estimate", F.col("right").alias("component")).union(found.select("b", "estimate", "left"))
+    outside = outside.where("component is not null").groupBy("a").agg(F.max(F.struct("estimate", "component"))["component"].alias("component"))
+    outside = outside.join(centres, "component")
     open_pairs = found.select("a", "b").union(outside.select(F.least("a", "centre"), F.greatest("a", "centre"))).distinct()
     likely = checkpointed(_confirm(open_pairs, sets, "rough", np.uint16))
     reached = connected_components(first.union(_confirm(likely, sets, "full", np.uint64)))
