@@ -3,7 +3,8 @@
 A document is the set of its distinct five-word shingles. Its sketch keeps the
 smallest shingle hashes. Inverted lists of the smallest retained values bring
 similar documents together, the sketch of two documents' union estimates their
-similarity, and the full sets confirm it.
+similarity, and the full sets confirm it. An exact search by the documents'
+rarest shingles then joins the components that the sketches left apart.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import LOWER, NOT_SPACE, mix, run_hashes, signed, slices, span_hashes, text_bytes, words
@@ -27,6 +29,11 @@ LISTS = 12  # retained values that have an inverted list; 0.25**12 of similar pa
 NEIGHBOURS = 16  # partners that a document is compared with on either side in each list
 ESTIMATE = 0.4  # 4.5 standard deviations of the sketch estimate below the similarity asked for
 NO_VALUE = np.uint32(0xFFFFFFFF)
+SAMPLE = 10_000  # documents, about so many, that tell common shingles from rare ones
+COMMON = 10  # documents of the sample that hold a common shingle
+SHORT = 64  # documents in a list whose pairs are written out
+BLOCK = 1024  # documents of a long list; every two blocks are compared in one place
+COLUMNS = 4096  # shingles counted at a time
 
 
 def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -43,17 +50,22 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield run_hashes(tokens[low:high], high - low) if high > low else np.zeros(0, np.uint64)
 
 
+def set_id(values: np.ndarray) -> int:
+    """One number for a whole set."""
+    return int(signed(np.bitwise_xor.reduce(mix(values), keepdims=True))[0]) if len(values) else 0
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             sizes, ids, sketches = [], [], []
             for values in shingle_sets(part):
                 sizes.append(len(values))
-                ids.append(int(np.bitwise_xor.reduce(mix(values)) + np.uint64(0) if len(values) else 0))
+                ids.append(set_id(values))
                 sketches.append(values[:SKETCH].tobytes())
             yield pa.record_batch(
                 [part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(signed(np.array(ids, np.uint64))), pa.array(sketches, pa.binary())],
+                 pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
                 ["doc_id", "n_shingles", "set_id", "sketch"],
             )
 
@@ -69,9 +81,9 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rings.append(np.roll(short, -start).tobytes())
                 sources.append(row)
             listed.append(values[:LISTS])
-        taken = batch.select(["doc_id", "n_shingles"]).take(pa.array(sources, pa.int64()))
+        taken = batch.select(["set_id", "n_shingles"]).take(pa.array(sources, pa.int64()))
         listed = signed(np.concatenate(listed)) if listed else np.zeros(0, np.int64)
-        yield pa.record_batch([pa.array(listed), pa.array(rings, pa.binary()), *taken.columns], ["value", "ring", "doc_id", "n_shingles"])
+        yield pa.record_batch([pa.array(listed), pa.array(rings, pa.binary()), *taken.columns], ["value", "ring", "set_id", "n_shingles"])
 
 
 def _matrix(rings: pa.Array) -> np.ndarray:
@@ -99,7 +111,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        new = (batch.column("value").to_numpy(), batch.column("doc_id").to_numpy(), batch.column("n_shingles").to_numpy(), _matrix(batch.column("ring")))
+        new = (batch.column("value").to_numpy(), batch.column("set_id").to_numpy(), batch.column("n_shingles").to_numpy(), _matrix(batch.column("ring")))
         kept = 0 if held is None else len(held[0])
         values, ids, sizes, sketches = new if held is None else [np.concatenate(x) for x in zip(held, new, strict=True)]
         for step in range(1, min(NEIGHBOURS, len(values) - 1) + 1):
@@ -119,12 +131,20 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's shingle hashes, and their first 16 bits."""
     for batch in batches:
         for part in slices(batch):
-            full, rough = [], []
+            ids, full, rough = [], [], []
             for values in shingle_sets(part):
+                ids.append(set_id(values))
                 full.append(values.tobytes())
                 rough.append((values >> np.uint64(48)).astype(np.uint16).tobytes())
-            columns = [part.column("doc_id").cast(pa.int64()), pa.array(full, pa.binary()), pa.array(rough, pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "full", "rough"])
+            columns = [pa.array(ids, pa.int64()), pa.array(full, pa.binary()), pa.array(rough, pa.binary())]
+            yield pa.record_batch(columns, ["set_id", "full", "rough"])
+
+
+def _sets_of(documents: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(set_id, full, rough)`` of the ``wanted(set_id)``, read from the first document of each."""
+    holders = checkpointed(classes.join(wanted, "set_id", "left_semi").select(F.col("first_id").alias("holder")).distinct())
+    texts = documents.join(small_side(holders, holders.count()), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+    return texts.mapInArrow(_full_sets, "set_id long, full binary, rough binary").dropDuplicates(["set_id"])
 
 
 def _similar(kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -144,11 +164,140 @@ def _similar(kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 def _confirm(pairs: DataFrame, sets: DataFrame, column: str, kind: type) -> DataFrame:
     """The pairs whose shingle sets in ``column`` are similar enough."""
-    sets = sets.select("doc_id", column)
+    sets = sets.select("set_id", column)
     joined = pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b")
     return joined.select("a", "b", "left_set", "right_set").mapInArrow(_similar(kind), "a long, b long")
 
 
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            yield pa.record_batch([pa.array(signed(np.concatenate(list(shingle_sets(part)))))], ["value"])
+
+
+def _rarest(common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each set's rarest shingles, so many that two similar sets have one of them in common."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = common.value
+        for batch in batches:
+            for part in slices(batch):
+                ids, sizes, taken = [], [], []
+                for values in shingle_sets(part):
+                    place = np.searchsorted(known[:-1], values)
+                    order = np.argsort(np.where(known[place] == values, counts[place], 0), kind="stable")
+                    needed = -(-SIMILARITY_PERCENT * len(values) // 100)
+                    taken.append(values[order[: len(values) - needed + 1]])
+                    ids.append(set_id(values))
+                    sizes.append(len(values))
+                ids, sizes = (np.repeat(np.array(x, np.int64), [len(x) for x in taken]) for x in (ids, sizes))
+                yield pa.record_batch([pa.array(signed(np.concatenate(taken))), pa.array(ids), pa.array(sizes)], ["value", "set_id", "n_shingles"])
+
+    return first
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values every two of the sets have in common, as a square matrix."""
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    again = np.concatenate([[False], values[1:] == values[:-1], [False]])
+    several = again[1:] | again[:-1]
+    columns, owners = np.cumsum(~again[:-1][several]) - 1, owners[several]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(columns[-1]) + 1 if len(columns) else 0, COLUMNS):
+        start, end = np.searchsorted(columns, [low, low + COLUMNS])
+        holds = np.zeros((len(sets), int(columns[end - 1]) + 1 - low), np.float32)
+        holds[owners[start:end], columns[start:end] - low] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of similar sets that stand in one list; the rows come sorted by list."""
+
+    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        components = rows.column("component").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("full")]
+        sizes, shared = np.array([len(x) for x in sets]), shared_counts(sets)
+        left, right = np.nonzero(100 * shared >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - shared))
+        ends = np.stack([components[left], components[right]])
+        ends = np.unique(ends[:, ends[0] < ends[1]], axis=1)
+        return pa.record_batch([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        keys = np.stack([rows.column(x).to_numpy() for x in ("value", "low", "high")])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            yield compared(rows.slice(start, end - start))
+        held = rows.slice(cuts[-1])
+    if held is not None:
+        yield compared(held)
+
+
+def _missing_links(documents: DataFrame, classes: DataFrame, reached: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between the components of all similar sets that ``reached(set_id, component)`` has apart.
+
+    Two similar sets share one of their rarest shingles, whatever order ranks
+    them. Only lists of such shingles that hold several components are
+    compared, each in full. Pairs of short lists must also share so many of the
+    rarest shingles that the others can make up the rest; long lists are
+    compared by pairs of blocks.
+    """
+    spark = documents.sparkSession
+    every = max(1, classes.count() // SAMPLE)
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    counts = sample.mapInArrow(_all_shingles, "value long").groupBy("value").count().where(F.col("count") >= COMMON).toArrow()
+    known = counts.column("value").to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    # The last entry stands for no shingle.
+    common = spark.sparkContext.broadcast((np.append(known[order], np.uint64(0)), np.append(counts.column("count").to_numpy()[order], 0)))
+
+    holders = classes.select(F.col("first_id").alias("holder")).distinct()
+    texts = documents.join(small_side(holders, classes.count()), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+    listed = texts.mapInArrow(_rarest(common), "value long, set_id long, n_shingles long")
+    listed = listed.join(small_side(reached, reached.count()), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    mixed = listed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = checkpointed(mixed.where("low < high").select("value"))
+    listed = checkpointed(listed.join(small_side(mixed, mixed.count()), "value", "left_semi").distinct())
+
+    sizes = checkpointed(listed.groupBy("value").agg(F.count("*").alias("size")).where(F.col("size") > SHORT))
+    long_lists = small_side(sizes, sizes.count())
+
+    short = listed.join(long_lists, "value", "left_anti")
+    left, right = (short.toDF("value", *(f"{side}_{x}" for x in ("id", "size", "component"))) for side in ("left", "right"))
+    pairs = left.join(right, "value").where("left_id < right_id and left_component != right_component")
+    pairs = pairs.groupBy(F.col("left_id").alias("a"), F.col("right_id").alias("b"), "left_size", "right_size").count()
+    # Shingles that two similar sets have in common, and those of a set after all but the last of its rarest.
+    shared = F.ceil((F.col("left_size") + F.col("right_size")) * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-6)
+    others = F.ceil(F.greatest("left_size", "right_size") * SIMILARITY_PERCENT / 100) - 1
+    pairs = checkpointed(pairs.where((shared <= F.least("left_size", "right_size")) & (F.col("count") >= shared - others)).select("a", "b"))
+
+    blocks = F.when(F.col("size") <= 2 * BLOCK, 1).otherwise(F.ceil(F.col("size") / BLOCK)).cast("int")
+    members = listed.join(long_lists, "value").withColumn("blocks", blocks)
+    wanted = members.select("set_id").union(pairs.select(F.explode(F.array("a", "b")))).distinct()
+    sets = checkpointed(_sets_of(documents, classes, wanted))
+    members = members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block != other")
+    members = members.select("set_id", "component", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    members = members.join(sets.drop("rough"), "set_id").repartition("value", "low", "high").sortWithinPartitions("value", "low", "high")
+    bridges = members.select("value", "low", "high", "component", "full").mapInArrow(_bridges, "a long, b long")
+
+    likely = checkpointed(_confirm(pairs, sets, "rough", np.uint16))
+    found = _confirm(likely, sets, "full", np.uint64)
+    found = found.join(reached.toDF("a", "left"), "a", "left").join(reached.toDF("b", "right"), "b", "left")
+    return bridges.union(found.select(F.coalesce("left", "a"), F.coalesce("right", "b")))
+
+
+def _first(column: str) -> Column:
+    """The smallest value; null comes before all others."""
+    return F.when(F.count(column) == F.count("*"), F.min(column))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``documents(doc_id, text)``.
 
@@ -156,26 +305,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     a component holds what links reach and is named by its smallest ``doc_id``,
     the one document to keep. Null texts and texts without words have no
     shingles and link with nothing. Letters differ in case only outside A-Z.
-
-    Documents with equal sets are linked first and only their smallest id goes
-    on. In an inverted list a document meets its NEIGHBOURS nearest rows on
-    either side, ordered by the rest of their sketches, so the work grows with
-    the number of documents even where thousands share a passage. Shorter
-    lists are compared in full.
+    A null ``doc_id`` counts as the smallest: rows without an id are kept, and
+    documents like them have a null ``component_id`` and are not.
+
+    Documents with equal sets are linked first and go on as one. In an inverted
+    list a set meets its NEIGHBOURS nearest rows on either side, ordered by the
+    rest of their sketches. That finds nearly all links with little work, even
+    where thousands share a passage; an exact search among what is still apart
+    finds the rest.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = checkpointed(documents.mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, sketch binary"))
     filled = signatures.where("n_shingles > 0")
-    classes = checkpointed(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")))
-    listed = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
-    postings = listed.mapInArrow(_postings, "value long, ring binary, doc_id long, n_shingles long")
-    ordered = postings.repartitionByRange("value", "ring", "doc_id").sortWithinPartitions("value", "ring", "doc_id")
+    classes = checkpointed(filled.groupBy("set_id", "n_shingles").agg(_first("doc_id").alias("first_id"), F.first("sketch").alias("sketch")))
+    postings = classes.mapInArrow(_postings, "value long, ring binary, set_id long, n_shingles long")
+    ordered = postings.repartitionByRange("value", "ring", "set_id").sortWithinPartitions("value", "ring", "set_id")
     pairs = ordered.mapInArrow(_neighbours, "a long, b long, estimate double")
     pairs = checkpointed(pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate")).where("a < b"))
-
-    members = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = documents.join(small_side(members, members.count()), "doc_id", "left_semi")
-    sets = checkpointed(sets.mapInArrow(_full_sets, "doc_id long, full binary, rough binary").dropDuplicates(["doc_id"]))
+    classes = classes.drop("sketch")
+    sets = checkpointed(_sets_of(documents, classes, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()))
 
     # Each document's likeliest partner first; then only pairs that could still join two components.
     ends = pairs.select("a", "b", "estimate").union(pairs.select("b", "a", "estimate")).toDF("node", "partner", "estimate")
@@ -189,14 +337,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .where(F.coalesce("left", "a") != F.coalesce("right", "b")).select("a", "b")
     )
     likely = checkpointed(_confirm(open_pairs, sets, "rough", np.uint16))
-    reached = connected_components(first.union(_confirm(likely, sets, "full", np.uint64)))
-
-    named = classes.drop("sketch").join(reached.toDF("first_id", "component"), "first_id", "left")
-    named = named.select("set_id", "n_shingles", F.coalesce("component", "first_id").alias("component"))
+    reached = connected_components(first.union(_confirm(likely, sets, "full", np.uint64))).toDF("set_id", "component")
+    bridged = connected_components(_missing_links(documents, classes, reached)).toDF("component", "whole")
+
+    named = classes.join(reached, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    named = named.join(bridged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
+    named = checkpointed(named.select("set_id", "n_shingles", "first_id", "component"))
+    names = checkpointed(named.groupBy("component").agg(_first("first_id").alias("component_id")))
+    named = named.drop("first_id").join(small_side(names, names.count()), "component")
     return (
         signatures.drop("sketch").join(named, ["set_id", "n_shingles"], "left")
-        .withColumn("component_id", F.coalesce("component", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+        .withColumn("component_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
 
 

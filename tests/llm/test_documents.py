@@ -46,6 +46,15 @@ def test_near_duplicates_are_the_components_of_similar_sets(make_documents, text
     assert sum(not row.kept for row in rows) > 20
 
 
+def test_near_duplicates_missed_by_the_sketches_are_found(make_documents, texts, monkeypatch):
+    documents = make_documents(texts)
+    expected = sorted(near_duplicates(documents).collect())
+    monkeypatch.setattr("spendlens.llm.near_duplicates.ESTIMATE", 2.0)  # no pair looks likely
+    monkeypatch.setattr("spendlens.llm.near_duplicates.SHORT", 4)
+    monkeypatch.setattr("spendlens.llm.near_duplicates.BLOCK", 2)
+    assert sorted(near_duplicates(documents).collect()) == expected
+
+
 def test_repeated_lines_stay_in_the_last_document_only(make_documents, texts):
     holders = defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\x0c\r"))
