@@ -26,23 +26,36 @@ THRESHOLD = 0.3
 REPEATED_WORD = 0  # bucket of every pair of equal neighbouring words
 
 
+def _within(edges: np.ndarray, count: int, length: int) -> np.ndarray:
+    """Starts of the runs of ``length`` bytes, out of ``count``, that no text edge cuts."""
+    whole = np.ones(count, bool)
+    for back in range(1, length):
+        cut = edges - back
+        whole[cut[(cut >= 0) & (cut < count)]] = False
+    return np.flatnonzero(whole)
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words, word repeats and runs of two and three bytes, and how many of them end before each byte.
 
-    Upper and lower case differ. The second array holds one entry per text and one more.
+    Upper and lower case differ. No feature reaches from one text into the next.
+    The second array holds one entry per text and one more.
     """
     data, bounds = text_bytes(texts)
     starts, ends, rows = words(data, bounds, NOT_SPACE)
     hashes = span_hashes(data, starts, ends)
     places = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-    again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+    repeated = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
+    repeated[rows[rows < len(hashes)]] = False
+    again = np.flatnonzero(repeated)
     wide = data.astype(np.uint32)
     pairs = (wide[:-1] << 8) | wide[1:]
     triples = (pairs[:-1] << 8) | wide[2:]
+    inner, inner_triples = (_within(bounds[1:-1], len(runs), length) for runs, length in ((pairs, 2), (triples, 3)))
     spread = lambda values, step: ((values * np.uint32(step)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int32)
     parts = [
         (places, starts), (np.full(len(again), REPEATED_WORD, np.int32), starts[again]),
-        (spread(pairs, 2654435761), np.arange(len(pairs))), (spread(triples, 2246822519), np.arange(len(triples))),
+        (spread(pairs[inner], 2654435761), inner), (spread(triples[inner_triples], 2246822519), inner_triples),
     ]
     return parts, bounds
 
