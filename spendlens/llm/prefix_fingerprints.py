@@ -3,7 +3,8 @@
 A text's characters are the coefficients of a polynomial whose partial sums
 are kept modulo two primes. Any two spans are then compared in constant time,
 and the longest common extension of two positions is found by binary search.
-A fingerprint keeps the sums at regular distances from both ends.
+A fingerprint keeps the sums at marks that the characters around them choose,
+so that equal passages have equal marks wherever they stand.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from spendlens.llm.tables import read_table, small_side
 
 PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1566083941)
-MARKS = 32  # at least so many distances from either end, for texts of that length
+MARKS = 32  # about so many to twice as many in a text of at least that length
+WINDOW = 8  # characters that decide on a mark
+MARK = np.dtype([("levels", "<u4"), ("place", "<u4"), ("sums", "<u4", 2)])
 
 RESULT = pa.schema([
     ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
@@ -51,6 +54,7 @@ class PrefixHashes:
             sums = np.zeros(self.size + 1, np.uint64)
             np.cumsum(chars * _power_table(base, prime, self.size + 1)[: self.size] % np.uint64(prime), out=sums[1:])
             self.sums.append(sums % np.uint64(prime))
+        self.chars = chars
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of each span, the same wherever it stands."""
@@ -77,15 +81,58 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
+    def marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places between characters and the levels of each, one bit for each power of two as mark distance.
+
+        A mark follows the first occurrence of a window whose hash ends in
+        enough zero bits. Where none follows for long, as in repeated
+        characters, marks stand at regular distances. Wider levels serve the
+        comparison with longer texts.
+        """
+        least = mark_distance(self.size).bit_length() - 1
+        values = self.chars
+        reach = 1
+        while reach < WINDOW and len(values) > reach:
+            values = _paired(values[:-reach], values[reach:])
+            reach *= 2
+        if reach < WINDOW:
+            values = values[:0]
+        values = values ^ (values >> np.uint64(32))
+        found = np.flatnonzero((values & np.uint64((1 << least) - 1)) == 0)
+        chosen, first = np.unique(values[found], return_index=True)
+        order = np.argsort(first)
+        places, levels = found[first[order]] + WINDOW, _zero_bits(chosen[order])
+        inner = places < self.size
+        places, levels = places[inner], levels[inner]
+        found, bits = [], []
+        for level in range(least, max(least + 1, self.size.bit_length())):
+            before = np.concatenate([[0], places[levels >= level]])
+            extra = np.maximum(0, np.diff(np.append(before, self.size)) - 1) // (2 << level)
+            turns = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
+            found += [before[1:], np.repeat(before, extra) + turns * (2 << level)]
+            bits.append(np.full(len(before) - 1 + len(turns), 1 << level))
+        places, owners = np.unique(np.concatenate(found), return_inverse=True)
+        return places, np.bincount(owners, np.concatenate(bits), len(places)).astype(np.int64)
+
     def fingerprint(self) -> str:
-        """The length, the whole text's hash, and 24 bits for each mark from the front and from the back."""
-        step = mark_distance(self.size)
-        marks = np.arange(step, self.size + 1, step)
-        zeros, full = np.zeros(len(marks), np.int64), np.full(len(marks), self.size)
-        hashes = np.concatenate([self.spans(zeros, marks), self.spans(full - marks, full)])
-        folded = ((hashes ^ (hashes >> np.uint64(29))) & np.uint64(0xFFFFFF)).astype("<u4")
-        head = np.array([self.size, int(self.spans(np.array([0]), np.array([self.size]))[0])], "<u8").tobytes()
-        return base64.b64encode(head + folded.view(np.uint8).reshape(-1, 4)[:, :3].tobytes()).decode()
+        """The length, the whole text's sums, and levels, place and sums of each mark."""
+        places, levels = self.marks()
+        marks = np.zeros(len(places) + 1, MARK)
+        marks["place"], marks["levels"] = np.append(places, self.size), np.append(levels, 0xFFFFFFFF)
+        marks["sums"] = np.stack([sums[marks["place"]] for sums in self.sums], axis=1)
+        return base64.b64encode(marks.tobytes()).decode()
+
+
+def _paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hash of two neighbouring windows as one."""
+    value = (left ^ (left >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + right
+    return value * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _zero_bits(values: np.ndarray) -> np.ndarray:
+    """How many zero bits each value ends in, at most 32."""
+    low = (values | np.uint64(1 << 32)) & (~(values | np.uint64(1 << 32)) + np.uint64(1))
+    return np.log2(low.astype(np.float64)).astype(np.int64)
 
 
 def mark_distance(size: int) -> int:
@@ -93,36 +140,35 @@ def mark_distance(size: int) -> int:
     return 1 << max(0, (size // MARKS).bit_length() - 1)
 
 
-def _marks(fingerprint: str) -> tuple[int, bytes, bytes, bytes]:
-    raw = base64.b64decode(fingerprint)
-    half = 16 + (len(raw) - 16) // 2
-    return int.from_bytes(raw[:8], "little"), raw[8:16], raw[16:half], raw[half:]
+def _spans(marks: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and length of each span between neighbouring marks of the level."""
+    marks = marks[marks["levels"] >> level & 1 == 1]
+    places = np.concatenate([[0], marks["place"].astype(np.int64)])
+    hashes = np.zeros(len(marks), np.uint64)
+    for side, (base, prime) in enumerate(zip(BASES, PRIMES, strict=True)):
+        sums = np.concatenate([[0], marks["sums"][:, side]]).astype(np.uint64)
+        back = _power_table(pow(base, -1, prime), prime, int(places[-1]) + 1)[places[:-1]]
+        hashes = (hashes << np.uint64(32)) | ((sums[1:] + np.uint64(prime) - sums[:-1]) % np.uint64(prime) * back % np.uint64(prime))
+    return hashes, np.diff(places)
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of the longer text that equal beginnings and endings cover, by two fingerprints; 1 for equal texts.
+    """Share of the longer text that equal spans between marks cover, by two fingerprints; 1 for equal texts.
 
-    Common parts are found by binary search over the marks that both have, so
-    the share is low by up to two of 32 parts.
+    Spans count wherever they stand, each as often as both texts have it. An
+    edit costs the whole span that it lies in, so the share is low by about one
+    span for each edit.
     """
     if one == other:
         return 1.0
-    (size, _, *ends), (other_size, _, *other_ends) = _marks(one), _marks(other)
-    step, other_step = mark_distance(size), mark_distance(other_size)
-    wide = max(step, other_step)
-    covered = 0
-    for marks, other_marks in zip(ends, other_ends, strict=True):
-        low, high = 0, min(size, other_size) // wide
-        while low < high:
-            middle = (low + high + 1) // 2
-            at, other_at = 3 * (middle * wide // step - 1), 3 * (middle * wide // other_step - 1)
-            if marks[at : at + 3] == other_marks[other_at : other_at + 3]:
-                low = middle
-            else:
-                high = middle - 1
-        covered += low * wide
-    longest = max(size, other_size)
-    return min(covered, min(size, other_size)) / longest if longest else 1.0
+    marks, other_marks = (np.frombuffer(base64.b64decode(x), MARK) for x in (one, other))
+    longest = max(int(marks["place"][-1]), int(other_marks["place"][-1]))
+    level = mark_distance(longest).bit_length() - 1
+    (hashes, lengths), (other_hashes, _) = _spans(marks, level), _spans(other_marks, level)
+    values, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+    other_values, other_counts = np.unique(other_hashes, return_counts=True)
+    _, left, right = np.intersect1d(values, other_values, assume_unique=True, return_indices=True)
+    return int((lengths[first[left]] * np.minimum(counts[left], other_counts[right])).sum()) / longest
 
 
 def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

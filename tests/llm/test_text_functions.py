@@ -77,6 +77,15 @@ def test_prefix_hashes_answer_spans_and_extensions():
     assert likeness(PrefixHashes("").fingerprint(), PrefixHashes("").fingerprint()) == 1
 
 
+def test_likeness_counts_equal_passages_between_edits():
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(600)]
+    edited = [*words[:10], "new", *words[10:300], "other", *words[301:590], "last", *words[591:]]
+    one, other = (PrefixHashes(" ".join(x)).fingerprint() for x in (words, edited))
+    assert 0.7 < likeness(one, other) == likeness(other, one) < 1
+    assert likeness(one, PrefixHashes(" ".join(reversed(words))).fingerprint()) < 0.1
+
+
 def test_perfect_hash_gives_each_key_its_own_slot():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64))
     assert sorted(PerfectHash.build(keys).slots(keys).tolist()) == list(range(len(keys)))
@@ -114,6 +123,14 @@ def test_bank_accounts_and_context(make_documents):
     assert rows[4][0].score > rows[5][0].score
 
 
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    texts = ["hello", "hello", None, "hello again", "", "a", "b", "again again", "é"]
+    model = SubwordClassifier(np.random.default_rng(2).normal(size=1 << 18), 0.1)
+    alone = [model.scores(pa.array([text], pa.string()))[0] for text in texts]
+    assert model.scores(pa.array(texts)) == pytest.approx(alone, abs=1e-12)
+    assert model.scores(pa.array(texts[::-1])) == pytest.approx(alone[::-1], abs=1e-12)
+
+
 def test_quality_and_language_on_held_out_rows(spark, make_documents):
     pick = random.Random(4)
     stems = {"en": ["the", "ing", "th", "er", "and"], "fr": ["eau", "que", "é", "ou", "les"]}
