@@ -41,10 +41,10 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words.
 
-    Copies of a document keep its id. Rows of one id count as one document.
+    Copies of a document keep its id. Rows of one id, or without any, count as one document.
     """
     copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(small_side(copies, docs.count()), docs["doc_id"] == F.col("_mixed"))
+    mixed = docs.join(small_side(copies, docs.count()), docs["doc_id"].eqNullSafe(F.col("_mixed")))
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 

@@ -201,6 +201,7 @@ def edit_fingerprints(documents: DataFrame) -> DataFrame:
     of the next document in descending ``doc_id`` order, the first following
     the last. Null texts count as empty; two empty texts have likeness 1. Rows
     of the same id follow each other by text. A single row is its own next.
+    Rows without an id come after all others.
 
     Texts are moved once, into parts of neighbouring ids. Each part also gets
     the first document of the part after it.
@@ -214,14 +215,14 @@ def edit_fingerprints(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("int")
     def part_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(cuts.value, ids.to_numpy(zero_copy_only=False)), pa.int32())
+        return pa.array(np.searchsorted(cuts.value, ids.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)), pa.int32())
 
     heads = sorted(documents.select("doc_id").groupBy(part_of("doc_id").alias("part")).agg(F.max("doc_id")).collect())
     # In descending order a part is followed by the one with the next smaller ids.
     guests = [(heads[place - 1][1], heads[place][0]) for place in range(len(heads))]
-    guests = small_side(spark.createDataFrame(guests, "doc_id long, part int"), len(guests))
+    guests = small_side(spark.createDataFrame(guests, "guest_id long, guest_part int"), len(guests))
     rows = documents.select(part_of("doc_id").alias("part"), F.lit(False).alias("guest"), "doc_id", "text")
-    rows = rows.union(documents.join(guests, "doc_id").select("part", F.lit(True), "doc_id", "text"))
+    rows = rows.union(documents.join(guests, F.col("doc_id").eqNullSafe(F.col("guest_id"))).select("guest_part", F.lit(True), "doc_id", "text"))
     rows = rows.repartitionById(count, "part").sortWithinPartitions("part", "guest", F.desc("doc_id"), "text")
     return rows.mapInArrow(_edits, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 

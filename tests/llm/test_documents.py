@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from corpus_pipeline import mixed_documents
 from spendlens.llm.balanced_shards import balanced_shards
 from spendlens.llm.benchmark_overlap import is_contaminated, with_benchmark_overlap
 from spendlens.llm.near_duplicates import near_duplicates
@@ -55,6 +56,19 @@ def test_near_duplicates_missed_by_the_sketches_are_found(make_documents, texts,
     assert sorted(near_duplicates(documents).collect()) == expected
 
 
+def test_near_duplicates_of_rows_without_id_are_dropped(make_documents, texts):
+    long = [x for x in texts if len((texts[x] or "").split()) > 40][:3]
+    rows = make_documents({None: texts[long[0]]}, str).union(make_documents({None: texts[long[1]]}, str))
+    rows = rows.union(make_documents({1: texts[long[0]], 2: texts[long[1]] + " end", 3: "quite another text", 4: None}))
+    found = sorted(near_duplicates(rows).select("doc_id", "component_id", "kept").collect(), key=lambda row: row.doc_id or 0)
+    assert found == [(None, None, True), (None, None, True), (1, None, False), (2, None, False), (3, 3, True), (4, 4, True)]
+
+
+def test_mixing_keeps_rows_without_id(spark, make_documents):
+    documents = make_documents({None: "one two three", 1: "four five six", 2: "seven eight nine"}, lambda doc_id: "b")
+    assert None in {row.doc_id for row in mixed_documents(spark, documents, "").collect()}
+
+
 def test_repeated_lines_stay_in_the_last_document_only(make_documents, texts):
     holders = defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\x0c\r"))

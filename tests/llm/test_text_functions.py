@@ -70,6 +70,14 @@ def test_fingerprints_compare_edited_and_next_texts(make_documents, texts):
         assert row.near_next == likeness(row.fingerprint, rows[following].fingerprint)
 
 
+def test_rows_without_id_follow_the_smallest_id(make_documents):
+    texts = {None: "abc" * 30, 1: "def" * 30, 2: "ghi" * 30}
+    rows = {row.doc_id: row for row in edit_fingerprints(make_documents(texts, str)).collect()}
+    for doc_id, following in ((2, 1), (1, None), (None, 2)):
+        edited = texts[doc_id][:60] + texts[following][:30]
+        assert rows[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
 def test_prefix_hashes_answer_spans_and_extensions():
     one, other = PrefixHashes("xxabcdefé日gh"), PrefixHashes("abcdefé日gX")
     assert one.common_extension(2, other, 0) == 9 and one.common_extension(0, other, 0) == 0
