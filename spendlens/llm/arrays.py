@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 STEP = np.uint64(0xD6E8FEB86659FD93)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10  # of text hashed at once; work arrays take tens of times as much
+BLOCK = 1 << 18
 
 # Byte classes. Bytes of 0x80 and above belong to letters outside ASCII.
 SPACES = np.zeros(256, bool)
@@ -51,9 +52,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, np.uint64)
+@lru_cache(maxsize=None)
+def _powers(base: int) -> np.ndarray:
+    """``base**i`` modulo 2**64 for i below BLOCK."""
+    steps = np.full(BLOCK, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
@@ -70,10 +72,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each ``data[start:end]``."""
-    size = 1 << max(16, int(len(data) + 1).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(INVERSE, size)[starts])
+    for low in range(0, len(data), BLOCK):
+        terms = data[low : low + BLOCK].astype(np.uint64)
+        terms += np.uint64(1)
+        terms *= _powers(BASE)[: len(terms)]
+        if low:
+            terms *= np.uint64(pow(BASE, low, 1 << 64))
+            terms[:1] += sums[low]
+        np.cumsum(terms, out=sums[low + 1 : low + 1 + len(terms)])
+    values = sums[ends] - sums[starts]
+    values *= _powers(INVERSE)[starts % BLOCK]
+    if len(data) > BLOCK:
+        blocks = range(0, len(data) + 1, BLOCK)
+        values *= np.array([pow(INVERSE, low, 1 << 64) for low in blocks], np.uint64)[starts // BLOCK]
+    return mix(values)
 
 
 def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,6 +104,31 @@ def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def word_hashes(column: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, lower-cased in A-Z, and each text's bounds in them.
+
+    A word is a run of bytes in class ``inside``. Texts are read in pieces of
+    about SLICE_BYTES that end between words, so that a long text takes little
+    more memory than its words' hashes.
+    """
+    data, bounds = text_bytes(column)
+    hashes, before, counts = [np.zeros(0, np.uint64)], 0, np.zeros(len(bounds), np.int64)
+    low = 0
+    while low < len(data):
+        high = low + SLICE_BYTES
+        while high < len(data) and not len(gap := np.flatnonzero(~inside[LOWER[data[high : high + 4096]]])):
+            high += 4096
+        high = min(len(data), high + int(gap[0]) if high < len(data) else high)
+        piece, edges = LOWER[data[low:high]], np.clip(bounds, low, high) - low
+        starts, ends, rows = words(piece, edges, inside)
+        hashes.append(span_hashes(piece, starts, ends))
+        reached = bounds > low
+        counts[reached] = before + rows[reached]
+        before += len(starts)
+        low = high
+    return np.concatenate(hashes), counts
+
+
 def run_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     """Order-dependent hash of each run of ``length`` consecutive token hashes."""
     count = max(0, len(tokens) - length + 1)

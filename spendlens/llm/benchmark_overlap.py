@@ -15,9 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.arrays import (
-    ALPHANUMERIC, LOWER, hashes_at, joined, run_hashes, span_hashes, text_bytes, text_slices, words,
-)
+from spendlens.llm.arrays import ALPHANUMERIC, hashes_at, joined, run_hashes, text_slices, word_hashes
 from spendlens.llm.tables import read_table
 from spendlens.session import checkpointed
 
@@ -32,14 +30,6 @@ OVERLAP = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", p
 OVERLAP_SQL = "struct<n_words:bigint,n_hit:bigint,spans:array<int>,items:array<string>>"
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, lower-cased in A-Z, and each text's bounds in them."""
-    data, bounds = text_bytes(texts)
-    data = LOWER[data]
-    starts, ends, rows = words(data, bounds, ALPHANUMERIC)
-    return span_hashes(data, starts, ends), rows
-
-
 def winnow(grams: np.ndarray) -> np.ndarray:
     """Which run hashes are the smallest of some WINDOW neighbouring ones."""
     kept = np.zeros(len(grams), bool)
@@ -86,7 +76,7 @@ class BenchmarkIndex:
 
     def __init__(self, names: list[str | None], texts: pa.Array) -> None:
         self.names = names
-        tokens, rows = tokens_of(texts)
+        tokens, rows = word_hashes(texts, ALPHANUMERIC)
         grams = run_hashes(tokens, GRAM)
         kept = winnow(grams)
         found: dict[int, list] = {}
@@ -124,7 +114,7 @@ class BenchmarkIndex:
 
     def overlaps(self, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
         """An OVERLAP value for each text, joined with what earlier blocks found."""
-        tokens, rows = tokens_of(texts)
+        tokens, rows = word_hashes(texts, ALPHANUMERIC)
         edges = np.zeros(len(tokens) + 1, np.int64)
         items: dict[int, set] = {}
         before = earlier.to_pylist() if earlier is not None else []

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.arrays import LOWER, NOT_SPACE, mix, run_hashes, signed, slices, span_hashes, text_bytes, words
+from spendlens.llm.arrays import NOT_SPACE, mix, run_hashes, signed, slices, word_hashes
 from spendlens.llm.components import connected_components
 from spendlens.llm.tables import read_table, small_side
 from spendlens.session import checkpointed
@@ -38,10 +38,7 @@ COLUMNS = 4096  # shingles counted at a time
 
 def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Each row's sorted distinct shingle hashes; a text of fewer words is one shingle, without words none."""
-    data, bounds = text_bytes(batch.column("text"))
-    data = LOWER[data]
-    starts, ends, rows = words(data, bounds, NOT_SPACE)
-    tokens = span_hashes(data, starts, ends)
+    tokens, rows = word_hashes(batch.column("text"), NOT_SPACE)
     shingles = run_hashes(tokens, SHINGLE_WORDS)
     for low, high in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
         if high - low >= SHINGLE_WORDS:
