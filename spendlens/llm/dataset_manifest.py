@@ -242,7 +242,7 @@ def prove_documents(documents: DataFrame, received: Column, folder: str) -> Data
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("tree"), F.col("doc_id").cast("long").alias("doc_id"),
         document_hash(F.col("text")).alias("leaf"), F.when(~received.eqNullSafe(F.col("text")), document_hash(received)).alias("received"),
     )
-    tiers = _write_tiers(numbered(leaves, "doc_id", "leaf"), f"{folder}/documents", DOCUMENTS_SQL)
+    tiers = _write_tiers(numbered(checkpointed(leaves), "doc_id", "leaf"), f"{folder}/documents", DOCUMENTS_SQL)
     subroots = _roots(spark, tiers)
     sources = checkpointed(numbered(subroots.select(F.lit("sources").alias("tree"), F.col("tree").alias("source"), F.col("root").alias("leaf")), "source"))
     upper_tiers = _write_tiers(sources.drop("source"), f"{folder}/sources")
