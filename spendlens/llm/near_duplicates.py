@@ -1,10 +1,10 @@
 """Near-duplicate documents by bottom-k sketches from one hash function.
 
 A document is the set of its distinct five-word shingles. Its sketch keeps the
-smallest shingle hashes. Inverted lists of the smallest retained values bring
-similar documents together, the sketch of two documents' union estimates their
-similarity, and the full sets confirm it. An exact search by the documents'
-rarest shingles then joins the components that the sketches left apart.
+smallest shingle hashes. Inverted lists of retained values bring similar
+documents together, the sketch of two documents' union estimates their
+similarity, and the full sets confirm it. Neighbours in the lists come first;
+lists that still hold several components are then compared in full.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from spendlens.session import checkpointed
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 SKETCH = 32  # retained values
-LISTS = 12  # retained values that have an inverted list; 0.25**12 of similar pairs share none
+LISTS = 8  # retained values whose lists are searched for neighbours
 NEIGHBOURS = 16  # partners that a document is compared with on either side in each list
-ESTIMATE = 0.4  # 4.5 standard deviations of the sketch estimate below the similarity asked for
+ESTIMATE = 0.4  # of neighbours' similarity, to confirm it at once
+OVERLAP = 9  # retained values that similar documents share; fewer have a chance of 4 in a billion
 NO_VALUE = np.uint32(0xFFFFFFFF)
-SAMPLE = 10_000  # documents, about so many, that tell common shingles from rare ones
-COMMON = 10  # documents of the sample that hold a common shingle
+KNOWN = 100_000  # retained values whose frequency all tasks know, at most
 SHORT = 64  # documents in a list whose pairs are written out
 BLOCK = 1024  # documents of a long list; every two blocks are compared in one place
 COLUMNS = 4096  # shingles counted at a time
@@ -166,29 +166,34 @@ def _confirm(pairs: DataFrame, sets: DataFrame, column: str, kind: type) -> Data
     return joined.select("a", "b", "left_set", "right_set").mapInArrow(_similar(kind), "a long, b long")
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _retained(batch: pa.RecordBatch) -> np.ndarray:
+    """The retained values of each row in ascending order, filled up with the largest number."""
+    lengths = np.diff(np.frombuffer(batch.column("sketch").buffers()[1], np.int32)[batch.column("sketch").offset :][: batch.num_rows + 1]) // 8
+    out = np.full((batch.num_rows, SKETCH), np.iinfo(np.uint64).max, np.uint64)
+    out[np.arange(SKETCH) < lengths[:, None]] = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64)
+    return out
+
+
+def _all_retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
-            yield pa.record_batch([pa.array(signed(np.concatenate(list(shingle_sets(part)))))], ["value"])
+        values = _retained(batch)
+        yield pa.record_batch([pa.array(signed(values[values < np.iinfo(np.uint64).max]))], ["value"])
 
 
 def _rarest(common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each set's rarest shingles, so many that two similar sets have one of them in common."""
+    """Each set's rarest retained values, so many that two sets which share OVERLAP of all have one of them in common."""
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = common.value
         for batch in batches:
-            for part in slices(batch):
-                ids, sizes, taken = [], [], []
-                for values in shingle_sets(part):
-                    place = np.searchsorted(known[:-1], values)
-                    order = np.argsort(np.where(known[place] == values, counts[place], 0), kind="stable")
-                    needed = -(-SIMILARITY_PERCENT * len(values) // 100)
-                    taken.append(values[order[: len(values) - needed + 1]])
-                    ids.append(set_id(values))
-                    sizes.append(len(values))
-                ids, sizes = (np.repeat(np.array(x, np.int64), [len(x) for x in taken]) for x in (ids, sizes))
-                yield pa.record_batch([pa.array(signed(np.concatenate(taken))), pa.array(ids), pa.array(sizes)], ["value", "set_id", "n_shingles"])
+            values = _retained(batch)
+            held = (values < np.iinfo(np.uint64).max).sum(axis=1)
+            place = np.searchsorted(known[:-1], values)
+            order = np.argsort(np.where(known[place] == values, counts[place], 0) + (values == np.iinfo(np.uint64).max) * (1 << 62), axis=1, kind="stable")
+            shared = np.minimum(OVERLAP, -(-SIMILARITY_PERCENT * batch.column("n_shingles").to_numpy() // 100))
+            taken = np.arange(SKETCH) < (held - shared + 1)[:, None]
+            ids = np.repeat(batch.column("set_id").to_numpy(), taken.sum(axis=1))
+            yield pa.record_batch([pa.array(signed(np.take_along_axis(values, order, axis=1)[taken])), pa.array(ids)], ["value", "set_id"])
 
     return first
 
@@ -210,18 +215,8 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Components of similar sets that stand in one list; the rows come sorted by list."""
-
-    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
-        components = rows.column("component").to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("full")]
-        sizes, shared = np.array([len(x) for x in sets]), shared_counts(sets)
-        left, right = np.nonzero(100 * shared >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - shared))
-        ends = np.stack([components[left], components[right]])
-        ends = np.unique(ends[:, ends[0] < ends[1]], axis=1)
-        return pa.record_batch([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
-
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each list, or pair of its blocks; they come sorted by it."""
     held = None
     for batch in batches:
         if not batch.num_rows:
@@ -230,62 +225,89 @@ def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.stack([rows.column(x).to_numpy() for x in ("value", "low", "high")])
         cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            yield compared(rows.slice(start, end - start))
+            yield rows.slice(start, end - start)
         held = rows.slice(cuts[-1])
     if held is not None:
-        yield compared(held)
+        yield held
+
+
+def _likely_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of a list that share enough retained values with one of another component there."""
+    for rows in _lists(batches):
+        components = rows.column("component").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("sketch")]
+        needed = np.minimum(OVERLAP, np.array([-(-SIMILARITY_PERCENT * len(x) // 100) for x in sets]))
+        likely = (shared_counts(sets) >= np.minimum(needed[:, None], needed)) & (components[:, None] != components)
+        yield rows.filter(pa.array(likely.any(axis=1))).drop_columns(["sketch"])
+
+
+def _bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of similar sets that stand in one list."""
+    for rows in _lists(batches):
+        components = rows.column("component").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("full")]
+        sizes, shared = np.array([len(x) for x in sets]), shared_counts(sets)
+        left, right = np.nonzero(100 * shared >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - shared))
+        ends = np.stack([components[left], components[right]])
+        ends = np.unique(ends[:, ends[0] < ends[1]], axis=1)
+        yield pa.record_batch([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+
+
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches share enough values."""
+    for batch in batches:
+        left, right = (_retained(batch.select([f"{side}_sketch"]).rename_columns(["sketch"])) for side in ("left", "right"))
+        merged = np.sort(np.concatenate([left, right], axis=1), axis=1)
+        shared = ((merged[:, 1:] == merged[:, :-1]) & (merged[:, 1:] < np.iinfo(np.uint64).max)).sum(axis=1)
+        held = np.minimum(*((x < np.iinfo(np.uint64).max).sum(axis=1) for x in (left, right)))
+        yield batch.select(["a", "b"]).filter(pa.array(shared >= np.minimum(OVERLAP, -(-SIMILARITY_PERCENT * held // 100))))
 
 
 def _missing_links(documents: DataFrame, classes: DataFrame, reached: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between the components of all similar sets that ``reached(set_id, component)`` has apart.
 
-    Two similar sets share one of their rarest shingles, whatever order ranks
-    them. Only lists of such shingles that hold several components are
-    compared, each in full. Pairs of short lists must also share so many of the
-    rarest shingles that the others can make up the rest; long lists are
-    compared by pairs of blocks.
+    Two sets whose sketches share OVERLAP values share one of the rarest of
+    them, whatever order ranks these. Only lists of such values that hold
+    several components are compared, each in full: short ones by their pairs,
+    long ones by pairs of blocks. What the sketches let pass is confirmed on
+    the full sets.
     """
     spark = documents.sparkSession
-    every = max(1, classes.count() // SAMPLE)
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    counts = sample.mapInArrow(_all_shingles, "value long").groupBy("value").count().where(F.col("count") >= COMMON).toArrow()
+    values = classes.mapInArrow(_all_retained, "value long").groupBy("value").count()
+    counts = values.where(F.col("count") >= max(2, classes.count() * SKETCH // KNOWN)).toArrow()
     known = counts.column("value").to_numpy().view(np.uint64)
     order = np.argsort(known)
-    # The last entry stands for no shingle.
+    # The last entry stands for no value.
     common = spark.sparkContext.broadcast((np.append(known[order], np.uint64(0)), np.append(counts.column("count").to_numpy()[order], 0)))
 
-    holders = classes.select(F.col("first_id").alias("holder")).distinct()
-    texts = documents.join(small_side(holders, classes.count()), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    listed = texts.mapInArrow(_rarest(common), "value long, set_id long, n_shingles long")
+    listed = classes.mapInArrow(_rarest(common), "value long, set_id long")
     listed = listed.join(small_side(reached, reached.count()), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = listed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = checkpointed(mixed.where("low < high").select("value"))
-    listed = checkpointed(listed.join(small_side(mixed, mixed.count()), "value", "left_semi").distinct())
-
-    sizes = checkpointed(listed.groupBy("value").agg(F.count("*").alias("size")).where(F.col("size") > SHORT))
-    long_lists = small_side(sizes, sizes.count())
-
-    short = listed.join(long_lists, "value", "left_anti")
-    left, right = (short.toDF("value", *(f"{side}_{x}" for x in ("id", "size", "component"))) for side in ("left", "right"))
-    pairs = left.join(right, "value").where("left_id < right_id and left_component != right_component")
-    pairs = pairs.groupBy(F.col("left_id").alias("a"), F.col("right_id").alias("b"), "left_size", "right_size").count()
-    # Shingles that two similar sets have in common, and those of a set after all but the last of its rarest.
-    shared = F.ceil((F.col("left_size") + F.col("right_size")) * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-6)
-    others = F.ceil(F.greatest("left_size", "right_size") * SIMILARITY_PERCENT / 100) - 1
-    pairs = checkpointed(pairs.where((shared <= F.least("left_size", "right_size")) & (F.col("count") >= shared - others)).select("a", "b"))
+    mixed = listed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    mixed = checkpointed(mixed.where("low < high").select("value", "size"))
+    listed = checkpointed(listed.join(small_side(mixed, mixed.count()), "value"))
+
+    short = listed.where(F.col("size") <= SHORT)
+    left, right = (short.select("value", F.col("set_id").alias(name), F.col("component").alias(f"{name}_component")) for name in ("a", "b"))
+    pairs = left.join(right, "value").where("a < b and a_component != b_component").select("a", "b").distinct()
+    sketches = classes.select("set_id", "sketch")
+    pairs = pairs.join(sketches.toDF("a", "left_sketch"), "a").join(sketches.toDF("b", "right_sketch"), "b")
+    pairs = checkpointed(pairs.mapInArrow(_promising, "a long, b long"))
 
     blocks = F.when(F.col("size") <= 2 * BLOCK, 1).otherwise(F.ceil(F.col("size") / BLOCK)).cast("int")
-    members = listed.join(long_lists, "value").withColumn("blocks", blocks)
-    wanted = members.select("set_id").union(pairs.select(F.explode(F.array("a", "b")))).distinct()
-    sets = checkpointed(_sets_of(documents, classes, wanted))
+    members = listed.where(F.col("size") > SHORT).withColumn("blocks", blocks)
     members = members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block != other")
     members = members.select("set_id", "component", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    members = members.join(sets.drop("rough"), "set_id").repartition("value", "low", "high").sortWithinPartitions("value", "low", "high")
-    bridges = members.select("value", "low", "high", "component", "full").mapInArrow(_bridges, "a long, b long")
+    place = ["value", "low", "high"]
+    together = lambda rows: rows.repartition(*place).sortWithinPartitions(*place)
+    likely = together(members.join(sketches, "set_id")).mapInArrow(_likely_members, "set_id long, component long, value long, low int, high int")
+    likely = checkpointed(likely)
 
-    likely = checkpointed(_confirm(pairs, sets, "rough", np.uint16))
-    found = _confirm(likely, sets, "full", np.uint64)
+    wanted = likely.select("set_id").union(pairs.select(F.explode(F.array("a", "b")))).distinct()
+    sets = checkpointed(_sets_of(documents, classes, wanted))
+    bridges = together(likely.join(sets.drop("rough"), "set_id")).mapInArrow(_bridges, "a long, b long")
+    close = checkpointed(_confirm(pairs, sets, "rough", np.uint16))
+    found = _confirm(close, sets, "full", np.uint64)
     found = found.join(reached.toDF("a", "left"), "a", "left").join(reached.toDF("b", "right"), "b", "left")
     return bridges.union(found.select(F.coalesce("left", "a"), F.coalesce("right", "b")))
 
@@ -308,8 +330,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Documents with equal sets are linked first and go on as one. In an inverted
     list a set meets its NEIGHBOURS nearest rows on either side, ordered by the
     rest of their sketches. That finds nearly all links with little work, even
-    where thousands share a passage; an exact search among what is still apart
-    finds the rest.
+    where thousands share a passage; full comparison of the lists that still
+    hold several components finds the rest.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = checkpointed(documents.mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, sketch binary"))
@@ -319,7 +341,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ordered = postings.repartitionByRange("value", "ring", "set_id").sortWithinPartitions("value", "ring", "set_id")
     pairs = ordered.mapInArrow(_neighbours, "a long, b long, estimate double")
     pairs = checkpointed(pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate")).where("a < b"))
-    classes = classes.drop("sketch")
     sets = checkpointed(_sets_of(documents, classes, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()))
 
     # Each document's likeliest partner first; then only pairs that could still join two components.
@@ -337,7 +358,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     reached = connected_components(first.union(_confirm(likely, sets, "full", np.uint64))).toDF("set_id", "component")
     bridged = connected_components(_missing_links(documents, classes, reached)).toDF("component", "whole")
 
-    named = classes.join(reached, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    named = classes.drop("sketch").join(reached, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = named.join(bridged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     named = checkpointed(named.select("set_id", "n_shingles", "first_id", "component"))
     names = checkpointed(named.groupBy("component").agg(_first("first_id").alias("component_id")))
