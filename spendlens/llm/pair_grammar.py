@@ -4,70 +4,97 @@ from __future__ import annotations
 
 import numpy as np
 
-ROUNDS = 16
 PAIRS = 4096  # looked at in a round
 MIN_COUNT = 32
-MIN_GAIN = 0.02  # of the sequence, for a round to be worth another
 BUCKET_BITS = 18
 
 
 def _disjoint(lefts: np.ndarray, rights: np.ndarray) -> list[int]:
-    """Pairs, the most frequent first, of which no two can overlap in the sequence."""
+    """Pairs, the most frequent first, of which no two different ones can overlap in the sequence."""
     left_side, right_side, chosen = set(), set(), []
     for place, (left, right) in enumerate(zip(lefts.tolist(), rights.tolist(), strict=True)):
-        if left != right and left not in right_side and right not in left_side:
+        if left not in right_side and right not in left_side:
             left_side.add(left)
             right_side.add(right)
             chosen.append(place)
     return chosen
 
 
+def _likely_pairs(lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Most of the frequent pairs, where they stand, and which one stands there, found by counting hashes."""
+    buckets = ((lefts * np.uint32(2654435761)) ^ (rights * np.uint32(2246822519))) >> np.uint32(32 - BUCKET_BITS)
+    buckets[(lefts == 0) | (rights == 0)] = 0
+    counts = np.bincount(buckets, minlength=1 << BUCKET_BITS)
+    counts[0] = 0
+    fullest = np.argpartition(counts, -PAIRS)[-PAIRS:]
+    fullest = fullest[counts[fullest] >= MIN_COUNT]
+    place_of = np.full(len(counts), -1, np.int16)
+    place_of[fullest] = np.arange(len(fullest))
+    places = place_of[buckets]
+    positions = np.flatnonzero(places >= 0)
+    places = places[positions]
+    example = np.zeros(len(fullest), np.int64)
+    example[places] = positions
+    pairs = np.stack([lefts[example], rights[example]], axis=1)
+    same = (lefts[positions] == pairs[places, 0]) & (rights[positions] == pairs[places, 1])
+    return pairs, positions[same], places[same]
+
+
+def _all_pairs(lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same of every frequent pair, found by sorting."""
+    positions = np.flatnonzero((lefts != 0) & (rights != 0))
+    codes = lefts[positions].astype(np.uint64) << np.uint64(32) | rights[positions]
+    codes, places, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    renamed = np.cumsum(counts >= MIN_COUNT) - 1
+    frequent = counts[places] >= MIN_COUNT
+    codes = codes[counts >= MIN_COUNT]
+    pairs = np.stack([codes >> np.uint64(32), codes & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+    return pairs, positions[frequent], renamed[places[frequent]]
+
+
+def _apart(pairs: np.ndarray, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which occurrences to replace: all, but only every second one in a run of one symbol."""
+    twins = np.flatnonzero(pairs[places, 0] == pairs[places, 1])
+    spots = positions[twins]
+    new = np.append(True, spots[1:] != spots[:-1] + 1)[: len(spots)]
+    starts = np.maximum.accumulate(np.where(new, np.arange(len(spots)), 0))
+    kept = np.ones(len(positions), bool)
+    kept[twins] = (np.arange(len(spots)) - starts) % 2 == 0
+    return kept
+
+
 def compress(sequence: np.ndarray, first_rule: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The shortened sequence and its rules, a pair of symbols each.
 
     Rule i is written as symbol ``first_rule + i``; symbols stay below
-    ``limit``. Symbol 0 is never part of a rule. A round counts all pairs by
-    hash, takes the fullest buckets' pairs, counts those exactly and replaces
-    every occurrence of the frequent ones that cannot overlap.
+    ``limit``. Symbol 0 is never part of a rule. A round replaces many frequent
+    pairs that cannot overlap. Rounds go on until no pair can be replaced
+    MIN_COUNT times or the symbols run out.
     """
     sequence = sequence.astype(np.uint32)
     rules = np.zeros((0, 2), np.uint32)
-    for _ in range(ROUNDS):
-        lefts, rights = sequence[:-1], sequence[1:]
-        buckets = ((lefts * np.uint32(2654435761)) ^ (rights * np.uint32(2246822519))) >> np.uint32(32 - BUCKET_BITS)
-        buckets[(lefts == 0) | (rights == 0)] = 0
-        counts = np.bincount(buckets, minlength=1 << BUCKET_BITS)
-        counts[0] = 0
-        fullest = np.argpartition(counts, -PAIRS)[-PAIRS:]
-        fullest = fullest[counts[fullest] >= MIN_COUNT]
-        if not len(fullest):
-            break
-        place_of = np.full(len(counts), -1, np.int16)
-        place_of[fullest] = np.arange(len(fullest))
-        places = place_of[buckets]
-        positions = np.flatnonzero(places >= 0)
-        places = places[positions]
-        example = np.zeros(len(fullest), np.int64)
-        example[places] = positions
-        pair = np.stack([lefts[example], rights[example]], axis=1)
-        same = (lefts[positions] == pair[places, 0]) & (rights[positions] == pair[places, 1])
-        positions, places = positions[same], places[same]
-        counts = np.bincount(places, minlength=len(fullest))
+    find = _likely_pairs
+    while first_rule + len(rules) < limit:
+        pairs, positions, places = find(sequence[:-1], sequence[1:])
+        apart = _apart(pairs, positions, places)
+        positions, places = positions[apart], places[apart]
+        counts = np.bincount(places, minlength=len(pairs))
         order = np.argsort(-counts, kind="stable")
         order = order[counts[order] >= MIN_COUNT]
-        chosen = order[_disjoint(pair[order, 0], pair[order, 1])][: max(0, limit - first_rule - len(rules))]
+        chosen = order[_disjoint(pairs[order, 0], pairs[order, 1])][: limit - first_rule - len(rules)]
         if not len(chosen):
-            break
-        symbols = np.zeros(len(fullest), np.uint32)
+            if find is _all_pairs:
+                break
+            find = _all_pairs
+            continue
+        symbols = np.zeros(len(pairs), np.uint32)
         symbols[chosen] = first_rule + len(rules) + np.arange(len(chosen))
-        rules = np.concatenate([rules, pair[chosen]])
+        rules = np.concatenate([rules, pairs[chosen]])
         positions, written = positions[symbols[places] > 0], symbols[places[symbols[places] > 0]]
         sequence[positions] = written
         kept = np.ones(len(sequence), bool)
         kept[positions + 1] = False
         sequence = sequence[kept]
-        if len(positions) < MIN_GAIN * len(kept):
-            break
     return sequence, rules
 
 

@@ -71,7 +71,8 @@ def _digits(text: str) -> str:
 
 
 def _byte_parts(text: str) -> bool:
-    return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in text.split("."))
+    parts = [x.lstrip("0") for x in text.split(".")]
+    return all(len(x) <= 3 and int(x or 0) <= 255 for x in parts)
 
 
 FINDERS = {

@@ -1,7 +1,7 @@
 """Removing lines that many documents repeat.
 
-Lines are counted over all documents. Those that more than one document holds
-go into an index cut into shards: a minimal perfect hash gives each line a slot
+Lines are counted over all documents. Those that enough documents hold go into
+an index cut into shards: a minimal perfect hash gives each line a slot
 in compact arrays of fingerprints, document counts and last documents. The
 documents look their lines up in these arrays, so no line is joined.
 """
@@ -21,6 +21,7 @@ from spendlens.session import checkpointed
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
+NO_ID = np.iinfo(np.int64).min
 SHARD_LINES = 100_000
 BLOCK_SHARDS = 20  # sent to all tasks at once, about 70 MB
 ROOM = 2  # bits for each line at a level of the perfect hash
@@ -62,7 +63,7 @@ def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             new = np.ones(len(chosen), bool)
             new[1:] = (owners[1:] != owners[:-1]) | (keys[chosen[1:]] != keys[chosen[:-1]]) | (prints[chosen[1:]] != prints[chosen[:-1]])
             chosen, owners = chosen[new], owners[new]
-            ids = part.column("doc_id").cast(pa.int64()).take(pa.array(owners))
+            ids = part.column("doc_id").cast(pa.int64()).fill_null(NO_ID).take(pa.array(owners))
             yield pa.record_batch([pa.array(signed(keys[chosen])), pa.array(signed(prints[chosen])), ids], ["line", "fingerprint", "doc_id"])
 
 
@@ -134,14 +135,14 @@ class LineIndex:
             self.parts[row["shard"]] = (PerfectHash(sizes, bits), *arrays)
 
     def repeated(self, keys: np.ndarray, prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Which lines are held by enough documents, a later one than their own among them."""
+        """Which lines the index holds with a later document than their own."""
         out = np.zeros(len(keys), bool)
         shards = (keys % np.uint64(self.shards)).astype(np.int64)
         for shard, (index, fingerprints, counts, last_ids) in self.parts.items():
             asked = np.flatnonzero(shards == shard)
             slots = index.slots(keys[asked])
             asked, slots = asked[slots >= 0], slots[slots >= 0]
-            out[asked] = (fingerprints[slots] == prints[asked]) & (counts[slots] >= MIN_DOCUMENTS) & (last_ids[slots] != ids[asked])
+            out[asked] = (fingerprints[slots] == prints[asked]) & (counts[slots] > 0) & (last_ids[slots] != ids[asked])
         return out
 
     def look_up(self, texts: pa.Array, ids: np.ndarray, earlier: list | None) -> pa.Array:
@@ -160,7 +161,7 @@ def _look_up(spark: SparkSession, index: LineIndex):
     sent = spark.sparkContext.broadcast(index)
 
     def find(texts: pa.Array, ids: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
-        parts, start, ids = [], 0, ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+        parts, start, ids = [], 0, ids.cast(pa.int64()).fill_null(NO_ID).to_numpy()
         for part in text_slices(texts):
             end = start + len(part)
             parts.append(sent.value.look_up(part, ids[start:end], earlier.slice(start, len(part)).to_pylist() if earlier else None))
@@ -185,12 +186,14 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     lower-casing A-Z. A line of at least MIN_CHARS characters that at least
     MIN_DOCUMENTS rows hold stays only in those with its largest ``doc_id``.
     Null and empty texts are one empty line. The other lines stay as they are.
+    Rows without an id count as documents before all others: they lose a
+    repeated line unless only such rows hold it.
     """
     documents = documents.select("doc_id", "text")
     spark = documents.sparkSession
     lines = documents.mapInArrow(_distinct_lines, "line long, fingerprint long, doc_id long")
     lines = lines.groupBy("line", "fingerprint").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id"))
-    lines = checkpointed(lines.where("documents > 1"))
+    lines = checkpointed(lines.where(F.col("documents") >= MIN_DOCUMENTS))
     shards = 1 + lines.count() // SHARD_LINES
     # The same remainder of the unsigned key as LineIndex takes.
     number = F.pmod(F.pmod(F.shiftrightunsigned("line", 1), F.lit(shards)) * 2 + F.col("line").bitwiseAND(1), F.lit(shards))

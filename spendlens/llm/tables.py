@@ -16,3 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def small_side(frame: DataFrame, rows: int) -> DataFrame:
     """The frame with a broadcast hint if its counted rows are few enough, else as it is."""
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of the frame has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -56,6 +56,15 @@ def test_pipeline_stages_keep_what_they_should(spark, corpus, tmp_path):
     assert kept[5] == kept[4]
 
 
+def test_pipeline_keeps_columns_of_any_name(spark, corpus):
+    names = ["score", "Doubled", "overlap", "mixed", "copies", "_copies", "col"]
+    documents = spark.read.parquet(f"{corpus}/documents.parquet").selectExpr("*", *[f"doc_id as {name}" for name in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        result = stage(spark, documents, corpus)
+        assert result.columns == documents.columns
+        assert result.where("score != doc_id or doubled != doc_id or overlap != doc_id or mixed != doc_id or copies != doc_id").count() == 0
+
+
 def test_pipeline_of_no_documents(spark, corpus):
     documents = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:

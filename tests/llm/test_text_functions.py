@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from spendlens.llm.language import LanguageProfiles, with_language
-from spendlens.llm.pair_grammar import compress, expand, rule_lengths
+from spendlens.llm.pair_grammar import MIN_COUNT, compress, expand, rule_lengths
 from spendlens.llm.personal_data import personal_spans, with_personal_data
 from spendlens.llm.prefix_fingerprints import PrefixHashes, edit_fingerprints, likeness
 from spendlens.llm.quality import SubwordClassifier, fit_quality, is_held_out, with_quality
@@ -56,6 +56,16 @@ def test_grammar_round_trip(symbols, size):
     assert (sequence == 0).sum() == (plain == 0).sum()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    runs = np.concatenate([np.full(501, 7), [0], np.full(90, 5), np.random.default_rng(4).integers(1, 12, 9000)])
+    for sequence in (runs, np.random.default_rng(5).zipf(1.4, 50_000) % 3000 + 1):
+        short, rules = compress(sequence, 5000, 1 << 16)
+        assert (expand(short, rules, rule_lengths(rules, 5000), 5000) == sequence).all()
+        pairs, counts = np.unique(np.stack([short[:-1], short[1:]]), axis=1, return_counts=True)
+        plain = (pairs != 0).all(axis=0) & (pairs[0] != pairs[1])
+        assert counts[plain].max(initial=0) < MIN_COUNT
+
+
 def test_fingerprints_compare_edited_and_next_texts(make_documents, texts):
     rows = {row.doc_id: row for row in edit_fingerprints(make_documents(texts)).collect()}
     order = sorted(texts, reverse=True)
