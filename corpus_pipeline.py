@@ -15,27 +15,29 @@ from spendlens.llm.benchmark_overlap import is_contaminated, with_benchmark_over
 from spendlens.llm.near_duplicates import near_duplicates
 from spendlens.llm.quality import THRESHOLD, fit_quality, with_quality
 from spendlens.llm.source_mix import mix_sources
-from spendlens.llm.tables import read_table, small_side
+from spendlens.llm.tables import read_table, small_side, unused_name
 from spendlens.llm.token_files import token_index, write_tokens
 from spendlens.session import scratch_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the ``labels`` table."""
-    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return with_quality(docs, model, "_quality").where(F.col("_quality") >= THRESHOLD).drop("_quality")
+    model, score = fit_quality(docs, read_table(spark, sf_dir, "labels")), unused_name(docs, "score")
+    return with_quality(docs, model, score).where(F.col(score) >= THRESHOLD).drop(score)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; rows of one id stay or go together."""
-    doubled = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_doubled"))
-    return docs.join(small_side(doubled, docs.count()), docs["doc_id"] == F.col("_doubled"), "left_anti")
+    name = unused_name(docs, "doubled")
+    doubled = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias(name))
+    return docs.join(small_side(doubled, docs.count()), docs["doc_id"] == F.col(name), "left_anti")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents contaminated with passages of the ``benchmark`` table."""
-    found = with_benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"), "_overlap")
-    return found.where(~is_contaminated("_overlap")).drop("_overlap")
+    overlap = unused_name(docs, "overlap")
+    found = with_benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"), overlap)
+    return found.where(~is_contaminated(overlap)).drop(overlap)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +45,12 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Copies of a document keep its id. Rows of one id, or without any, count as one document.
     """
-    copies = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(small_side(copies, docs.count()), docs["doc_id"].eqNullSafe(F.col("_mixed")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    mixed, copies = unused_name(docs, "mixed"), unused_name(docs, "copies")
+    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias(mixed)).agg(F.max("copies").alias(copies))
+    found = docs.join(small_side(taken, docs.count()), docs["doc_id"].eqNullSafe(F.col(mixed)))
+    # The columns are named before the copies are made, which adds one more.
+    repeated = found.select(*[docs[f"`{x}`"] for x in docs.columns], F.explode(F.sequence(F.lit(1), copies)).alias(mixed))
+    return repeated.drop(mixed)
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
