@@ -4,28 +4,26 @@ from __future__ import annotations
 
 import numpy as np
 
-PAIRS = 4096  # looked at in a round
+PAIRS = 4096  # looked at in a quick round
 MIN_COUNT = 32
 BUCKET_BITS = 18
+QUICK_GAIN = 0.01  # of the sequence; quick rounds that save less give way to thorough ones
 
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def _disjoint(lefts: np.ndarray, rights: np.ndarray) -> list[int]:
-    """Pairs, the most frequent first, of which no two different ones can overlap in the sequence."""
-    left_side, right_side, chosen = set(), set(), []
-    for place, (left, right) in enumerate(zip(lefts.tolist(), rights.tolist(), strict=True)):
-        if left not in right_side and right not in left_side:
-            left_side.add(left)
-            right_side.add(right)
-            chosen.append(place)
-    return chosen
 
-
-def _likely_pairs(lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Most of the frequent pairs, where they stand, and which one stands there, found by counting hashes."""
+def _buckets(lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each pair without a 0, and how many pairs have it."""
     buckets = ((lefts * np.uint32(2654435761)) ^ (rights * np.uint32(2246822519))) >> np.uint32(32 - BUCKET_BITS)
     buckets[(lefts == 0) | (rights == 0)] = 0
     counts = np.bincount(buckets, minlength=1 << BUCKET_BITS)
     counts[0] = 0
+    return buckets, counts
+
+
+def _most_frequent_pairs(lefts: np.ndarray, rights: np.ndarray) -> Found:
+    """Most of the PAIRS most frequent pairs, where they stand, and which one stands there."""
+    buckets, counts = _buckets(lefts, rights)
     fullest = np.argpartition(counts, -PAIRS)[-PAIRS:]
     fullest = fullest[counts[fullest] >= MIN_COUNT]
     place_of = np.full(len(counts), -1, np.int16)
@@ -40,9 +38,11 @@ def _likely_pairs(lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np
     return pairs, positions[same], places[same]
 
 
-def _all_pairs(lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The same of every frequent pair, found by sorting."""
-    positions = np.flatnonzero((lefts != 0) & (rights != 0))
+def _frequent_pairs(lefts: np.ndarray, rights: np.ndarray) -> Found:
+    """The same of every frequent pair; two whose hashes have few pairs are left out before sorting."""
+    # Bucket 0 also holds the pairs with a 0.
+    buckets, counts = _buckets(lefts, rights)
+    positions = np.flatnonzero(((counts >= MIN_COUNT)[buckets] | (buckets == 0)) & (lefts != 0) & (rights != 0))
     codes = lefts[positions].astype(np.uint64) << np.uint64(32) | rights[positions]
     codes, places, counts = np.unique(codes, return_inverse=True, return_counts=True)
     renamed = np.cumsum(counts >= MIN_COUNT) - 1
@@ -63,38 +63,49 @@ def _apart(pairs: np.ndarray, positions: np.ndarray, places: np.ndarray) -> np.n
     return kept
 
 
+def _winners(size: int, pairs: np.ndarray, positions: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences that are replaced: where two overlap, that of the more frequent pair."""
+    apart = _apart(pairs, positions, places)
+    positions, places = positions[apart], places[apart]
+    order = np.argsort(-np.bincount(places, minlength=len(pairs)), kind="stable")
+    ranks = np.empty(len(pairs), np.int32)
+    ranks[order] = np.arange(len(pairs))
+    around = np.full(size + 2, len(pairs), np.int32)
+    around[positions + 1] = ranks[places]
+    won = (around[positions + 1] < around[positions]) & (around[positions + 1] < around[positions + 2])
+    return positions[won], places[won]
+
+
 def compress(sequence: np.ndarray, first_rule: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The shortened sequence and its rules, a pair of symbols each.
 
     Rule i is written as symbol ``first_rule + i``; symbols stay below
-    ``limit``. Symbol 0 is never part of a rule. A round replaces many frequent
-    pairs that cannot overlap. Rounds go on until no pair can be replaced
-    MIN_COUNT times or the symbols run out.
+    ``limit``. Symbol 0 is never part of a rule. Each round replaces all pairs
+    that still stand MIN_COUNT times beside more frequent ones, until none does
+    or the symbols run out.
     """
     sequence = sequence.astype(np.uint32)
     rules = np.zeros((0, 2), np.uint32)
-    find = _likely_pairs
+    find = _most_frequent_pairs
     while first_rule + len(rules) < limit:
         pairs, positions, places = find(sequence[:-1], sequence[1:])
-        apart = _apart(pairs, positions, places)
-        positions, places = positions[apart], places[apart]
+        positions, places = _winners(len(sequence), pairs, positions, places)
         counts = np.bincount(places, minlength=len(pairs))
-        order = np.argsort(-counts, kind="stable")
-        order = order[counts[order] >= MIN_COUNT]
-        chosen = order[_disjoint(pairs[order, 0], pairs[order, 1])][: limit - first_rule - len(rules)]
-        if not len(chosen):
-            if find is _all_pairs:
-                break
-            find = _all_pairs
-            continue
+        chosen = np.argsort(-counts, kind="stable")[: limit - first_rule - len(rules)]
+        chosen = chosen[counts[chosen] >= MIN_COUNT]
+        if not len(chosen) and find is _frequent_pairs:
+            break
         symbols = np.zeros(len(pairs), np.uint32)
         symbols[chosen] = first_rule + len(rules) + np.arange(len(chosen))
         rules = np.concatenate([rules, pairs[chosen]])
-        positions, written = positions[symbols[places] > 0], symbols[places[symbols[places] > 0]]
+        written = symbols[places]
+        positions, written = positions[written > 0], written[written > 0]
         sequence[positions] = written
         kept = np.ones(len(sequence), bool)
         kept[positions + 1] = False
         sequence = sequence[kept]
+        if len(positions) <= QUICK_GAIN * len(kept):
+            find = _frequent_pairs
     return sequence, rules
 
 
