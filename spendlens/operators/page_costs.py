@@ -32,7 +32,7 @@ def _spliced_rows(cost_rows: DataFrame, usage_rows: DataFrame) -> DataFrame:
     with_breakdown = usage_rows.select("fetch_id").distinct().withColumn("has_breakdown", F.lit(True))
     flagged = cost_rows.join(with_breakdown, "fetch_id", "left")
     kept = flagged.where(
-        (F.col("service") != F.lit(BREAKDOWN_SERVICE)) | F.col("has_breakdown").isNull()
+        ~F.col("service").eqNullSafe(F.lit(BREAKDOWN_SERVICE)) | F.col("has_breakdown").isNull()
     ).select("fetch_id", "payer_account_id", "date", "account_id", "service", "cost")
     added = usage_rows.select(
         "fetch_id",

@@ -155,25 +155,31 @@ def _rollup_with_ranks(warehouse: Warehouse, run: ReportRun) -> DataFrame:
     return accounts.unionByName(total.join(per_day, "report_date", "left").select(*measures, insights))
 
 
-def run_report_day(run: ReportRun, warehouse: Warehouse, trigger: str = "manual", run_id: int | None = None) -> DataFrame:
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def run_report_day(run: ReportRun, warehouse: Warehouse, started: dt.datetime, trigger: str = "manual") -> DataFrame:
     """One run over the run's report days: store their reports, upsert their history slices, log them.
 
-    Returns the stored summary table rows with account ranks and insight counts.
+    ``started`` is a time before the run's input was read: later charges may be
+    missing from the report. Each day is logged under an id of its own. Returns
+    the stored summary table rows with account ranks and insight counts.
     """
-    started = dt.datetime.now(dt.timezone.utc)
-    run_id = run_id if run_id is not None else time.time_ns()
+    first_id = time.time_ns()
+
+    def log(status: str, error: str | None = None) -> None:
+        url = lambda day: f"reports/{day.isoformat()}/" if status == "success" else None
+        days = enumerate(run.days(), first_id)
+        warehouse.run_log.append([(run_id, day, trigger, status, started, utc_now(), url(day), error) for run_id, day in days])
+
     try:
         write_report_tables(run, warehouse)
         upsert_history(warehouse, run.history_rows)
     except Exception:
-        error = traceback.format_exc()
-        finished = dt.datetime.now(dt.timezone.utc)
-        warehouse.run_log.append([(run_id, day, trigger, "error", started, finished, None, error) for day in run.days()])
+        log("error", traceback.format_exc())
         raise
-    finished = dt.datetime.now(dt.timezone.utc)
-    warehouse.run_log.append(
-        [(run_id, day, trigger, "success", started, finished, f"reports/{day.isoformat()}/", None) for day in run.days()]
-    )
+    log("success")
     return _rollup_with_ranks(warehouse, run)
 
 
@@ -194,6 +200,7 @@ def daily_cost_report(
     run reads only its lookback days from that table and skips the
     de-duplication shuffle; otherwise it reads raw line items from ``data_dir``.
     """
+    started = utc_now()
     day = resolve_report_date(report_date, config)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     if clean_line_items:
@@ -209,7 +216,7 @@ def daily_cost_report(
         deduplicated=deduplicated,
     )
     with run.stored() as stored:
-        return run_report_day(stored, warehouse)
+        return run_report_day(stored, warehouse, started)
 
 
 def daily_cost_report_from_clean_table(
@@ -245,6 +252,7 @@ def daily_cost_report_from_pages(
     """The whole daily run fed by saved cost, usage and account pages."""
     from spendlens.operators.page_costs import daily_costs_from_pages
 
+    started = utc_now()
     day = resolve_report_date(report_date, config)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     costs = daily_costs_from_pages(read_table(spark, data_dir, "cost_pages"), read_table(spark, data_dir, "usage_pages"))
@@ -253,7 +261,7 @@ def daily_cost_report_from_pages(
     window = in_days(costs, first, day).groupBy("date", "account_id", "service").agg(exact_sum("cost").alias("cost"))
     active = active_accounts(read_table(spark, data_dir, "account_pages"))
     with ReportRun(window, active, day, resolve_now(now, day), config).stored() as run:
-        return run_report_day(run, warehouse)
+        return run_report_day(run, warehouse, started)
 
 
 def write_report_tables_job(
@@ -336,10 +344,12 @@ def backfill_reports(
     own log decides. They are processed in date order, in chunks of up to
     ``chunk_days`` consecutive days. A chunk computes every report output for
     all its days in one plan per output, writes them with one job per dataset,
-    merges its history slices and logs its days. A restart resumes after the
-    last finished chunk. Without ``now``, each day's history is written as at
+    merges its history slices and logs its days. If a chunk fails, its days run
+    one by one, so that only the day at fault and those after it stay open; a
+    restart resumes there. Without ``now``, each day's history is written as at
     its scheduled run. Returns the stored insight feed of all days in the range.
     """
+    started = utc_now()
     first_day, last_day = resolve_report_date(first), resolve_report_date(last)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     if days is None:
@@ -354,7 +364,13 @@ def backfill_reports(
         with ReportRun(daily_costs(items, config), active, wanted[0], clock, config, wanted[-1]).stored() as whole:
             for chunk_first, chunk_last in contiguous_chunks(wanted, chunk_days):
                 run = ReportRun(whole.costs, whole.active, chunk_first, clock, config, chunk_last)
-                run_report_day(run, warehouse, trigger="backfill")
+                try:
+                    run_report_day(run, warehouse, started, "backfill")
+                except Exception:
+                    if run.single_day:
+                        raise
+                    for day in run.days():
+                        run_report_day(ReportRun(whole.costs, whole.active, day, clock, config), warehouse, started, "backfill")
     schema = ReportRun(empty_costs(spark), active, first_day).insight_feed.schema
     return warehouse.read_report("insight_feed", schema).where(F.col("report_date").between(F.lit(first_day), F.lit(last_day)))
 

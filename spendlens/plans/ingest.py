@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spendlens.operators.costs import LINE_ITEM_COLUMNS
 from spendlens.schemas import LINE_ITEMS
 from spendlens.session import scratch_path
-from spendlens.sources.store import append_new, dataset_exists
+from spendlens.sources.store import append_new, dataset_exists, staged
 from spendlens.sources.tables import table_path
 
 # Account ids are exactly twelve ASCII digits; leading zeros are significant.
@@ -42,18 +42,16 @@ def reject_reason(account_id: Column | None = None, currency: Column | None = No
     )
 
 
-def split_line_items(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows with unchanged columns, and rejected rows with ``reject_reason``."""
-    classified = raw.withColumn("reject_reason", reject_reason())
-    accepted = classified.where(F.col("reject_reason").isNull()).select(*LINE_ITEM_COLUMNS)
-    return accepted, classified.where(F.col("reject_reason").isNotNull())
-
-
 def ingest(spark: SparkSession, raw: DataFrame, clean_root: str, quarantine_root: str) -> None:
-    """Add one load of raw line items to the clean table and the quarantine."""
-    accepted, rejected = split_line_items(raw)
-    append_new(spark, accepted, clean_root, PARTITION)
-    append_new(spark, rejected, quarantine_root, PARTITION)
+    """Add one load of raw line items to the clean table and the quarantine.
+
+    The raw files are read once: copies within the load are dropped and the
+    rest is staged with its ``reject_reason``, null for accepted rows.
+    """
+    with staged(raw.withColumn("reject_reason", reject_reason()).distinct(), "load") as load:
+        accepted = load.where(F.col("reject_reason").isNull()).select(*LINE_ITEM_COLUMNS)
+        append_new(spark, accepted, clean_root, PARTITION)
+        append_new(spark, load.where(F.col("reject_reason").isNotNull()), quarantine_root, PARTITION)
 
 
 def ingest_new_files(spark: SparkSession, source: str, root: str) -> None:

@@ -17,6 +17,7 @@ from spendlens.operators import costs as cst
 from spendlens.operators import history as hist
 from spendlens.operators import insights as ins
 from spendlens.operators import outputs as out
+from spendlens.operators import planning
 from spendlens.operators import summary as summ
 from spendlens.operators import trends
 from spendlens.plans.report import ReportRun
@@ -382,3 +383,33 @@ def monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_saved_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of the saved fetches and agreement of their usage breakdowns."""
     return audit.check_saved_fetches(read_table(spark, data_dir, "cost_pages"), read_table(spark, data_dir, "usage_pages"))
+
+
+def explain_insights(spark: SparkSession, data_dir: str, report_date: DateLike = None) -> DataFrame:
+    """Every insight of T split into the usage types and record types that moved it."""
+    day = resolve_report_date(report_date)
+    return planning.explain_insights(read_table(spark, data_dir, "line_items"), report_run(spark, data_dir, day).insight_feed, day)
+
+
+def find_lump_services(spark: SparkSession, data_dir: str, first_month: str, last_month: str) -> DataFrame:
+    """How often each service was billed in one lump a month over the months ``YYYY-MM``, and what it raises."""
+    first, next_month = (dt.date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
+    last = (next_month + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+    items = cst.in_days(read_table(spark, data_dir, "line_items"), first - dt.timedelta(days=DEFAULT_CONFIG.lookback_days - 1), last, "usage_date")
+    return planning.find_lump_services(cst.daily_costs(items), active_accounts(spark, data_dir), first, last)
+
+
+def forecast_month_end(spark: SparkSession, data_dir: str, report_date: DateLike = None) -> DataFrame:
+    """What each active account will have cost at the end of T's month."""
+    day = resolve_report_date(report_date)
+    items = cst.in_days(read_table(spark, data_dir, "line_items"), day - dt.timedelta(days=62), day, "usage_date")
+    return planning.forecast_month_end(cst.daily_costs(items), active_accounts(spark, data_dir), day)
+
+
+def tune_report_lag(
+    spark: SparkSession, data_dir: str, first: DateLike, last: DateLike, lags: tuple[int, ...] = (1, 2, 3, 5, 7, 14)
+) -> DataFrame:
+    """How complete and how right the reports of ``first..last`` would have been at other lags."""
+    first_day, last_day = resolve_report_date(first), resolve_report_date(last)
+    items = cst.in_days(read_table(spark, data_dir, "line_items"), first_day - dt.timedelta(days=DEFAULT_CONFIG.lookback_days - 1), last_day, "usage_date")
+    return planning.tune_report_lag(items, active_accounts(spark, data_dir), first_day, last_day, lags)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from spendlens.schemas import HISTORY, RUN_LOG
-from spendlens.session import scratch_path
+from spendlens.session import checkpointed, scratch_path
 
 HISTORY_PARTITION = "date"
 # Files keep the run that delivered an item, to settle ties with later slices of the same write time.
@@ -123,19 +123,20 @@ def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
 def append_new(spark: SparkSession, rows: DataFrame, root: str, partition: str, key: str = "line_item_id") -> list[dt.date]:
     """Add the rows whose key the day-partitioned dataset does not hold yet; return the days of all ``rows``.
 
-    Only the files of those days are read, and only their keys. Files already
-    stored stay as they are, and a load that brings nothing new writes none.
-    Copies of a row within the load are added once. A repeated load after a
-    failure adds what is missing.
+    ``rows`` are stored ones without copies, so they can be read twice. Only the
+    files of their days are read, and only their keys. Files already stored stay
+    as they are, and a load that brings nothing new writes none. A repeated load
+    after a failure adds what is missing.
     """
     days = days_of(rows, partition)
-    new = rows.distinct()
+    if not days:
+        return days
     if dataset_exists(spark, root):
         known = in_partitions(spark.read.schema(rows.schema).parquet(root), partition, days).select(partition, key)
-        new = new.join(known, [partition, key], "left_anti").select(*rows.columns)
-    with staged(new, "new-rows") as fresh:
-        if not fresh.isEmpty():
-            fresh.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(root)
+        rows = checkpointed(rows.join(known, [partition, key], "left_anti").select(*rows.columns))
+        if rows.isEmpty():
+            return days
+    rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(root)
     return days
 
 

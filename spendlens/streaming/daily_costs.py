@@ -37,7 +37,7 @@ def countable_charges(items: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
 
 def add_charges(spark: SparkSession, items: DataFrame, charge_root: str, fact_root: str, config: ReportConfig = DEFAULT_CONFIG) -> None:
     """Add one batch of line items to the stored charges and bring its days of the fact table up to date."""
-    with staged(countable_charges(items, config), "stream-batch") as charges:
+    with staged(countable_charges(items, config).distinct(), "stream-batch") as charges:
         days = append_new(spark, charges, charge_root, "date")
         if days:
             stored = in_partitions(spark.read.schema(charges.schema).parquet(charge_root), "date", days)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from builders import T, line_item, line_items_frame
+from pyspark.sql import functions as F
 
 from spendlens.plans.ingest import clean_table, ingest, ingest_line_items, read_clean, read_quarantine
 from spendlens.sources.tables import read_table
@@ -65,3 +66,16 @@ def test_later_load_merges_into_touched_days_only(spark, tmp_path):
     later = [line_item(2, T, "000000000001", "A", 2), line_item(3, T + dt.timedelta(days=1), "000000000001", "A", 3)]
     ingest(spark, line_items_frame(spark, later), clean_root, quarantine_root)
     assert sorted(r["line_item_id"] for r in read_clean(spark, clean_root).collect()) == [1, 2, 3]
+
+
+def test_a_load_reads_its_files_once(spark, sf0001, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean", useArrow=False)
+    def passed(_):
+        seen.add(1)
+        return True
+
+    raw = read_table(spark, sf0001, "line_items").where("line_item_id % 10 = 0")
+    ingest(spark, raw.where(passed("line_item_id")), str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    assert seen.value == raw.count()

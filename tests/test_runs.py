@@ -5,13 +5,16 @@ import os
 from decimal import Decimal
 
 import pytest
+from builders import line_item, line_items_frame
 from pyspark.sql import functions as F
 
 from spendlens.config import ReportConfig
+from spendlens.operators.audit import stale_report_costs
 from spendlens.operators.costs import daily_costs
 from spendlens.operators.insights import insight_feed
 from spendlens.operators.windows import backfill_summaries
 from spendlens.plans import daily_run
+from spendlens.plans.jobs import active_accounts as jobs_active_accounts
 from spendlens.plans.jobs import backfill_summaries as backfill_summaries_job
 from spendlens.plans.jobs import (
     daily_costs_from_pages,
@@ -232,3 +235,55 @@ def test_thresholds_count_the_insights_of_each_setting(spark, sf0001):
     ):
         hits = [row.account_id for row in insight_feed(kept, config).where(F.col("rule").isin(*rules)).collect()]
         assert (rows[name, value].hits, rows[name, value].accounts) == (len(hits), len(set(hits)))
+
+
+def test_each_logged_day_has_its_own_run(spark, sf0001, tmp_path):
+    daily_run.backfill_reports(spark, sf0001, "2026-03-30", "2026-04-01", NOW, warehouse_dir=str(tmp_path / "wh"))
+    log = daily_run.Warehouse(spark, str(tmp_path / "wh")).run_log.read().collect()
+    assert len(log) == len({row.run_id for row in log}) == 3
+
+
+def test_charge_loaded_during_a_run_is_corrected_later(spark, sf0001, tmp_path, monkeypatch):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("account_pages", "cost_history", "run_log", "line_items"):
+        (folder / f"{name}.parquet").symlink_to(os.path.join(sf0001, f"{name}.parquet"))
+    account = jobs_active_accounts(spark, sf0001).first()["account_id"]
+    write = daily_run.write_report_tables
+
+    def slow_write(run, warehouse):
+        """A charge made up for the test arrives after the costs were read and before they are reported."""
+        result = write(run, warehouse)
+        late = line_items_frame(spark, [line_item(1 << 40, dt.date(2026, 4, 1), account, "Late", 7, loaded_at=dt.datetime.now(dt.timezone.utc))])
+        items = read_table(spark, sf0001, "line_items").unionByName(late)
+        items.write.parquet(str(tmp_path / "late.parquet"))
+        (folder / "line_items.parquet").unlink()
+        (folder / "line_items.parquet").symlink_to(tmp_path / "late.parquet")
+        return result
+
+    monkeypatch.setattr(daily_run, "write_report_tables", slow_write)
+    daily_run.daily_cost_report(spark, str(folder), DAY, NOW, warehouse_dir=str(tmp_path / "wh"))
+    monkeypatch.undo()
+    log = daily_run.Warehouse(spark, str(tmp_path / "wh")).run_log.read()
+    stale = stale_report_costs(read_table(spark, str(folder), "line_items"), log).collect()
+    assert [(row.service, row.diff) for row in stale] == [("Late", Decimal(7))]
+
+
+def test_failure_within_a_chunk_repeats_no_finished_day(spark, sf0001, tmp_path, monkeypatch):
+    root, bad = str(tmp_path / "wh"), dt.date(2026, 3, 31)
+    upsert = daily_run.upsert_history
+
+    def failing(warehouse, new):
+        if new.where(F.col("date") == F.lit(bad)).count():
+            raise RuntimeError("disk full")
+        upsert(warehouse, new)
+
+    monkeypatch.setattr(daily_run, "upsert_history", failing)
+    with pytest.raises(RuntimeError):
+        daily_run.backfill_reports(spark, sf0001, "2026-03-30", "2026-04-01", NOW, warehouse_dir=root)
+    monkeypatch.undo()
+    finished = lambda: {row.report_date for row in daily_run.Warehouse(spark, root).run_log.read().where("status = 'success'").collect()}
+    assert finished() == {dt.date(2026, 3, 30)}
+    daily_run.backfill_reports(spark, sf0001, "2026-03-30", "2026-04-01", NOW, warehouse_dir=root)
+    log = daily_run.Warehouse(spark, root).run_log.read().where("status = 'success'").collect()
+    assert sorted(row.report_date for row in log) == [dt.date(2026, 3, 30), bad, dt.date(2026, 4, 1)]
