@@ -4,52 +4,23 @@ from __future__ import annotations
 
 import numpy as np
 
-PAIRS = 4096  # looked at in a quick round
 MIN_COUNT = 32
 BUCKET_BITS = 18
-QUICK_GAIN = 0.01  # of the sequence; quick rounds that save less give way to thorough ones
 
-Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-
-def _buckets(lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each pair without a 0, and how many pairs have it."""
+def _frequent_pairs(sequence: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that stand often enough at the given spots, where they do, and which one stands there."""
+    lefts, rights = sequence[spots], sequence[spots + 1]
+    # Pairs whose hashes are rare are left out before sorting.
     buckets = ((lefts * np.uint32(2654435761)) ^ (rights * np.uint32(2246822519))) >> np.uint32(32 - BUCKET_BITS)
-    buckets[(lefts == 0) | (rights == 0)] = 0
-    counts = np.bincount(buckets, minlength=1 << BUCKET_BITS)
-    counts[0] = 0
-    return buckets, counts
-
-
-def _most_frequent_pairs(lefts: np.ndarray, rights: np.ndarray) -> Found:
-    """Most of the PAIRS most frequent pairs, where they stand, and which one stands there."""
-    buckets, counts = _buckets(lefts, rights)
-    fullest = np.argpartition(counts, -PAIRS)[-PAIRS:]
-    fullest = fullest[counts[fullest] >= MIN_COUNT]
-    place_of = np.full(len(counts), -1, np.int16)
-    place_of[fullest] = np.arange(len(fullest))
-    places = place_of[buckets]
-    positions = np.flatnonzero(places >= 0)
-    places = places[positions]
-    example = np.zeros(len(fullest), np.int64)
-    example[places] = positions
-    pairs = np.stack([lefts[example], rights[example]], axis=1)
-    same = (lefts[positions] == pairs[places, 0]) & (rights[positions] == pairs[places, 1])
-    return pairs, positions[same], places[same]
-
-
-def _frequent_pairs(lefts: np.ndarray, rights: np.ndarray) -> Found:
-    """The same of every frequent pair; two whose hashes have few pairs are left out before sorting."""
-    # Bucket 0 also holds the pairs with a 0.
-    buckets, counts = _buckets(lefts, rights)
-    positions = np.flatnonzero(((counts >= MIN_COUNT)[buckets] | (buckets == 0)) & (lefts != 0) & (rights != 0))
-    codes = lefts[positions].astype(np.uint64) << np.uint64(32) | rights[positions]
+    full = np.bincount(buckets, minlength=1 << BUCKET_BITS) >= MIN_COUNT
+    asked = np.flatnonzero(full[buckets] & (lefts != 0) & (rights != 0))
+    codes = lefts[asked].astype(np.uint64) << np.uint64(32) | rights[asked]
     codes, places, counts = np.unique(codes, return_inverse=True, return_counts=True)
-    renamed = np.cumsum(counts >= MIN_COUNT) - 1
-    frequent = counts[places] >= MIN_COUNT
-    codes = codes[counts >= MIN_COUNT]
+    frequent = counts >= MIN_COUNT
+    codes, found = codes[frequent], frequent[places]
     pairs = np.stack([codes >> np.uint64(32), codes & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-    return pairs, positions[frequent], renamed[places[frequent]]
+    return pairs, spots[asked[found]], (np.cumsum(frequent) - 1)[places[found]]
 
 
 def _apart(pairs: np.ndarray, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -82,30 +53,34 @@ def compress(sequence: np.ndarray, first_rule: int, limit: int) -> tuple[np.ndar
     Rule i is written as symbol ``first_rule + i``; symbols stay below
     ``limit``. Symbol 0 is never part of a rule. Each round replaces all pairs
     that still stand MIN_COUNT times beside more frequent ones, until none does
-    or the symbols run out.
+    or the symbols run out. After the first round only pairs with a new symbol
+    and frequent ones that were left over are counted; no other can have become
+    frequent.
     """
     sequence = sequence.astype(np.uint32)
     rules = np.zeros((0, 2), np.uint32)
-    find = _most_frequent_pairs
+    spots = np.arange(len(sequence) - 1)
     while first_rule + len(rules) < limit:
-        pairs, positions, places = find(sequence[:-1], sequence[1:])
-        positions, places = _winners(len(sequence), pairs, positions, places)
-        counts = np.bincount(places, minlength=len(pairs))
+        pairs, positions, places = _frequent_pairs(sequence, spots)
+        replaced, kinds = _winners(len(sequence), pairs, positions, places)
+        counts = np.bincount(kinds, minlength=len(pairs))
         chosen = np.argsort(-counts, kind="stable")[: limit - first_rule - len(rules)]
         chosen = chosen[counts[chosen] >= MIN_COUNT]
-        if not len(chosen) and find is _frequent_pairs:
+        if not len(chosen):
             break
         symbols = np.zeros(len(pairs), np.uint32)
         symbols[chosen] = first_rule + len(rules) + np.arange(len(chosen))
         rules = np.concatenate([rules, pairs[chosen]])
-        written = symbols[places]
-        positions, written = positions[written > 0], written[written > 0]
-        sequence[positions] = written
+        replaced, written = replaced[symbols[kinds] > 0], symbols[kinds[symbols[kinds] > 0]]
+        sequence[replaced] = written
         kept = np.ones(len(sequence), bool)
-        kept[positions + 1] = False
+        kept[replaced + 1] = False
+        moved = np.cumsum(kept, dtype=np.int32) - 1
         sequence = sequence[kept]
-        if len(positions) <= QUICK_GAIN * len(kept):
-            find = _frequent_pairs
+        open_spots = np.zeros(len(sequence) + 1, bool)  # the last place takes the -1 before the first symbol
+        for standing in (moved[positions[kept[positions]]], moved[replaced], moved[replaced] - 1):
+            open_spots[standing] = True
+        spots = np.flatnonzero(open_spots[: max(0, len(sequence) - 1)])
     return sequence, rules
 
 
