@@ -2,8 +2,10 @@
 
 Lines are counted over all documents. Those that enough documents hold go into
 an index cut into shards: a minimal perfect hash gives each line a slot
-in compact arrays of fingerprints, document counts and last documents. The
-documents look their lines up in these arrays, so no line is joined.
+in compact arrays of fingerprints and last documents. The hashes of the
+documents' lines are sent to their shards and looked up in these arrays; each
+document then gets back which of its lines go. The texts are read three times,
+however large the index is.
 """
 
 from __future__ import annotations
@@ -12,39 +14,51 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import LOWER, NOT_SPACE, joined, mix, signed, slices, span_hashes, text_bytes, text_slices
-from spendlens.llm.tables import read_table
+from spendlens.llm.tables import read_table, small_side
 from spendlens.session import checkpointed
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 NO_ID = np.iinfo(np.int64).min
-SHARD_LINES = 100_000
-BLOCK_SHARDS = 20  # sent to all tasks at once, about 70 MB
+SHARD_LINES = 100_000  # about 2 MB
+SHARD_FINDS = 2_000_000  # lines found by one copy of a shard; shards of very common lines get more copies
 ROOM = 2  # bits for each line at a level of the perfect hash
 LEVEL_STEP = 0x9E3779B97F4A7C15
 
-LINES = pa.struct([("n_lines", pa.int64()), ("dropped", pa.list_(pa.int32()))])
-LINES_SQL = "struct<n_lines:bigint,dropped:array<int>>"
-SHARD_SQL = "shard long, sizes binary, bits binary, fingerprints binary, counts binary, last_ids binary"
+SHARD = pa.struct([("sizes", pa.binary()), ("bits", pa.binary()), ("fingerprints", pa.binary()), ("last_ids", pa.binary())])
+SHARD_SQL = "shard long, finds long, arrays struct<sizes:binary,bits:binary,fingerprints:binary,last_ids:binary>"
+KEPT = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
+KEPT_SQL = "struct<text:string,n_lines:bigint,n_dropped:bigint>"
 
 
-def line_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Two independent hashes of each line's key, whether it is long enough, and each text's bounds in the lines."""
-    data, bounds = text_bytes(texts)
-    data = LOWER[data]
+def line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each line starts and ends, and each text's bounds in the lines."""
     breaks = np.flatnonzero(data == 10)
     starts = np.sort(np.concatenate([bounds[:-1], breaks + 1]))
     ends = np.sort(np.concatenate([bounds[1:], breaks]))
-    rows = np.arange(len(bounds)) + np.searchsorted(breaks, bounds)
+    return starts, ends, np.arange(len(bounds)) + np.searchsorted(breaks, bounds)
+
+
+def stripped(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines' bounds without white space at both ends; those of an empty line are 0."""
     solid = np.flatnonzero(NOT_SPACE[data])
     first, last = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
     filled = last > first
     solid = np.append(solid, 0)
-    starts, ends = np.where(filled, solid[first], 0), np.where(filled, solid[last - 1] + 1, 0)
+    return np.where(filled, solid[first], 0), np.where(filled, solid[last - 1] + 1, 0)
+
+
+def line_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Two independent hashes of each line's key, whether it is long enough, and each text's bounds in the lines."""
+    data, bounds = text_bytes(texts)
+    data = LOWER[data]
+    starts, ends, rows = line_bounds(data, bounds)
+    starts, ends = stripped(data, starts, ends)
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     long = chars[ends] - chars[starts] >= MIN_CHARS
     keys = span_hashes(data, starts, ends)
@@ -63,8 +77,8 @@ def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             new = np.ones(len(chosen), bool)
             new[1:] = (owners[1:] != owners[:-1]) | (keys[chosen[1:]] != keys[chosen[:-1]]) | (prints[chosen[1:]] != prints[chosen[:-1]])
             chosen, owners = chosen[new], owners[new]
-            ids = part.column("doc_id").cast(pa.int64()).fill_null(NO_ID).take(pa.array(owners))
-            yield pa.record_batch([pa.array(signed(keys[chosen])), pa.array(signed(prints[chosen])), ids], ["line", "fingerprint", "doc_id"])
+            holders = [part.column(x).take(pa.array(owners)) for x in ("id", "text_hash")]
+            yield pa.record_batch([pa.array(signed(keys[chosen])), pa.array(signed(prints[chosen])), *holders], ["line", "fingerprint", "id", "text_hash"])
 
 
 class PerfectHash:
@@ -111,72 +125,96 @@ def _shard_arrays(table: pa.Table) -> pa.Table:
     keys, first = np.unique(keys, return_index=True)
     index = PerfectHash.build(keys)
     slots = index.slots(keys)
-    arrays = [prints, table.column("documents").to_numpy().astype(np.uint32), table.column("last_id").to_numpy()]
     placed = []
-    for values in arrays:
+    for values in (prints, table.column("last_id").to_numpy()):
         out = np.zeros(len(keys), values.dtype)
         out[slots] = values[first]
         placed.append(out.tobytes())
-    packed = np.packbits(index.bits).tobytes()
-    columns = [[table.column("shard")[0].as_py()], [index.sizes.tobytes()], [packed], *[[x] for x in placed]]
-    kinds = [pa.int64(), *[pa.binary()] * 5]
-    return pa.table([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], ["shard", "sizes", "bits", "fingerprints", "counts", "last_ids"])
+    arrays = dict(zip(SHARD.names, [index.sizes.tobytes(), np.packbits(index.bits).tobytes(), *placed], strict=True))
+    return pa.table({
+        "shard": table.column("shard")[:1], "finds": pa.array([pc.sum(table.column("documents")).as_py()], pa.int64()),
+        "arrays": pa.array([arrays], SHARD),
+    })
 
 
-class LineIndex:
-    """Some shards of the index, as sent to the tasks."""
+class LineShard:
+    """One shard of the index, as the tasks use it."""
 
-    def __init__(self, shards: int, rows: list[dict]) -> None:
-        self.shards, self.parts = shards, {}
-        for row in rows:
-            sizes = np.frombuffer(row["sizes"], np.int64)
-            bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=int(sizes.sum())).astype(bool)
-            arrays = [np.frombuffer(row[x], kind) for x, kind in (("fingerprints", np.uint64), ("counts", np.uint32), ("last_ids", np.int64))]
-            self.parts[row["shard"]] = (PerfectHash(sizes, bits), *arrays)
+    def __init__(self, arrays: dict) -> None:
+        sizes = np.frombuffer(arrays["sizes"], np.int64)
+        self.index = PerfectHash(sizes, np.unpackbits(np.frombuffer(arrays["bits"], np.uint8), count=int(sizes.sum())).astype(bool))
+        self.fingerprints, self.last_ids = np.frombuffer(arrays["fingerprints"], np.uint64), np.frombuffer(arrays["last_ids"], np.int64)
 
     def repeated(self, keys: np.ndarray, prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Which lines the index holds with a later document than their own."""
-        out = np.zeros(len(keys), bool)
-        shards = (keys % np.uint64(self.shards)).astype(np.int64)
-        for shard, (index, fingerprints, counts, last_ids) in self.parts.items():
-            asked = np.flatnonzero(shards == shard)
-            slots = index.slots(keys[asked])
-            asked, slots = asked[slots >= 0], slots[slots >= 0]
-            out[asked] = (fingerprints[slots] == prints[asked]) & (counts[slots] > 0) & (last_ids[slots] != ids[asked])
-        return out
-
-    def look_up(self, texts: pa.Array, ids: np.ndarray, earlier: list | None) -> pa.Array:
-        keys, prints, long, rows = line_keys(texts)
-        asked = np.flatnonzero(long)
-        owners = np.searchsorted(rows, asked, "right") - 1
-        found = self.repeated(keys[asked], prints[asked], ids[owners])
-        asked, owners = asked[found], owners[found]
-        dropped = [list(x["dropped"]) for x in earlier] if earlier else [[] for _ in range(len(texts))]
-        for line, row in zip((asked - rows[owners]).tolist(), owners.tolist(), strict=True):
-            dropped[row].append(line)
-        return pa.StructArray.from_arrays([pa.array(np.diff(rows), pa.int64()), pa.array(dropped, pa.list_(pa.int32()))], fields=list(LINES))
-
+        """Places of the lines that the shard holds with a later document than their own."""
+        slots = self.index.slots(keys)
+        asked = np.flatnonzero(slots >= 0)
+        slots = slots[asked]
+        return asked[(self.fingerprints[slots] == prints[asked]) & (self.last_ids[slots] != ids[asked])]
 
-def _look_up(spark: SparkSession, index: LineIndex):
-    sent = spark.sparkContext.broadcast(index)
 
-    def find(texts: pa.Array, ids: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
-        parts, start, ids = [], 0, ids.cast(pa.int64()).fill_null(NO_ID).to_numpy()
-        for part in text_slices(texts):
-            end = start + len(part)
-            parts.append(sent.value.look_up(part, ids[start:end], earlier.slice(start, len(part)).to_pylist() if earlier else None))
-            start = end
-        return joined(parts, LINES)
-
-    @F.arrow_udf(LINES_SQL)
-    def first(texts: pa.Array, ids: pa.Array) -> pa.Array:
-        return find(texts, ids)
-
-    @F.arrow_udf(LINES_SQL)
-    def further(texts: pa.Array, ids: pa.Array, earlier: pa.Array) -> pa.Array:
-        return find(texts, ids, earlier)
-
-    return lambda *columns: first(*columns) if len(columns) == 2 else further(*columns)
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's arrays come first, then the lines to look up in them."""
+    shard = None
+    for batch in batches:
+        arrays = batch.column("arrays")
+        cuts = np.union1d([0, batch.num_rows], np.flatnonzero(arrays.is_valid())).tolist()
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if arrays[start].is_valid:
+                shard, start = LineShard(arrays[start].as_py()), start + 1
+            asked = batch.select(["line", "fingerprint", "id", "text_hash"]).slice(start, end - start)
+            if asked.num_rows:
+                keys, prints, ids = (asked.column(x).to_numpy() for x in ("line", "fingerprint", "id"))
+                yield asked.take(pa.array(shard.repeated(keys.view(np.uint64), prints.view(np.uint64), ids))).select(["id", "text_hash", "line"])
+
+
+def remove_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Each text without the lines whose keys its list in ``dropped`` holds, and its counts of lines."""
+    data, bounds = text_bytes(texts)
+    starts, ends, rows = line_bounds(data, bounds)
+    owners = np.repeat(np.arange(len(texts)), np.diff(rows))
+    keys = span_hashes(LOWER[data], *stripped(data, starts, ends))
+    keys += owners.astype(np.uint64) * np.uint64(LEVEL_STEP)
+    wanted = dropped.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    wanted = wanted + pc.list_parent_indices(dropped).to_numpy().astype(np.uint64) * np.uint64(LEVEL_STEP)
+    kept = ~np.isin(keys, wanted)
+    # A line goes with the line break before it. So does the break before the first line that stays.
+    inner = np.arange(len(kept)) != rows[owners]
+    before = np.cumsum(kept) - kept
+    stays = np.ones(len(data), bool)
+    stays[starts[kept & inner & (before == before[rows[owners]])] - 1] = False
+    lows, highs = (starts - inner)[~kept], ends[~kept]
+    sizes = highs - lows
+    stays[np.repeat(lows - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())] = False
+    offsets = np.concatenate([[0], np.cumsum(stays)])[bounds]
+    left = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[stays]))
+    gone = np.bincount(owners[~kept], minlength=len(texts))
+    return pa.StructArray.from_arrays([left.cast(pa.string()), pa.array(np.diff(rows), pa.int64()), pa.array(gone, pa.int64())], fields=list(KEPT))
+
+
+def _remaining(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    parts, start = [], 0
+    for part in text_slices(texts):
+        parts.append(remove_lines(part, dropped.slice(start, len(part))))
+        start += len(part)
+    return joined(parts, KEPT)
+
+
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """``(id, text_hash, line)`` of the lines to drop, from each document's distinct ones."""
+    spark = lines.sparkSession
+    held = lines.groupBy("line", "fingerprint").agg(F.count("*").alias("documents"), F.max("id").alias("last_id"))
+    held = checkpointed(held.where(F.col("documents") >= MIN_DOCUMENTS))
+    # Lines that no shard knows are spread over all shards, so there are at least as many as tasks.
+    shards = max(1 + held.count() // SHARD_LINES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    number = F.pmod(F.xxhash64("line"), F.lit(shards)).alias("shard")
+    index = checkpointed(held.select("*", number).groupBy("shard").applyInArrow(_shard_arrays, SHARD_SQL))
+    copies = index.select("shard", (1 + F.floor(F.col("finds") / SHARD_FINDS)).alias("copies"))
+    asked = lines.select("*", number).join(small_side(copies, shards), "shard")
+    asked = asked.select("shard", F.pmod("text_hash", "copies").alias("copy"), "line", "fingerprint", "id", "text_hash")
+    loaded = index.join(small_side(copies, shards), "shard").select("shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "arrays")
+    both = asked.unionByName(loaded, allowMissingColumns=True).repartition("shard", "copy")
+    return both.sortWithinPartitions("shard", "copy", F.col("arrays").isNull()).mapInArrow(_look_up, "id long, text_hash long, line long")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -189,27 +227,13 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Rows without an id count as documents before all others: they lose a
     repeated line unless only such rows hold it.
     """
-    documents = documents.select("doc_id", "text")
-    spark = documents.sparkSession
-    lines = documents.mapInArrow(_distinct_lines, "line long, fingerprint long, doc_id long")
-    lines = lines.groupBy("line", "fingerprint").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id"))
-    lines = checkpointed(lines.where(F.col("documents") >= MIN_DOCUMENTS))
-    shards = 1 + lines.count() // SHARD_LINES
-    # The same remainder of the unsigned key as LineIndex takes.
-    number = F.pmod(F.pmod(F.shiftrightunsigned("line", 1), F.lit(shards)) * 2 + F.col("line").bitwiseAND(1), F.lit(shards))
-    index = checkpointed(lines.withColumn("shard", number).groupBy("shard").applyInArrow(_shard_arrays, SHARD_SQL))
-    for start in range(0, shards, BLOCK_SHARDS):
-        rows = index.where(F.col("shard").between(start, start + BLOCK_SHARDS - 1)).toArrow().to_pylist()
-        find = _look_up(spark, LineIndex(shards, rows))
-        documents = documents.withColumn("lines", find("text", "doc_id", "lines") if start else find("text", "doc_id"))
-        if start + BLOCK_SHARDS < shards:
-            documents = checkpointed(documents)
-    text = F.coalesce("text", F.lit(""))
-    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("lines.dropped", i))
-    return documents.select(
-        "doc_id", F.when(F.size("lines.dropped") == 0, text).otherwise(F.array_join(kept, "\n")).alias("text"),
-        "lines.n_lines", F.size("lines.dropped").cast("long").alias("n_dropped"),
-    )
+    # Rows are told apart by id and text; equal ones lose the same lines.
+    documents = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash"))
+    lines = documents.mapInArrow(_distinct_lines, "line long, fingerprint long, id long, text_hash long")
+    dropped = _repeated_lines(lines).groupBy("id", "text_hash").agg(F.collect_set("line").alias("dropped"))
+    remaining = F.arrow_udf(_remaining, KEPT_SQL)
+    found = documents.join(dropped, ["id", "text_hash"], "left").select("doc_id", remaining("text", "dropped").alias("kept"))
+    return found.select("doc_id", "kept.text", "kept.n_lines", "kept.n_dropped")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

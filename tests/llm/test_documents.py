@@ -69,7 +69,10 @@ def test_mixing_keeps_rows_without_id(spark, make_documents):
     assert None in {row.doc_id for row in mixed_documents(spark, documents, "").collect()}
 
 
-def test_repeated_lines_stay_in_the_last_document_only(make_documents, texts):
+@pytest.mark.parametrize(("shard_lines", "shard_finds"), [(100_000, 2_000_000), (1, 7)])
+def test_repeated_lines_stay_in_the_last_document_only(make_documents, texts, monkeypatch, shard_lines, shard_finds):
+    monkeypatch.setattr("spendlens.llm.repeated_lines.SHARD_LINES", shard_lines)
+    monkeypatch.setattr("spendlens.llm.repeated_lines.SHARD_FINDS", shard_finds)
     holders = defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\x0c\r"))
     for doc_id, text in texts.items():

@@ -16,7 +16,7 @@ from spendlens.llm.pair_grammar import MIN_COUNT, compress, expand, rule_lengths
 from spendlens.llm.personal_data import personal_spans, with_personal_data
 from spendlens.llm.prefix_fingerprints import PrefixHashes, edit_fingerprints, likeness
 from spendlens.llm.quality import SubwordClassifier, fit_quality, is_held_out, with_quality
-from spendlens.llm.repeated_lines import PerfectHash
+from spendlens.llm.repeated_lines import PerfectHash, line_keys, remove_lines
 from spendlens.llm.token_encoder import WordEncoder
 from spendlens.llm.token_files import VOCABULARY, decode, default_tokenizer, read_blocks, token_index, write_tokens
 
@@ -175,3 +175,11 @@ def test_classifiers_without_examples():
     model = SubwordClassifier.fit(pa.array([], pa.string()), np.zeros(0, np.int64))
     assert model.scores(pa.array(["a", None])).tolist() == [0.5, 0.5]
     assert LanguageProfiles.fit([], []).guess("text") == ("und", 0.0)
+
+
+def test_lines_are_removed_with_one_line_break():
+    texts = ["a\nb\nc", "b", "", None, "\n\nb\n", "b\nb\nc", "é\nb", "a\n"]
+    keys = line_keys(pa.array(["b", "a"]))[0].view("int64").tolist()
+    found = remove_lines(pa.array(["left out", *texts])[1:], pa.array([[5], *[keys[:1]] * 5, None, keys[1:], keys[1:]])[1:])
+    expected = [("a\nc", 3, 1), ("", 1, 1), ("", 1, 0), ("", 1, 0), ("\n\n", 4, 1), ("b\nb\nc", 3, 0), ("é\nb", 2, 0), ("", 2, 1)]
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
