@@ -104,6 +104,18 @@ def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def pieces(data: np.ndarray, inside: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of pieces of about SLICE_BYTES that cut no run of bytes in class ``inside``."""
+    low = 0
+    while low < len(data):
+        high = low + SLICE_BYTES
+        while high < len(data) and inside[data[high : high + 4096]].all():
+            high += 4096
+        high = min(len(data), high + int(np.argmin(inside[data[high : high + 4096]])) if high < len(data) else high)
+        yield low, high
+        low = high
+
+
 def word_hashes(column: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, lower-cased in A-Z, and each text's bounds in them.
 
@@ -113,19 +125,13 @@ def word_hashes(column: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     data, bounds = text_bytes(column)
     hashes, before, counts = [np.zeros(0, np.uint64)], 0, np.zeros(len(bounds), np.int64)
-    low = 0
-    while low < len(data):
-        high = low + SLICE_BYTES
-        while high < len(data) and not len(gap := np.flatnonzero(~inside[LOWER[data[high : high + 4096]]])):
-            high += 4096
-        high = min(len(data), high + int(gap[0]) if high < len(data) else high)
+    for low, high in pieces(data, inside[LOWER]):
         piece, edges = LOWER[data[low:high]], np.clip(bounds, low, high) - low
         starts, ends, rows = words(piece, edges, inside)
         hashes.append(span_hashes(piece, starts, ends))
         reached = bounds > low
         counts[reached] = before + rows[reached]
         before += len(starts)
-        low = high
     return np.concatenate(hashes), counts
 
 

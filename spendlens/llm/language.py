@@ -7,6 +7,7 @@ in places.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,7 @@ from spendlens.llm.tables import read_table
 PROFILE = 300  # n-grams in a list; one that a language lacks counts as so many places
 SAMPLE_ROWS = 1_500  # of each language, about so many, to learn from
 UNDETERMINED = "und"
+PIECE_CHARS = 1 << 17  # of a text counted at once
 BITS = 21  # of a character code, so that three fit into 64 bits
 
 GUESS = pa.struct([("lang", pa.string()), ("score", pa.float64())])
@@ -48,10 +50,32 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate([codes[codes != 0], pairs, triples[codes[1:-1] != 0] | (1 << 62)])
 
 
-def ranked(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+def _pieces(text: str) -> Iterator[str]:
+    """Pieces of about PIECE_CHARS characters that end between words."""
+    low = 0
+    while low < len(text):
+        high = low + PIECE_CHARS
+        while high < len(text) and text[high].isalpha():
+            high += 1
+        yield text[low:high]
+        low = high
+
+
+def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The text's distinct n-grams, and how often each occurs."""
+    return _summed([np.unique(ngrams(piece), return_counts=True) for piece in _pieces(text)])
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of n-grams over several parts."""
+    if len(parts) == 1:
+        return parts[0]
+    grams, back = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+    return grams, np.bincount(back, np.concatenate([x for _, x in parts])).astype(np.int64)
+
+
+def ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The most frequent n-grams in order, ties by code."""
-    if counts is None:
-        grams, counts = np.unique(grams, return_counts=True)
     if len(grams) > PROFILE:
         least = np.partition(counts, len(counts) - PROFILE)[len(counts) - PROFILE]
         grams, counts = grams[counts >= least], counts[counts >= least]
@@ -73,10 +97,9 @@ class LanguageProfiles:
         """Count the n-grams of all texts of a language together."""
         profiles = {}
         for name in sorted(set(languages)):
-            own = [np.unique(ngrams(text), return_counts=True) for text, other in zip(texts, languages, strict=True) if other == name and text]
+            own = [counted(text) for text, other in zip(texts, languages, strict=True) if other == name and text]
             if own:
-                grams, back = np.unique(np.concatenate([x for x, _ in own]), return_inverse=True)
-                profiles[name] = ranked(grams, np.bincount(back, np.concatenate([x for _, x in own])))
+                profiles[name] = ranked(*_summed(own))
         return cls(profiles)
 
     def distances(self, grams: np.ndarray) -> np.ndarray:
@@ -89,7 +112,7 @@ class LanguageProfiles:
 
     def guess(self, text: str | None) -> tuple[str, float]:
         """The nearest language, and how far the second is off in proportion: 0.5 for a tie, up to 1."""
-        grams = ranked(ngrams(text)) if text else np.zeros(0, np.int64)
+        grams = ranked(*counted(text)) if text else np.zeros(0, np.int64)
         if not len(grams) or not self.names or not grams.any():
             return UNDETERMINED, 0.0
         distances = self.distances(grams)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,42 +26,56 @@ PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1566083941)
 MARKS = 32  # about so many to twice as many in a text of at least that length
 WINDOW = 8  # characters that decide on a mark
+BLOCK = 1 << 16  # characters of a text worked on at once
 MARK = np.dtype([("levels", "<u4"), ("place", "<u4"), ("sums", "<u4", 2)])
 
 RESULT = pa.schema([
     ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
     ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
 ])
-_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
-def _power_table(base: int, prime: int, size: int) -> np.ndarray:
-    """``base**i % prime`` for i below ``size``, kept and doubled as needed."""
-    table = _powers.get((base, prime), np.ones(1, np.uint64))
-    while len(table) < size:
+@lru_cache(maxsize=None)
+def _power_table(base: int, prime: int) -> np.ndarray:
+    """``base**i % prime`` for i below BLOCK."""
+    table = np.ones(1, np.uint64)
+    while len(table) < BLOCK:
         table = np.concatenate([table, table * np.uint64(pow(base, len(table), prime)) % np.uint64(prime)])
-    _powers[base, prime] = table
     return table
 
 
+def _powers(base: int, prime: int, places: np.ndarray) -> np.ndarray:
+    """``base**place % prime`` for each place."""
+    powers = _power_table(base, prime)[places % BLOCK]
+    if (blocks := int(places.max(initial=0)) // BLOCK) == 0:
+        return powers
+    return powers * np.array([pow(base, x * BLOCK, prime) for x in range(blocks + 1)], np.uint64)[places // BLOCK] % np.uint64(prime)
+
+
+def _codes(text: str) -> np.ndarray:
+    """The characters' numbers, from 1."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+
+
 class PrefixHashes:
     """The prefix sums of one text."""
 
     def __init__(self, text: str) -> None:
-        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
-        self.size = len(chars)
-        self.sums = []
-        for base, prime in zip(BASES, PRIMES, strict=True):
-            sums = np.zeros(self.size + 1, np.uint64)
-            np.cumsum(chars * _power_table(base, prime, self.size + 1)[: self.size] % np.uint64(prime), out=sums[1:])
-            self.sums.append(sums % np.uint64(prime))
-        self.chars = chars
+        self.text, self.size = text, len(text)
+        self.sums = [np.zeros(self.size + 1, np.uint32) for _ in PRIMES]
+        for low in range(0, self.size, BLOCK):
+            chars = _codes(text[low : low + BLOCK])
+            for sums, base, prime in zip(self.sums, BASES, PRIMES, strict=True):
+                total = np.cumsum(chars * _power_table(base, prime)[: len(chars)] % np.uint64(prime)) % np.uint64(prime)
+                if low:
+                    total = (total * np.uint64(pow(base, low, prime)) + np.uint64(sums[low])) % np.uint64(prime)
+                sums[low + 1 : low + 1 + len(chars)] = total
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of each span, the same wherever it stands."""
         out = np.zeros(len(starts), np.uint64)
         for sums, base, prime in zip(self.sums, BASES, PRIMES, strict=True):
-            back = _power_table(pow(base, -1, prime), prime, self.size + 1)[starts]
+            back = _powers(pow(base, -1, prime), prime, starts)
             value = (sums[ends] + np.uint64(prime) - sums[starts]) % np.uint64(prime) * back % np.uint64(prime)
             out = (out << np.uint64(32)) | value
         return out
@@ -81,6 +96,20 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
+    def _windows(self, zeros: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the windows whose hash ends in at least so many zero bits."""
+        starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for low in range(0, self.size - WINDOW + 1, BLOCK):
+            values, reach = _codes(self.text[low : low + BLOCK + WINDOW - 1]), 1
+            while reach < WINDOW:
+                values = _paired(values[:-reach], values[reach:])
+                reach *= 2
+            values ^= values >> np.uint64(32)
+            found = np.flatnonzero((values & np.uint64((1 << zeros) - 1)) == 0)
+            starts.append(found + low)
+            hashes.append(values[found])
+        return np.concatenate(starts), np.concatenate(hashes)
+
     def marks(self) -> tuple[np.ndarray, np.ndarray]:
         """Places between characters and the levels of each, one bit for each power of two as mark distance.
 
@@ -90,16 +119,8 @@ class PrefixHashes:
         comparison with longer texts.
         """
         least = mark_distance(self.size).bit_length() - 1
-        values = self.chars
-        reach = 1
-        while reach < WINDOW and len(values) > reach:
-            values = _paired(values[:-reach], values[reach:])
-            reach *= 2
-        if reach < WINDOW:
-            values = values[:0]
-        values = values ^ (values >> np.uint64(32))
-        found = np.flatnonzero((values & np.uint64((1 << least) - 1)) == 0)
-        chosen, first = np.unique(values[found], return_index=True)
+        found, hashes = self._windows(least)
+        chosen, first = np.unique(hashes, return_index=True)
         order = np.argsort(first)
         places, levels = found[first[order]] + WINDOW, _zero_bits(chosen[order])
         inner = places < self.size
@@ -147,7 +168,7 @@ def _spans(marks: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(len(marks), np.uint64)
     for side, (base, prime) in enumerate(zip(BASES, PRIMES, strict=True)):
         sums = np.concatenate([[0], marks["sums"][:, side]]).astype(np.uint64)
-        back = _power_table(pow(base, -1, prime), prime, int(places[-1]) + 1)[places[:-1]]
+        back = _powers(pow(base, -1, prime), prime, places[:-1])
         hashes = (hashes << np.uint64(32)) | ((sums[1:] + np.uint64(prime) - sums[:-1]) % np.uint64(prime) * back % np.uint64(prime))
     return hashes, np.diff(places)
 

@@ -8,12 +8,14 @@ stochastic gradient descent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.arrays import NOT_SPACE, joined, span_hashes, text_bytes, text_slices, words
+from spendlens.llm.arrays import NOT_SPACE, joined, pieces, span_hashes, text_bytes, text_slices, words
 from spendlens.llm.samples import labelled_sample
 from spendlens.llm.tables import read_table
 
@@ -35,36 +37,48 @@ def _within(edges: np.ndarray, count: int, length: int) -> np.ndarray:
     return np.flatnonzero(whole)
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all words, word repeats and runs of two and three bytes, and how many of them end before each byte.
+def features(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of all words, word repeats and runs of two and three bytes, with the byte that each starts at.
 
     Upper and lower case differ. No feature reaches from one text into the next.
-    The second array holds one entry per text and one more.
+    Long texts are read in pieces; the last word and bytes of one meet those of
+    the next.
     """
-    data, bounds = text_bytes(texts)
-    starts, ends, rows = words(data, bounds, NOT_SPACE)
-    hashes = span_hashes(data, starts, ends)
-    places = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-    repeated = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
-    repeated[rows[rows < len(hashes)]] = False
-    again = np.flatnonzero(repeated)
-    wide = data.astype(np.uint32)
-    pairs = (wide[:-1] << 8) | wide[1:]
-    triples = (pairs[:-1] << 8) | wide[2:]
-    inner, inner_triples = (_within(bounds[1:-1], len(runs), length) for runs, length in ((pairs, 2), (triples, 3)))
     spread = lambda values, step: ((values * np.uint32(step)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int32)
-    parts = [
-        (places, starts), (np.full(len(again), REPEATED_WORD, np.int32), starts[again]),
-        (spread(pairs[inner], 2654435761), inner), (spread(triples[inner_triples], 2246822519), inner_triples),
-    ]
-    return parts, bounds
+    last_hash, last_start = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for low, high in pieces(data, NOT_SPACE):
+        piece = data[low:high]
+        starts, ends, _ = words(piece, np.clip(bounds, low, high) - low, NOT_SPACE)
+        hashes = span_hashes(piece, starts, ends)
+        starts += low
+        yield (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), starts
+        hashes, starts = np.concatenate([last_hash, hashes]), np.concatenate([last_start, starts])
+        again = np.flatnonzero(hashes[1:] == hashes[:-1])
+        again = again[np.searchsorted(bounds, starts[again], "right") == np.searchsorted(bounds, starts[again + 1], "right")]
+        yield np.full(len(again), REPEATED_WORD, np.int32), starts[again + 1]
+        last_hash, last_start = hashes[-1:], starts[-1:]
+        wide = data[low : high + 2].astype(np.uint32)
+        pairs = (wide[:-1] << 8) | wide[1:]
+        triples = (pairs[:-1] << 8) | wide[2:]
+        for runs, length, step in ((pairs[: high - low], 2, 2654435761), (triples, 3, 2246822519)):
+            inner = _within(bounds[1:-1] - low, len(runs), length)
+            yield spread(runs[inner], step), inner + low
+
+
+def feature_counts(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of an array of one text, and how often each occurs."""
+    found = [np.unique(buckets, return_counts=True) for buckets, _ in features(*text_bytes(text))]
+    if not found:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    buckets, places = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
+    return buckets, np.bincount(places, np.concatenate([x for _, x in found])).astype(np.int64)
 
 
 def text_means(table: np.ndarray, texts: pa.Array) -> np.ndarray:
     """Mean table value of each text's features; 0 for texts without any."""
-    parts, bounds = features(texts)
+    data, bounds = text_bytes(texts)
     total, count = np.zeros(len(bounds) - 1), np.zeros(len(bounds) - 1)
-    for buckets, positions in parts:
+    for buckets, positions in features(data, bounds):
         sums = np.concatenate([[0.0], np.cumsum(table[buckets], dtype=np.float64)])
         edges = np.searchsorted(positions, bounds)
         total += sums[edges[1:]] - sums[edges[:-1]]
@@ -87,8 +101,7 @@ class SubwordClassifier:
             return cls(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
         rows = []
         for text in range(len(texts)):
-            found, _ = features(texts.slice(text, 1))
-            buckets, counts = np.unique(np.concatenate([x for x, _ in found]), return_counts=True)
+            buckets, counts = feature_counts(texts.slice(text, 1))
             rows.append((buckets, (counts / max(1, counts.sum())).astype(np.float32)[:, None]))
         random = np.random.default_rng(seed)
         vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (size, DIMENSIONS)).astype(np.float32)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.arrays import LOWER, NOT_SPACE, joined, mix, signed, slices, span_hashes, text_bytes, text_slices
+from spendlens.llm.arrays import LOWER, NOT_SPACE, SLICE_BYTES, joined, mix, signed, slices, span_hashes, text_bytes, text_slices
 from spendlens.llm.tables import read_table, small_side
 from spendlens.session import checkpointed
 
@@ -53,16 +53,27 @@ def stripped(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return np.where(filled, solid[first], 0), np.where(filled, solid[last - 1] + 1, 0)
 
 
+def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of lines of about SLICE_BYTES: their places, their bytes in lower case, and their keys' bounds in these."""
+    cuts = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1).tolist(), len(starts)]
+    for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+        if first < last:
+            low = starts[first]
+            piece = LOWER[data[low : ends[last - 1]]]
+            yield slice(first, last), piece, *stripped(piece, starts[first:last] - low, ends[first:last] - low)
+
+
 def line_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Two independent hashes of each line's key, whether it is long enough, and each text's bounds in the lines."""
     data, bounds = text_bytes(texts)
-    data = LOWER[data]
     starts, ends, rows = line_bounds(data, bounds)
-    starts, ends = stripped(data, starts, ends)
-    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    long = chars[ends] - chars[starts] >= MIN_CHARS
-    keys = span_hashes(data, starts, ends)
-    reading = span_hashes(data ^ np.uint8(0x5A), starts, ends)
+    keys, reading, long = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64), np.zeros(len(starts), bool)
+    for lines, piece, lows, highs in _keys(data, starts, ends):
+        chars = np.concatenate([[0], np.cumsum((piece & 0xC0) != 0x80)])
+        long[lines] = chars[highs] - chars[lows] >= MIN_CHARS
+        del chars  # before the hashes take as much
+        keys[lines] = span_hashes(piece, lows, highs)
+        reading[lines] = span_hashes(piece ^ np.uint8(0x5A), lows, highs)
     return keys, reading, long, rows
 
 
@@ -173,7 +184,9 @@ def remove_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     data, bounds = text_bytes(texts)
     starts, ends, rows = line_bounds(data, bounds)
     owners = np.repeat(np.arange(len(texts)), np.diff(rows))
-    keys = span_hashes(LOWER[data], *stripped(data, starts, ends))
+    keys = np.zeros(len(starts), np.uint64)
+    for lines, piece, lows, highs in _keys(data, starts, ends):
+        keys[lines] = span_hashes(piece, lows, highs)
     keys += owners.astype(np.uint64) * np.uint64(LEVEL_STEP)
     wanted = dropped.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
     wanted = wanted + pc.list_parent_indices(dropped).to_numpy().astype(np.uint64) * np.uint64(LEVEL_STEP)
@@ -181,13 +194,14 @@ def remove_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     # A line goes with the line break before it. So does the break before the first line that stays.
     inner = np.arange(len(kept)) != rows[owners]
     before = np.cumsum(kept) - kept
-    stays = np.ones(len(data), bool)
+    turns = np.zeros(len(data) + 1, np.int8)  # 1 where dropped bytes begin, -1 where they end
+    np.add.at(turns, (starts - inner)[~kept], 1)
+    np.subtract.at(turns, ends[~kept], 1)
+    stays = np.cumsum(turns[:-1], dtype=np.int8) == 0
     stays[starts[kept & inner & (before == before[rows[owners]])] - 1] = False
-    lows, highs = (starts - inner)[~kept], ends[~kept]
-    sizes = highs - lows
-    stays[np.repeat(lows - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())] = False
-    offsets = np.concatenate([[0], np.cumsum(stays)])[bounds]
-    left = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[stays]))
+    sizes = [np.count_nonzero(stays[low:high]) for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+    offsets = np.cumsum([0, *sizes], dtype=np.int64)
+    left = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[stays]))
     gone = np.bincount(owners[~kept], minlength=len(texts))
     return pa.StructArray.from_arrays([left.cast(pa.string()), pa.array(np.diff(rows), pa.int64()), pa.array(gone, pa.int64())], fields=list(KEPT))
 
