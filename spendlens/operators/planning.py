@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT_CONFIG, ReportConfig
 from spendlens.functions.categories import relabelled_service
-from spendlens.functions.money import exact_sum, money, per_day
+from spendlens.functions.money import exact_sum, money
 from spendlens.operators.costs import distinct_charges, exclude_lump_services, exclude_record_types, in_days
 from spendlens.operators.insights import insight_feed
 from spendlens.operators.summary import MEASURE_WINDOWS, drop_idle_services, report_costs
-from spendlens.operators.windows import backfill_summaries
+from spendlens.operators.windows import backfill_summaries, series_measures, starts_series
 
 # What each rule compares the report day with: first and last age in days, and the days it is divided by.
 BASELINES = {"dod_up": (1, 1, 1), "dod_down": (1, 1, 1), "anomaly": (0, 29, 30), "appeared": (1, 30, 30), "disappeared": (1, 30, 30)}
@@ -94,43 +94,45 @@ def tune_report_lag(
 ) -> DataFrame:
     """Per report lag in days, the cost and the insights that reports of ``first..last`` would have shown, against the final ones.
 
-    A report sees the charges loaded by its run. A charge therefore enters each
-    measure on one day and leaves it on another; sums of these changes up to a
-    report day give its measures, so no window is computed per report and lag.
+    A report sees the charges loaded by its run. The measures of the final
+    reports are summed once; those at a lag lack the charges that its run was
+    too early for, which are listed by report day.
     """
     # The first report day whose run at lag 0 sees a charge.
     days = F.ceil((F.unix_micros("loaded_at") / 1_000_000 - RUN_TIME.total_seconds()) / 86_400).cast("int")
-    seen = F.date_add(F.lit(dt.date(1970, 1, 1)), days)
-    dated = items.withColumn("seen", seen)
-    charges = distinct_charges(exclude_record_types(dated, config).select("line_item_id", "usage_date", "seen", "account_id", relabelled_service().alias("service"), "amount"))
-    costs = charges.groupBy(F.col("usage_date").alias("date"), "seen", "account_id", "service").agg(exact_sum("amount").alias("cost"))
-    settings = F.array(*[F.struct(F.lit(x).alias("lag_days"), F.date_sub("seen", x).alias("visible")) for x in lags], F.struct(F.lit(None).cast("int").alias("lag_days"), F.col("date").alias("visible")))
-    shown = costs.select("*", F.explode(settings).alias("at")).select("date", "account_id", "service", "cost", "at.*")
-
-    reported = F.col("date").between(F.lit(first), F.lit(last))
-    totals = shown.where(reported).groupBy("lag_days").agg(exact_sum(F.when(F.col("visible") <= F.col("date"), F.col("cost"))).alias("seen_cost"))
-
-    changes = []
-    for name, low, high in MEASURE_WINDOWS:
-        enters, leaves = F.greatest(F.date_add("date", low), "visible", F.lit(first)), F.date_add("date", high + 1)
-        for day, cost in ((enters, F.col("cost")), (leaves, -F.col("cost"))):
-            values = [(cost if name == other else F.lit(None)).cast("decimal(24,10)").alias(other) for other, _, _ in MEASURE_WINDOWS]
-            changes.append(F.when((enters < leaves) & (day <= F.lit(last)), F.struct(day.alias("report_date"), *values)))
-    # Reports of different lags are told apart by their account ids.
-    version = F.concat_ws("/", F.coalesce(F.col("lag_days").cast("string"), F.lit("final")), "account_id").alias("account_id")
-    moved = report_costs(shown, active, config).select(version, "service", F.explode(F.array_compact(F.array(*changes))).alias("change"))
-    names = [name for name, _, _ in MEASURE_WINDOWS]
-    moved = moved.select("account_id", "service", "change.*").groupBy("account_id", "service", "report_date").agg(*[exact_sum(x).alias(x) for x in names])
-    every_day = moved.select("account_id", "service").distinct().withColumn("report_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    so_far = Window.partitionBy("account_id", "service").orderBy("report_date")
-    summary = every_day.join(moved, ["account_id", "service", "report_date"], "left").select(
-        "report_date", "account_id", "service", *[money(F.coalesce(F.sum(x).over(so_far), F.lit(0))).alias(x) for x in names]
-    ).withColumns({"avg_30d": per_day(F.col("sum_30d"), 30), "avg_90d": per_day(F.col("sum_90d"), 90)})
-
-    feed = insight_feed(drop_idle_services(summary), config).select(
-        "report_date", F.split_part("account_id", F.lit("/"), F.lit(1)).alias("version"), F.split_part("account_id", F.lit("/"), F.lit(2)).alias("account_id"), "service", "rule"
+    seen = F.date_add(F.lit(dt.date(1970, 1, 1)), days).alias("seen")
+    charges = exclude_record_types(items, config).select("line_item_id", F.col("usage_date").alias("date"), seen, "account_id", relabelled_service().alias("service"), "amount")
+    # One shuffle brings together the copies of a charge and the charges that are summed with it.
+    costs = distinct_charges(charges.repartition("account_id", "date")).groupBy("date", "seen", "account_id", "service").agg(exact_sum("amount").alias("cost"))
+    shown = [F.struct(F.lit(x).alias("lag_days"), exact_sum(F.when(F.date_sub("seen", x) <= F.col("date"), F.col("cost"))).alias("seen_cost")) for x in lags]
+    totals = in_days(costs, first, last).agg(F.array(*shown).alias("lags"), exact_sum("cost").alias("final_cost")).select("final_cost", F.inline("lags"))
+
+    # From here on, all rows of an account stay in one task. A series' first cost stands for each report day as well,
+    # other costs only for report days that miss them at some lag.
+    rows = report_costs(costs.repartition("account_id"), active, config).withColumn("is_first", starts_series())
+    oldest = max(high for _, _, high in MEASURE_WINDOWS)
+    missed_from, missed_to = F.greatest("date", F.lit(first)), F.least(F.date_sub("seen", min(lags) + 1), F.date_add("date", oldest), F.lit(last))
+    stands_for = F.when(F.col("is_first"), F.sequence(F.lit(first), F.lit(last))).when(missed_from <= missed_to, F.sequence(missed_from, missed_to))
+    itself = F.array(F.lit(None).cast("date"))
+    rows = rows.select("*", F.explode(F.coalesce(F.concat(itself, stands_for), itself)).alias("report_date"))
+    age, seen_at_lag = F.datediff("report_date", "date"), F.datediff("seen", "report_date")
+    late = F.when(age.between(0, oldest) & (seen_at_lag > min(lags)), F.struct(age.alias("age"), seen_at_lag.alias("seen_at_lag"), "cost"))
+    by_day = rows.groupBy("account_id", "service", F.coalesce("report_date", "date").alias("date")).agg(
+        exact_sum(F.when(F.col("report_date").isNull(), F.col("cost"))).alias("cost"), F.collect_list(late).alias("late")
     )
-    versions = feed.groupBy("report_date", "account_id", "service", "rule").agg(F.collect_set("version").alias("versions"))
+    final = in_days(by_day.select("account_id", "service", "date", "late", *series_measures()), first, last)
+
+    def unseen(lag: int, low: int, high: int) -> Column:
+        costs = F.filter("late", lambda x: (x["seen_at_lag"] > lag) & x["age"].between(low, high))
+        return F.aggregate(costs, F.lit(0).cast("decimal(34,10)"), lambda total, x: (total + x["cost"]).cast("decimal(34,10)"))
+
+    versions = [F.struct(F.lit("final").alias("version"), *[name for name, _, _ in MEASURE_WINDOWS])]
+    for lag in lags:
+        versions.append(F.struct(F.lit(str(lag)).alias("version"), *[money(F.col(name) - unseen(lag, low, high)).alias(name) for name, low, high in MEASURE_WINDOWS]))
+    # Reports of different lags are told apart by their report date.
+    summary = final.select("account_id", "service", "date", F.inline(F.array(*versions))).withColumn("report_date", F.struct("date", "version"))
+    feed = insight_feed(drop_idle_services(summary), config).select("report_date.*", "account_id", "service", "rule")
+    versions = feed.groupBy("date", "account_id", "service", "rule").agg(F.collect_set("version").alias("versions"))
     final, counts = F.array_contains("versions", "final"), []
     for lag in lags:
         own = F.array_contains("versions", str(lag))
@@ -139,10 +141,7 @@ def tune_report_lag(
         F.count_if("x.own").alias("insights"), F.count_if(F.expr("x.own and not x.final")).alias("false_insights"),
         F.count_if(F.expr("x.final and not x.own")).alias("missed_insights"),
     )
-    final_cost = totals.where("lag_days is null").select(F.col("seen_cost").alias("final_cost"))
-    every = items.sparkSession.createDataFrame([(x,) for x in lags], "lag_days int")
     zero = F.lit(0)
-    return every.join(totals, "lag_days", "left").join(counted, "lag_days", "left").join(final_cost, F.lit(True), "left").select(
-        "lag_days", money(F.coalesce("seen_cost", zero)).alias("seen_cost"), money(F.coalesce("final_cost", zero)).alias("final_cost"),
-        *[F.coalesce(x, zero).cast("long").alias(x) for x in ("insights", "false_insights", "missed_insights")],
+    return totals.join(counted, "lag_days", "left").select(
+        "lag_days", "seen_cost", "final_cost", *[F.coalesce(x, zero).cast("long").alias(x) for x in ("insights", "false_insights", "missed_insights")]
     )

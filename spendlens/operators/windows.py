@@ -2,19 +2,19 @@
 
 Instead of re-running the one-day aggregation per day, each (account,
 service) series gets one zero-cost marker row per report day, and the five
-measures become range-window sums over the series ordered by day number:
-``[0, 0]`` (day), ``[-1, -1]`` (previous day), ``[-29, 0]``, ``[-89, 0]`` and
-``[-30, -1]``. Missing days add nothing because frames are ranges of calendar
-days, not row counts. The only shuffle is the window's, keyed by series, and a
-series holds at most one row per day of the span plus one marker per report
-day.
+measures are differences of running sums over the series ordered by day: the
+30 days ending on T cost what the series cost up to T, less what it cost up to
+T-30. Each running sum takes one addition per row, however long the window.
+Missing days add nothing because frames are ranges of calendar days, not row
+counts. The costs are read once, their only shuffle is that of the series, and a
+series holds at most one row per day of the span plus one marker per report day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT_CONFIG, ReportConfig
@@ -23,29 +23,35 @@ from spendlens.operators.costs import in_days
 from spendlens.operators.summary import MEASURE_WINDOWS, drop_idle_services, report_costs
 
 
+def starts_series() -> Column:
+    """True for one row of each account's service, the earliest."""
+    return F.row_number().over(Window.partitionBy("account_id", "service").orderBy("date")) == 1
+
+
+def series_measures() -> list[Column]:
+    """The five measures of a report day at each row of a daily-cost series."""
+    series = Window.partitionBy("account_id", "service").orderBy(F.unix_date("date"))
+
+    def up_to(age: int) -> Column:
+        return F.coalesce(F.sum("cost").over(series.rangeBetween(Window.unboundedPreceding, -age)), F.lit(0))
+
+    return [money(up_to(low) - up_to(high + 1)).alias(name) for name, low, high in MEASURE_WINDOWS]
+
+
 def backfill_summaries(
     costs: DataFrame, active: DataFrame, first: dt.date, last: dt.date, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The kept service summary of every report day ``first..last``, equal to one-day runs per day."""
     rows = in_days(report_costs(costs, active, config), first - dt.timedelta(days=89), last)
-    facts = rows.select("account_id", "service", "date", "cost", F.lit(False).alias("marker"))
-    markers = (
-        rows.select("account_id", "service")
-        .distinct()
-        .select(
-            "account_id",
-            "service",
-            F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"),
-            money(F.lit(0)).alias("cost"),
-            F.lit(True).alias("marker"),
-        )
+    # A series' first row brings the markers.
+    itself = F.array(F.lit(None).cast("date"))
+    marked = F.when(F.col("is_first"), F.concat(itself, F.sequence(F.lit(first), F.lit(last)))).otherwise(itself)
+    marked = rows.withColumn("is_first", starts_series()).select("account_id", "service", "date", "cost", F.explode(marked).alias("report_date"))
+    marker = F.col("report_date").isNotNull()
+    spread = marked.select(
+        "account_id", "service", F.coalesce("report_date", "date").alias("date"), F.when(~marker, F.col("cost")).alias("cost"), marker.alias("marker")
     )
-    series = Window.partitionBy("account_id", "service").orderBy(F.unix_date("date"))
-    measures = [
-        money(F.coalesce(F.sum("cost").over(series.rangeBetween(-hi, -lo)), F.lit(0))).alias(name)
-        for name, lo, hi in MEASURE_WINDOWS
-    ]
-    summed = facts.unionByName(markers).select("account_id", "service", "date", "marker", *measures)
+    summed = spread.select("account_id", "service", "date", "marker", *series_measures())
     summary = summed.where(F.col("marker")).select(
         F.col("date").alias("report_date"),
         "account_id",

@@ -101,3 +101,9 @@ def test_report_lags_equal_reports_over_what_was_loaded(spark, sf0001):
         cost, hits = reports(row.lag_days)
         assert (row.seen_cost, row.final_cost) == (cost, final_cost)
         assert (row.insights, row.false_insights, row.missed_insights) == (len(hits), len(hits - final), len(final - hits))
+
+
+def test_report_lags_read_the_charges_for_costs_and_insights_only(spark, sf0001):
+    found = jobs.tune_report_lag(spark, sf0001, "2026-03-31", DAY)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [line_item_id#" in line for line in plan.splitlines()) == 2
