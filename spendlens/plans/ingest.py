@@ -45,10 +45,11 @@ def reject_reason(account_id: Column | None = None, currency: Column | None = No
 def ingest(spark: SparkSession, raw: DataFrame, clean_root: str, quarantine_root: str) -> None:
     """Add one load of raw line items to the clean table and the quarantine.
 
-    The raw files are read once: copies within the load are dropped and the
-    rest is staged with its ``reject_reason``, null for accepted rows.
+    The raw files are read once: the rows are staged with their
+    ``reject_reason``, null for accepted ones. Copies within the load are dropped
+    on the way into the tables, so all columns are shuffled only once.
     """
-    with staged(raw.withColumn("reject_reason", reject_reason()).distinct(), "load") as load:
+    with staged(raw.withColumn("reject_reason", reject_reason()), "load") as load:
         accepted = load.where(F.col("reject_reason").isNull()).select(*LINE_ITEM_COLUMNS)
         append_new(spark, accepted, clean_root, PARTITION)
         append_new(spark, load.where(F.col("reject_reason").isNotNull()), quarantine_root, PARTITION)

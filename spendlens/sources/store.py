@@ -27,6 +27,7 @@ from spendlens.schemas import HISTORY, RUN_LOG
 from spendlens.session import checkpointed, scratch_path
 
 HISTORY_PARTITION = "date"
+FILE_ROWS = 500_000
 # Files keep the run that delivered an item, to settle ties with later slices of the same write time.
 STORED_HISTORY = StructType([*HISTORY.fields, StructField("run_id", LongType())])
 
@@ -121,14 +122,17 @@ def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def append_new(spark: SparkSession, rows: DataFrame, root: str, partition: str, key: str = "line_item_id") -> list[dt.date]:
-    """Add the rows whose key the day-partitioned dataset does not hold yet; return the days of all ``rows``.
-
-    ``rows`` are stored ones without copies, so they can be read twice. Only the
-    files of their days are read, and only their keys. Files already stored stay
-    as they are, and a load that brings nothing new writes none. A repeated load
-    after a failure adds what is missing.
+    """Add the rows whose key the day-partitioned dataset does not hold yet, copies once; return the days of all ``rows``.
+
+    ``rows`` are stored ones, so they can be read twice. The shuffle that brings
+    copies together also gathers each day for its files; days are split by key
+    once one has more than FILE_ROWS rows. Only the files of their days are read,
+    and only their keys. Files already stored stay as they are, and a load that
+    brings nothing new writes none. A repeated load after a failure adds what is
+    missing.
     """
-    days = days_of(rows, partition)
+    sizes = dict(rows.where(F.col(partition).isNotNull()).groupBy(partition).count().collect())
+    days = sorted(sizes)
     if not days:
         return days
     if dataset_exists(spark, root):
@@ -136,7 +140,9 @@ def append_new(spark: SparkSession, rows: DataFrame, root: str, partition: str,
         rows = checkpointed(rows.join(known, [partition, key], "left_anti").select(*rows.columns))
         if rows.isEmpty():
             return days
-    rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(root)
+    share = F.pmod(F.xxhash64(key), F.lit(1 + max(sizes.values()) // FILE_ROWS))
+    distinct = rows.withColumn("_share", share).repartition(partition, "_share").distinct().drop("_share")
+    distinct.write.mode("append").partitionBy(partition).parquet(root)
     return days
 
 

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from spendlens.sources.store import read_dataset, write_days
+from spendlens.sources import store
+from spendlens.sources.store import append_new, read_dataset, write_days
 
 D1, D2, D3 = dt.date(2026, 3, 30), dt.date(2026, 3, 31), dt.date(2026, 4, 1)
 SCHEMA = "report_date date, account_id string, cost int"
@@ -28,3 +29,13 @@ def test_range_write_of_no_rows_leaves_typed_empty_days(spark, tmp_path):
     write_days(spark.createDataFrame([], SCHEMA), root, "report_date", [D1, D2])
     assert _stored(spark, root) == []
     assert (tmp_path / "table" / "report_date=2026-03-30").is_dir()
+
+
+def test_append_drops_copies_and_splits_large_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FILE_ROWS", 10)
+    root, schema = str(tmp_path / "table"), "day date, line_item_id long, service string"
+    rows = [(D1, x, "A") for x in range(40)] * 2 + [(D2, 100, None)] * 2
+    assert append_new(spark, spark.createDataFrame(rows, schema), root, "day") == [D1, D2]
+    assert append_new(spark, spark.createDataFrame([*rows, (D2, 101, "B"), (D2, 101, "B")], schema), root, "day") == [D1, D2]
+    stored = [tuple(row) for row in spark.read.parquet(root).select("day", "line_item_id", "service").collect()]
+    assert sorted(stored, key=str) == sorted({*rows, (D2, 101, "B")}, key=str)
