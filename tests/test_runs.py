@@ -82,6 +82,11 @@ def test_backfill_summaries_equal_one_day_runs(spark, sf001):
     assert _rows(many) == _rows(singles)
 
 
+def test_backfill_summaries_read_the_costs_once(spark, sf0001):
+    plan = backfill_summaries_job(spark, sf0001, "2026-03-25", DAY)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [line_item_id#" in line for line in plan.splitlines()) == 1
+
+
 def test_backfill_restarts_at_the_first_unfinished_day(spark, sf0001, tmp_path):
     warehouse = str(tmp_path / "wh")
     part = daily_run.backfill_reports(spark, sf0001, "2026-03-30", "2026-03-31", NOW, warehouse_dir=warehouse)
@@ -225,6 +230,12 @@ def test_stale_days_run_again_once(spark, sf0001, tmp_path):
     assert daily_run.correct_stale_reports(spark, sf0001, now, str(tmp_path)).count() == 0
 
 
+def test_stale_costs_shuffle_the_charges_once(spark, sf0001):
+    stale = stale_report_costs(read_table(spark, sf0001, "line_items"), read_table(spark, sf0001, "run_log"))
+    plan = stale._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(" in line and "account_id#" in line for line in plan.splitlines()) == 1
+
+
 def test_thresholds_count_the_insights_of_each_setting(spark, sf0001):
     rows = {(row.threshold, float(row.value)): row for row in tune_insight_thresholds(spark, sf0001, "2026-03-25", DAY).collect()}
     kept = backfill_summaries_job(spark, sf0001, "2026-03-25", DAY)
