@@ -19,7 +19,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -28,6 +28,8 @@ from spendlens.session import checkpointed, scratch_path
 
 HISTORY_PARTITION = "date"
 FILE_ROWS = 500_000
+# Rows one task sorts while it gathers days; they fit its memory, so they need not go to disk.
+TASK_ROWS = 1_200_000
 # Files keep the run that delivered an item, to settle ties with later slices of the same write time.
 STORED_HISTORY = StructType([*HISTORY.fields, StructField("run_id", LongType())])
 
@@ -121,15 +123,38 @@ def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
         fs.delete(path, True)
 
 
+def gathered_once(rows: DataFrame, sizes: dict[dt.date, int], partition: str, key: str) -> DataFrame:
+    """``rows`` without copies, gathered by day for their files; ``sizes`` counts the rows of each day.
+
+    A day is split by key into parts of about FILE_ROWS rows, and the parts are
+    dealt evenly to tasks of about TASK_ROWS rows, however many shuffle partitions
+    the session sets. One sort in each task brings copies together and orders the
+    days for the write.
+    """
+    spark = rows.sparkSession
+    parts, first = [], 0
+    for day, size in sorted(sizes.items()):
+        parts.append((day, first, 1 + size // FILE_ROWS))
+        first += parts[-1][2]
+    tasks = min(first, max(spark.sparkContext.defaultParallelism, 1 + sum(sizes.values()) // TASK_ROWS))
+    dealt = F.broadcast(spark.createDataFrame(parts, f"`{partition}` date, _first long, _parts long"))
+    hashed = F.xxhash64(key)
+    part = F.coalesce(F.col("_first") + F.pmod(hashed, F.col("_parts")), hashed)  # rows without a day are dealt by key
+    placed = rows.join(dealt, partition, "left").select(*rows.columns, F.pmod(part, F.lit(tasks)).cast("int").alias("_task"))
+    others = [column for column in rows.columns if column not in (partition, key)]
+    copies = Window.partitionBy(partition, key, *others, "_task").orderBy(key)
+    once = placed.repartitionById(tasks, F.col("_task")).withColumn("_copy", F.row_number().over(copies))
+    return once.where(F.col("_copy") == 1).select(*rows.columns)
+
+
 def append_new(spark: SparkSession, rows: DataFrame, root: str, partition: str, key: str = "line_item_id") -> list[dt.date]:
     """Add the rows whose key the day-partitioned dataset does not hold yet, copies once; return the days of all ``rows``.
 
     ``rows`` are stored ones, so they can be read twice. The shuffle that brings
-    copies together also gathers each day for its files; days are split by key
-    once one has more than FILE_ROWS rows. Only the files of their days are read,
-    and only their keys. Files already stored stay as they are, and a load that
-    brings nothing new writes none. A repeated load after a failure adds what is
-    missing.
+    copies together also gathers each day for its files. Only the files of their
+    days are read, and only their keys. Files already stored stay as they are, and
+    a load that brings nothing new writes none. A repeated load after a failure
+    adds what is missing.
     """
     sizes = dict(rows.where(F.col(partition).isNotNull()).groupBy(partition).count().collect())
     days = sorted(sizes)
@@ -140,9 +165,7 @@ def append_new(spark: SparkSession, rows: DataFrame, root: str, partition: str,
         rows = checkpointed(rows.join(known, [partition, key], "left_anti").select(*rows.columns))
         if rows.isEmpty():
             return days
-    share = F.pmod(F.xxhash64(key), F.lit(1 + max(sizes.values()) // FILE_ROWS))
-    distinct = rows.withColumn("_share", share).repartition(partition, "_share").distinct().drop("_share")
-    distinct.write.mode("append").partitionBy(partition).parquet(root)
+    gathered_once(rows, sizes, partition, key).write.mode("append").partitionBy(partition).parquet(root)
     return days
 
 

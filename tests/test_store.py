@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from spendlens.sources import store
 from spendlens.sources.store import append_new, read_dataset, write_days
 
@@ -39,3 +41,19 @@ def test_append_drops_copies_and_splits_large_days(spark, tmp_path, monkeypatch)
     assert append_new(spark, spark.createDataFrame([*rows, (D2, 101, "B"), (D2, 101, "B")], schema), root, "day") == [D1, D2]
     stored = [tuple(row) for row in spark.read.parquet(root).select("day", "line_item_id", "service").collect()]
     assert sorted(stored, key=str) == sorted({*rows, (D2, 101, "B")}, key=str)
+
+
+def test_append_deals_a_load_to_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FILE_ROWS", 10)
+    monkeypatch.setattr(store, "TASK_ROWS", 10, raising=False)
+    root, partitions = str(tmp_path / "table"), spark.conf.get("spark.sql.shuffle.partitions")
+    rows = [(day, x, "A") for day in (D1, D2, D3, None) for x in range(100)]
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        append_new(spark, spark.createDataFrame(rows * 2, "day date, line_item_id long, service string"), root, "day")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    stored = spark.read.parquet(root)
+    assert sorted(map(tuple, stored.select("day", "line_item_id", "service").collect()), key=str) == sorted(rows, key=str)
+    per_task = stored.groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count().collect()
+    assert max(row["count"] for row in per_task) <= 40
