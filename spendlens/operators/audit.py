@@ -118,8 +118,9 @@ def stale_report_costs(items: DataFrame, run_log: DataFrame, config: ReportConfi
     charges = exclude_record_types(items, config).select(
         "line_item_id", F.col("usage_date").alias("report_date"), "account_id", relabelled_service().alias("service"), "amount", "loaded_at"
     )
+    # Runs are one row per calendar day, however many charges, so the charges need no shuffle to meet them.
     # One shuffle brings together the copies of a charge and the charges that are summed with it.
-    reported = charges.join(runs, "report_date").repartition("account_id", "report_date")
+    reported = charges.join(F.broadcast(runs), "report_date").repartition("account_id", "report_date")
     costs = distinct_charges(reported).groupBy("report_date", "account_id", "service").agg(
         exact_sum(F.when(F.col("loaded_at") <= F.col("reported_at"), F.col("amount"))).alias("reported_cost"),
         exact_sum("amount").alias("current_cost"),

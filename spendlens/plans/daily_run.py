@@ -361,7 +361,9 @@ def backfill_reports(
             read_table(spark, data_dir, "line_items"), wanted[0] - dt.timedelta(days=config.lookback_days - 1), wanted[-1], "usage_date"
         )
         clock = resolve_now(now) if now is not None else None
-        with ReportRun(daily_costs(items, config), active, wanted[0], clock, config, wanted[-1]).stored() as whole:
+        # Sorted by day, the stored costs let each output of a chunk skip most of the other days.
+        costs = daily_costs(items, config).sortWithinPartitions("date")
+        with ReportRun(costs, active, wanted[0], clock, config, wanted[-1]).stored() as whole:
             for chunk_first, chunk_last in contiguous_chunks(wanted, chunk_days):
                 run = ReportRun(whole.costs, whole.active, chunk_first, clock, config, chunk_last)
                 try:

@@ -24,6 +24,7 @@ from spendlens.plans.jobs import (
     tune_insight_thresholds,
 )
 from spendlens.plans.report import ReportRun
+from spendlens.schemas import RUN_LOG
 from spendlens.session import ensure_checkpoint_dir
 from spendlens.sources.tables import read_table
 
@@ -236,6 +237,47 @@ def test_stale_costs_shuffle_the_charges_once(spark, sf0001):
     assert sum("Exchange hashpartitioning(" in line and "account_id#" in line for line in plan.splitlines()) == 1
 
 
+def test_stale_costs_meet_their_runs_without_a_shuffle(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the size of the log were overestimated
+    try:
+        stale = stale_report_costs(read_table(spark, sf0001, "line_items"), read_table(spark, sf0001, "run_log"))
+        plan = stale._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stale_costs_of_odd_charges(spark):
+    """Made-up charges: copies, null amounts, a day without a run and one whose run failed."""
+    days = [dt.date(2026, 3, day) for day in (1, 2, 3)]
+    early, run, late = (dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (4, 5, 6))
+    items = line_items_frame(spark, [
+        line_item(1, days[0], "a", "Copied", 5, loaded_at=early), line_item(1, days[0], "a", "Copied", 5, loaded_at=early),
+        line_item(2, days[0], "a", "Late", 3, loaded_at=late), line_item(2, days[0], "a", "Late", 3, loaded_at=late),
+        line_item(3, days[0], "a", "Free", None, loaded_at=late), line_item(4, days[0], "a", "Taxed", 9, record_type="Tax", loaded_at=late),
+        line_item(5, days[0], "a", "Both", 2, record_type=None, loaded_at=run), line_item(6, days[0], "a", "Both", -1, loaded_at=late),
+        line_item(7, days[1], "a", "Unreported", 4, loaded_at=late), line_item(8, days[2], "a", "Failed", 4, loaded_at=late),
+    ])
+    log = spark.createDataFrame([(1, days[0], "manual", "success", run, run, None, None), (2, days[2], "manual", "error", run, run, None, None)], RUN_LOG)
+    rows = {row.service: tuple(row)[3:] for row in stale_report_costs(items, log).collect()}
+    assert rows == {"Late": (0, 3, 3), "Both": (2, 1, -1)}
+    assert stale_report_costs(items, log.where("run_id = 2")).collect() == []
+
+
+def test_backfills_store_their_costs_by_day(spark, sf0001, tmp_path, monkeypatch):
+    files = {}
+
+    def look(run, *_):
+        for row in run.costs.select(F.input_file_name().alias("file"), "date").collect():
+            files.setdefault(row.file, []).append(row.date)
+
+    monkeypatch.setattr(daily_run, "run_report_day", look)
+    monkeypatch.setattr(daily_run.Warehouse, "read_report", lambda self, table, schema: spark.createDataFrame([], schema))
+    daily_run.backfill_reports(spark, sf0001, "2026-03-31", "2026-04-01", NOW, warehouse_dir=str(tmp_path))
+    assert files and all(days == sorted(days) for days in files.values())
+
+
 def test_thresholds_count_the_insights_of_each_setting(spark, sf0001):
     rows = {(row.threshold, float(row.value)): row for row in tune_insight_thresholds(spark, sf0001, "2026-03-25", DAY).collect()}
     kept = backfill_summaries_job(spark, sf0001, "2026-03-25", DAY)
