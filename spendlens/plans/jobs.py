find_lump_services: compute the daily costs once

Symptom: The job shuffled about five times what it read.
Evidence: The plan summed the raw charges into daily costs twice, once to count months and once to find insights. Over 3.8 million line items it shuffled 529 MB.
Fix: The daily costs are stored for the length of the job, and both parts read them from there.
Effect: at 1 GB of input CPU 943 -> 771 s, shuffle 5.75 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.02 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 504 -> 503 MB; at 6 GB of input CPU 3946 -> 3182 s, shuffle 36.11 -> 26.07 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 7.42 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 941 -> 670 s, shuffle 5.38 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.00 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 504 -> 503 MB.

@@ -21,7 +21,9 @@ from spendlens.operators import planning
 from spendlens.operators import summary as summ
 from spendlens.operators import trends
 from spendlens.plans.report import ReportRun
+from spendlens.session import checkpointed
 from spendlens.sources import pages as pg
+from spendlens.sources.store import staged
 from spendlens.sources.tables import read_table
 
 DateLike = dt.date | str | None
@@ -392,11 +394,15 @@ def explain_insights(spark: SparkSession, data_dir: str, report_date: DateLike =
 
 
 def find_lump_services(spark: SparkSession, data_dir: str, first_month: str, last_month: str) -> DataFrame:
-    """How often each service was billed in one lump a month over the months ``YYYY-MM``, and what it raises."""
+    """How often each service was billed in one lump a month over the months ``YYYY-MM``, and what it raises.
+
+    The daily costs are used twice, so they are stored while the few rows of the result are computed.
+    """
     first, next_month = (dt.date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
     last = (next_month + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
     items = cst.in_days(read_table(spark, data_dir, "line_items"), first - dt.timedelta(days=DEFAULT_CONFIG.lookback_days - 1), last, "usage_date")
-    return planning.find_lump_services(cst.daily_costs(items), active_accounts(spark, data_dir), first, last)
+    with staged(cst.daily_costs(items), "daily-costs") as costs:
+        return checkpointed(planning.find_lump_services(costs, active_accounts(spark, data_dir), first, last))
 
 
 def forecast_month_end(spark: SparkSession, data_dir: str, report_date: DateLike = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULT_CONFIG
 from spendlens.operators.costs import daily_costs
-from spendlens.operators.planning import BASELINES
+from spendlens.operators.planning import BASELINES, find_lump_services
 from spendlens.operators.windows import backfill_summaries
 from spendlens.operators.insights import insight_feed
 from spendlens.plans import jobs
@@ -56,6 +56,27 @@ def test_lump_services(spark, sf0001):
     assert all(row.lump_share == row.lump_months / row.account_months for row in rows)
 
 
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_lump_services_read_each_charge_once(spark, request, tables, monkeypatch):
+    folder, read, seen = request.getfixturevalue(tables), jobs.read_table, spark.sparkContext.accumulator(0)
+    costs, months = daily_costs(read(spark, folder, "line_items")), (dt.date(2026, 1, 1), dt.date(2026, 3, 31))
+    expected = find_lump_services(costs, jobs.active_accounts(spark, folder), *months).collect()
+
+    @F.udf("boolean", useArrow=False)
+    def passed(_):
+        seen.add(1)
+        return True
+
+    def counted(spark, data_dir, name):
+        table = read(spark, data_dir, name)
+        return table.where(passed("line_item_id")) if name == "line_items" else table
+
+    monkeypatch.setattr(jobs, "read_table", counted)
+    found = jobs.find_lump_services(spark, folder, "2026-01", "2026-03").collect()
+    assert sorted(found) == sorted(expected) and found
+    assert 0 < seen.value <= read(spark, folder, "line_items").count()
+
+
 @pytest.mark.parametrize("day", ["2026-03-10", "2026-02-19", "2026-03-25"])
 def test_forecasts_are_about_as_good_as_the_30_day_average(spark, sf001, day):
     day = dt.date.fromisoformat(day)
